@@ -4,10 +4,9 @@ A plain ``lag`` over ``Window.partitionBy(card)`` sends every row of a card
 to one task. Fare feeds contain test cards and busy vehicles that hold a
 large share of all rows, so here each group is split into time buckets: the
 window runs per (group, bucket), and the first (or last) row of a bucket
-takes its neighbour from a one-row-per-bucket summary of the nearest
-non-empty bucket before (or after) it. The summary is tiny compared with the
-rows, keeps map-side partial aggregation, and its own window only sees one
-row per bucket.
+takes its neighbour from the edge row of the nearest non-empty bucket before
+(or after) it. The edge rows are one per bucket, so their own window over a
+group's buckets stays small.
 """
 
 from __future__ import annotations
@@ -49,14 +48,19 @@ def attach_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         return df.withColumn(name, shift(row).over(w))
 
     b = "__bucket"
-    based = df.withColumn(b, bucket)
     w = Window.partitionBy(*keys, b).orderBy(*order)
-    inner = based.withColumn(name, shift(row).over(w))
-    edge = (F.max if side == "prev" else F.min)(row)
-    summary = based.groupBy(*keys, b).agg(edge.alias("__edge"))
-    across = summary.select(
+    other = F.lead if side == "prev" else F.lag
+    # One window pass gives the in-bucket neighbour and marks the bucket's
+    # last (for prev) or first (for next) row. The edge rows feed a window
+    # over buckets; both branches start from the same shuffle, which Spark
+    # reuses, so the input is computed once.
+    win = (df.withColumn(b, bucket)
+           .withColumn(name, shift(row).over(w))
+           .withColumn("__edge", other(F.lit(1)).over(w).isNull()))
+    edges = win.where("__edge").select(*keys, b, row.alias("__row"))
+    across = edges.select(
         *keys, b,
-        shift("__edge").over(Window.partitionBy(*keys).orderBy(b)).alias("__fallback"))
-    return (inner.join(across, on=keys + [b], how="left")
+        shift("__row").over(Window.partitionBy(*keys).orderBy(b)).alias("__fallback"))
+    return (win.join(across, on=keys + [b], how="left")
             .withColumn(name, F.coalesce(F.col(name), F.col("__fallback")))
-            .drop(b, "__fallback"))
+            .drop(b, "__edge", "__fallback"))

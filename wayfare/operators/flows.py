@@ -34,7 +34,7 @@ HOLIDAYS = ("2026-12-24", "2026-12-25", "2027-01-01")
 
 def metro_taps(fare_taps: DataFrame, station_codes: DataFrame | None = None,
                kinds: Sequence[str] = METRO_KINDS, require_time: bool = True,
-               min_hour: int | None = None) -> DataFrame:
+               min_hour: int | None = None, dedup: bool = True) -> DataFrame:
     """Metro taps of ``kinds``: ``tap_id, card_id, tap_time, kind,
     station_code, line``; time readable (unless ``require_time`` is off),
     optionally at or after ``min_hour``, station listed when a code list is
@@ -50,7 +50,7 @@ def metro_taps(fare_taps: DataFrame, station_codes: DataFrame | None = None,
         df = df.where(F.hour("tap_time") >= min_hour)
     if station_codes is not None:
         df = with_listed_station(df, station_codes)
-    return df.dropDuplicates(["tap_id"])
+    return df.dropDuplicates(["tap_id"]) if dedup else df
 
 
 def _count_if(cond: Column) -> Column:

@@ -87,11 +87,12 @@ def metro_boardings(fare_taps: DataFrame, station_codes: DataFrame) -> DataFrame
 
 
 def unify_boardings(metro: DataFrame, bus: DataFrame) -> DataFrame:
-    """Metro boardings and matched bus boardings in one layout; a repeated
-    tap_id counts once."""
+    """Metro boardings and matched bus boardings in one layout. Each side is
+    already one row per tap_id and a tap has one kind, so the union needs no
+    further deduplication."""
     b = bus.select("card_id", "tap_id", F.col("tap_time").alias("ts"), F.lit("bus").alias("mode"),
                    F.col("stop_id").alias("station_id"), "lat", "lon")
-    return metro.unionByName(b).dropDuplicates(["tap_id"])
+    return metro.unionByName(b)
 
 
 def _with_previous(boardings: DataFrame) -> DataFrame:

@@ -708,3 +708,475 @@ QUERIES = {
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL returning the job's rows."""
     return dict(QUERIES)
+
+
+# ---------------------------------------------------------------- bus boardings
+
+
+def _plate(col: str) -> str:
+    p = f"replace(CASE WHEN {col} IN ('', 'null') THEN NULL ELSE {col} END, ' ', '')"
+    return (f"CASE WHEN {p} IS NULL THEN NULL "
+            f"WHEN suffix({p}, 'D') AND length({p}) >= 6 THEN '粤B' || right({p}, 6) "
+            f"WHEN length({p}) >= 5 THEN '粤B' || right({p}, 5) ELSE {p} END")
+
+
+def _blank(col: str) -> str:
+    return f"CASE WHEN {col} IN ('', 'null') THEN NULL ELSE {col} END"
+
+
+BUS = f"""
+bus_taps AS (
+  SELECT DISTINCT ON (tap_id) tap_id, trim(card_id) AS card_id,
+         try_strptime(tap_time, '%Y%m%d%H%M%S') AS tap_time, {_plate('device')} AS vehicle_id
+  FROM fare_taps
+  WHERE kind = 'bus_board' AND try_strptime(tap_time, '%Y%m%d%H%M%S') IS NOT NULL
+    AND trim(card_id) <> ''
+  ORDER BY tap_id
+),
+arr AS (
+  SELECT DISTINCT ON (arrival_id) arrival_id, {_plate('plate')} AS vehicle_id,
+         make_timestamp((coalesce(arrive_epoch, depart_epoch) + 28800) * 1000000) AS arrival_time,
+         CASE lower(trim(direction)) WHEN 'up' THEN 1 WHEN 'down' THEN 2
+              ELSE TRY_CAST({_blank('direction')} AS INTEGER) END AS direction_code,
+         {_blank('line_id')} AS line_id, {_blank('run_id')} AS run_id, {_blank('stop_id')} AS stop_id
+  FROM bus_arrivals ORDER BY arrival_id
+),
+rs AS (
+  SELECT line_id, direction_code, stop_id, min(stop_order) AS stop_order,
+         arg_min(stop_name, stop_order) AS stop_name, arg_min(lat, stop_order) AS lat,
+         arg_min(lon, stop_order) AS lon
+  FROM route_stops GROUP BY 1, 2, 3
+),
+enriched AS (
+  SELECT a.*, rs.stop_name, rs.stop_order, rs.lat, rs.lon
+  FROM arr a JOIN rs USING (line_id, direction_code, stop_id)
+  WHERE a.vehicle_id IS NOT NULL AND a.arrival_time IS NOT NULL AND a.direction_code IS NOT NULL
+    AND a.run_id IS NOT NULL AND a.stop_id IS NOT NULL
+    AND rs.stop_name <> '' AND rs.lat <> 0 AND rs.lon <> 0
+),
+boarded AS (
+  SELECT t.tap_id, t.card_id, t.tap_time, t.vehicle_id, e.line_id, e.direction_code, e.run_id,
+         e.stop_id, e.stop_name, e.stop_order, e.lat, e.lon, e.arrival_time,
+         abs(epoch(e.arrival_time) - epoch(t.tap_time))::BIGINT AS gap_s
+  FROM bus_taps t JOIN enriched e ON e.vehicle_id = t.vehicle_id
+   AND abs(epoch(e.arrival_time) - epoch(t.tap_time)) < 1800
+  QUALIFY row_number() OVER (PARTITION BY t.tap_id
+                             ORDER BY abs(epoch(e.arrival_time) - epoch(t.tap_time)),
+                                      e.arrival_time, e.arrival_id) = 1
+)"""
+
+BUS_BOARDING_STOPS_SQL = f"""
+WITH {BUS}
+SELECT * FROM boarded
+"""
+
+MATCH_COVERAGE_SQL = f"""
+WITH {BUS}
+SELECT (SELECT count(DISTINCT tap_id) FROM bus_taps) AS tap_rows,
+       (SELECT count(DISTINCT vehicle_id) FROM bus_taps) AS tap_vehicles,
+       (SELECT count(DISTINCT arrival_id) FROM enriched) AS arrival_rows,
+       (SELECT count(DISTINCT vehicle_id) FROM enriched) AS arrival_vehicles,
+       (SELECT count(*) FROM (SELECT DISTINCT vehicle_id FROM bus_taps
+                              INTERSECT SELECT DISTINCT vehicle_id FROM enriched)) AS both_vehicles
+"""
+
+BOARDINGS = f"""
+{BUS}, {STATIONS},
+all_boardings AS (
+  SELECT * FROM (
+    SELECT DISTINCT ON (tap_id) trim(card_id) AS card_id, tap_id,
+           try_strptime(tap_time, '%Y%m%d%H%M%S') AS ts, 'metro' AS mode,
+           substr(terminal_id, 1, 6) AS station_id
+    FROM fare_taps
+    WHERE kind IN ('metro_in', '21') AND try_strptime(tap_time, '%Y%m%d%H%M%S') IS NOT NULL
+    ORDER BY tap_id
+  ) m JOIN (SELECT station_code AS station_id, lat, lon FROM stations) s USING (station_id)
+  UNION ALL
+  SELECT card_id, tap_id, tap_time AS ts, 'bus' AS mode, stop_id AS station_id, lat, lon
+  FROM boarded
+),
+seq AS (
+  SELECT *, CAST(ts AS DATE) AS day,
+         lag(ts) OVER w AS pts, lag(tap_id) OVER w AS ptap, lag(station_id) OVER w AS pstation,
+         lag(mode) OVER w AS pmode
+  FROM all_boardings WINDOW w AS (PARTITION BY card_id, CAST(ts AS DATE) ORDER BY ts, tap_id)
+),
+candidates AS (
+  SELECT card_id, day, 'home' AS role, tap_id, ts, mode, station_id, lat, lon,
+         CAST(NULL AS BIGINT) AS gap_s
+  FROM seq WHERE pts IS NULL
+  UNION ALL
+  SELECT card_id, day, 'work', tap_id, ts, mode, station_id, lat, lon,
+         (epoch_us(ts) - epoch_us(pts)) // 1000000
+  FROM seq WHERE pts IS NOT NULL AND epoch_us(ts) - epoch_us(pts) >= 10800000000
+)"""
+
+DAILY_ANCHOR_CANDIDATES_SQL = f"""
+WITH {BOARDINGS}
+SELECT * FROM candidates
+"""
+
+LONG_GAP_LINKS_SQL = f"""
+WITH {BOARDINGS}
+SELECT card_id, day, ptap AS from_tap_id, pts AS from_time, pstation AS from_station,
+       pmode AS from_mode, tap_id AS to_tap_id, ts AS to_time, station_id AS to_station,
+       mode AS to_mode, (epoch_us(ts) - epoch_us(pts)) // 1000000 AS gap_s
+FROM seq WHERE pts IS NOT NULL AND epoch_us(ts) - epoch_us(pts) >= 10800000000
+"""
+
+MONTHLY_HOME_WORK_ANCHORS_SQL = f"""
+WITH {BOARDINGS},
+v AS (
+  SELECT card_id, role, station_id, count(*) AS visits, any_value(lat) AS lat, any_value(lon) AS lon
+  FROM candidates GROUP BY 1, 2, 3
+),
+d AS (
+  SELECT a.card_id, a.role, a.station_id, b.visits AS o_visits,
+         round(2 * 6378137.0 * asin(sqrt(
+           pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))), 4)
+           AS dist
+  FROM v a JOIN v b ON a.card_id = b.card_id AND a.role = b.role AND a.station_id <> b.station_id
+),
+s AS (
+  SELECT v.*, v.visits + coalesce((SELECT sum(o_visits) FROM d WHERE d.card_id = v.card_id
+         AND d.role = v.role AND d.station_id = v.station_id AND dist > 0 AND dist < 2000), 0)
+         AS score
+  FROM v
+)
+SELECT card_id, role, station_id, lat, lon, visits, score FROM s
+WHERE score > 10
+QUALIFY row_number() OVER (PARTITION BY card_id, role ORDER BY score DESC, visits DESC, station_id) = 1
+"""
+
+# ---------------------------------------------------------------- transfers
+
+
+def _nfields(line: str = "line") -> str:
+    s = f"regexp_replace({line}, ',+$', '')"
+    return f"(CASE WHEN {s} = '' THEN 0 ELSE len(string_split({s}, ',')) END)"
+
+
+TRANSFERS = f"""
+{STATIONS},
+mt AS (
+  SELECT DISTINCT ON (tap_id) tap_id, trim(card_id) AS card_id,
+         try_strptime(tap_time, '%Y%m%d%H%M%S') AS ts,
+         CASE WHEN kind IN ('metro_in', '21') THEN 'metro_in' ELSE 'metro_out' END AS kind,
+         CASE WHEN s.station_code IS NOT NULL THEN s.station_name
+              ELSE nullif(trim(t.station_name), '') END AS station
+  FROM fare_taps t LEFT JOIN stations s ON s.station_code = substr(t.terminal_id, 1, 6)
+  WHERE kind IN ('metro_in', '21', 'metro_out', '22')
+    AND try_strptime(tap_time, '%Y%m%d%H%M%S') IS NOT NULL
+  ORDER BY tap_id
+),
+trips AS (
+  SELECT trim(split_part(line, ',', 1)) AS card_id,
+         try_strptime(split_part(line, ',', 6), '%Y-%m-%dT%H:%M:%S.%gZ') AS ts,
+         split_part(line, ',', 8) AS board,
+         CASE WHEN {_nfields()} = 17 THEN split_part(line, ',', 14) END AS alight,
+         file_name, line_no
+  FROM feed_lines
+  WHERE feed = 'bus_trips' AND {_nfields()} >= 9
+    AND try_strptime(split_part(line, ',', 6), '%Y-%m-%dT%H:%M:%S.%gZ') IS NOT NULL
+),
+ev AS (
+  SELECT 'metro_to_bus' AS direction, card_id, ts, 0 AS src, tap_id AS oid, '' AS ofile,
+         station AS board, station AS alight
+  FROM mt WHERE kind = 'metro_out'
+  UNION ALL SELECT 'metro_to_bus', card_id, ts, 1, line_no, file_name, board, alight FROM trips
+  UNION ALL
+  SELECT 'bus_to_metro', card_id, ts, 0, tap_id, '', station, station FROM mt WHERE kind = 'metro_in'
+  UNION ALL SELECT 'bus_to_metro', card_id, ts, 1, line_no, file_name, board, alight FROM trips
+),
+nx AS (
+  SELECT *, lead(ts) OVER w AS nts, lead(src) OVER w AS nsrc, lead(board) OVER w AS nboard
+  FROM ev WINDOW w AS (PARTITION BY direction, card_id, CAST(ts AS DATE) ORDER BY ts, src, oid, ofile)
+),
+pairs AS (
+  SELECT direction, card_id, ts AS from_time,
+         CASE WHEN direction = 'metro_to_bus' THEN board ELSE alight END AS from_station,
+         nts AS to_time, nboard AS to_station, (epoch_us(nts) - epoch_us(ts)) // 60000000 AS gap_min
+  FROM nx
+  WHERE ((direction = 'metro_to_bus' AND src = 0 AND nsrc = 1)
+         OR (direction = 'bus_to_metro' AND src = 1 AND nsrc = 0))
+    AND (epoch_us(nts) - epoch_us(ts)) // 60000000 <= 40
+)"""
+
+TRANSFER_FLOWS_SQL = f"""
+WITH {TRANSFERS}
+SELECT * FROM pairs
+"""
+
+TRANSFERS_BY_STATION_SQL = f"""
+WITH {TRANSFERS},
+m AS (SELECT direction, CASE WHEN direction = 'metro_to_bus' THEN from_station ELSE to_station END
+             AS metro_station FROM pairs)
+SELECT direction, metro_station, false AS is_total, count(*) AS n FROM m GROUP BY 1, 2
+UNION ALL
+SELECT direction, NULL, true, count(*) FROM m GROUP BY 1
+"""
+
+TRANSFERS_BY_HOUR_SQL = f"""
+WITH {TRANSFERS}
+SELECT direction, CAST(hour(from_time) AS INTEGER) AS hour, count(*) AS n FROM pairs GROUP BY 1, 2
+"""
+
+TRANSFER_MATRIX_SQL = f"""
+WITH {TRANSFERS}
+SELECT direction, from_station, to_station, count(*) AS n FROM pairs
+WHERE NOT (direction = 'bus_to_metro' AND coalesce(from_station, '') = '')
+GROUP BY 1, 2, 3
+"""
+
+# ---------------------------------------------------------------- network feeds
+
+GATES = """
+g AS (
+  SELECT * FROM (SELECT DISTINCT ON (device_id, slot_time) * FROM gate_counts
+                 ORDER BY device_id, slot_time)
+  WHERE try_strptime(slot_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+)"""
+
+GATE_COUNT_RECONCILIATION_SQL = f"""
+WITH {METRO}, {GATES},
+card AS (
+  SELECT station_code, time_bucket(INTERVAL 15 MINUTE, ts) AS slot_start,
+         count(*) FILTER (WHERE kind = 'metro_in') AS card_in,
+         count(*) FILTER (WHERE kind = 'metro_out') AS card_out
+  FROM metro GROUP BY 1, 2
+),
+gate AS (
+  SELECT station_code,
+         time_bucket(INTERVAL 15 MINUTE, try_strptime(slot_time, '%Y-%m-%d %H:%M:%S')) AS slot_start,
+         coalesce(sum(entries), 0) AS gate_in, coalesce(sum(exits), 0) AS gate_out
+  FROM g GROUP BY 1, 2
+)
+SELECT station_code, slot_start, card_in, card_out, gate_in, gate_out
+FROM card JOIN gate USING (station_code, slot_start) WHERE card_in > 0 AND card_out > 0
+"""
+
+INTERCHANGE = f"""
+ic AS (
+  SELECT split_part(line, ',', 3) AS station_name, split_part(line, ',', 1) AS date,
+         split_part(line, ',', 6) AS slot,
+         CAST(trunc({' + '.join(f"coalesce(TRY_CAST(split_part(line, ',', {i}) AS DECIMAL(20,6)), 0)"
+                                 for i in range(8, 16))}) AS BIGINT) AS flow
+  FROM feed_lines
+  WHERE feed = 'interchange' AND {_nfields()} >= 15
+    AND try_strptime(split_part(line, ',', 1), '%Y/%m/%d') IS NOT NULL
+),
+ic_profile AS (
+  SELECT station_name, slot, avg(total) AS mean
+  FROM (SELECT station_name, date, slot, sum(flow) AS total FROM ic GROUP BY 1, 2, 3)
+  GROUP BY 1, 2
+)"""
+
+INTERCHANGE_PROFILE_SQL = f"""
+WITH {INTERCHANGE}
+SELECT * FROM ic_profile
+"""
+
+STATION_PEAKS = f"""
+{GATES}, {INTERCHANGE},
+gd AS (
+  SELECT station_name, CAST(try_strptime(slot_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS day,
+         strftime(time_bucket(INTERVAL 15 MINUTE, try_strptime(slot_time, '%Y-%m-%d %H:%M:%S')),
+                  '%H:%M') AS slot,
+         coalesce(sum(entries), 0) AS e, coalesce(sum(exits), 0) AS x
+  FROM g GROUP BY 1, 2, 3
+),
+load AS (
+  SELECT gp.station_name, gp.slot,
+         CAST(trunc(gp.e) AS BIGINT) + CAST(trunc(gp.x) AS BIGINT)
+           + coalesce(CAST(trunc(i.mean) AS BIGINT), 0) AS load,
+         CAST(substr(gp.slot, 1, 2) AS INTEGER) * 60 + CAST(substr(gp.slot, 4, 2) AS INTEGER) AS m
+  FROM (SELECT station_name, slot, avg(e) AS e, avg(x) AS x FROM gd GROUP BY 1, 2) gp
+  LEFT JOIN ic_profile i USING (station_name, slot)
+),
+hours AS (
+  SELECT a.station_name, a.m AS hm, sum(b.load) AS hour_flow,
+         arg_max(b.m, (b.load, -b.m)) AS pm, max(b.load) AS peak_slot_flow
+  FROM load a JOIN load b ON a.station_name = b.station_name AND b.m >= a.m AND b.m < a.m + 60
+  GROUP BY 1, 2
+),
+best AS (
+  SELECT station_name, arg_max(hm, (hour_flow, -hm)) AS hm, max(hour_flow) AS hour_flow,
+         arg_max(pm, (hour_flow, -hm)) AS pm, arg_max(peak_slot_flow, (hour_flow, -hm)) AS psf
+  FROM hours GROUP BY 1
+),
+peaks AS (
+  SELECT b.station_name, printf('%02d:%02d', b.hm // 60, b.hm % 60) AS hour_start, b.hour_flow,
+         printf('%02d:%02d', b.pm // 60, b.pm % 60) AS peak_slot, b.psf AS peak_slot_flow,
+         d.day_flow, b.hour_flow / d.day_flow AS share
+  FROM best b JOIN (SELECT station_name, sum(load) AS day_flow FROM load GROUP BY 1) d
+    USING (station_name)
+)"""
+
+STATION_PEAK_HOURS_SQL = f"""
+WITH {STATION_PEAKS}
+SELECT * FROM peaks
+"""
+
+PEAK_HOUR_FACTOR_SQL = f"""
+WITH {STATION_PEAKS}
+SELECT station_name, hour_start, peak_slot, peak_slot_flow, hour_flow,
+       CASE WHEN peak_slot_flow <> 0 THEN hour_flow / (4.0 * peak_slot_flow) END AS factor
+FROM peaks
+"""
+
+SECTION_FLOW_PROFILES_SQL = f"""
+WITH {STATIONS},
+r AS (
+  SELECT sensor_id, from_name, to_name, flow,
+         try_strptime(read_time, '%Y-%m-%d %H:%M:%S') AS ts
+  FROM section_readings WHERE try_strptime(read_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+),
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER w AS rn, lag(flow) OVER w AS pflow
+    FROM r WINDOW w AS (PARTITION BY from_name, to_name ORDER BY ts, sensor_id)
+  ) WHERE rn = 1 OR flow IS DISTINCT FROM pflow
+),
+ops AS (
+  SELECT a.station_code AS from_code, b.station_code AS to_code, k.ts, k.flow
+  FROM kept k JOIN stations a ON a.station_name = k.from_name
+  JOIN stations b ON b.station_name = k.to_name
+),
+pos AS (SELECT station_code, row_number() OVER (ORDER BY station_code) - 1 AS p FROM stations),
+sl AS (
+  SELECT split_part(line, ',', 1) AS from_id, split_part(line, ',', 2) AS to_id,
+         greatest(0, CAST(trunc(CAST(split_part(line, ',', 3) AS DECIMAL(38,10))) AS BIGINT)) AS flow,
+         CAST(strptime(split_part(line, ',', 7), '%d/%m/%Y') AS TIMESTAMP)
+           + INTERVAL 4 HOUR + CAST(split_part(line, ',', 5) AS INTEGER) * INTERVAL 15 MINUTE AS ts
+  FROM feed_lines
+  WHERE feed = 'settlement' AND {_nfields()} = 7
+    AND TRY_CAST(split_part(line, ',', 3) AS DECIMAL(38,10)) IS NOT NULL
+    AND TRY_CAST(split_part(line, ',', 5) AS INTEGER) BETWEEN 0 AND 84
+    AND try_strptime(split_part(line, ',', 7), '%d/%m/%Y') IS NOT NULL
+    AND starts_with(split_part(line, ',', 1), '1')
+),
+settle AS (
+  SELECT a.station_code AS from_code, b.station_code AS to_code, sl.ts, sl.flow
+  FROM sl
+  JOIN pos a ON regexp_matches(sl.from_id, '^1[0-9]+$') AND a.p = CAST(substr(sl.from_id, 2) AS INTEGER)
+  JOIN pos b ON regexp_matches(sl.to_id, '^1[0-9]+$') AND b.p = CAST(substr(sl.to_id, 2) AS INTEGER)
+),
+both_feeds AS (SELECT 'ops' AS feed, * FROM ops UNION ALL SELECT 'settlement', * FROM settle)
+SELECT feed, from_code, to_code, slot, avg(total) AS mean_flow FROM (
+  SELECT feed, from_code, to_code, CAST(ts AS DATE) AS day,
+         strftime(time_bucket(INTERVAL 15 MINUTE, ts), '%H:%M') AS slot,
+         coalesce(sum(flow), 0) AS total
+  FROM both_feeds GROUP BY 1, 2, 3, 4, 5
+) GROUP BY 1, 2, 3, 4
+"""
+
+VEHICLE_MILEAGE_SQL = f"""
+WITH {GPS_FIXES},
+f AS (
+  SELECT *, CAST(fix_time AS DATE) AS day,
+         lag(lat) OVER w AS plat, lag(lon) OVER w AS plon, row_number() OVER w AS rn
+  FROM fixes WHERE fix_time IS NOT NULL
+  WINDOW w AS (PARTITION BY vehicle_id, CAST(fix_time AS DATE) ORDER BY fix_time, row_key)
+)
+SELECT vehicle_id, day, CAST(sum(CAST(
+  CASE WHEN rn > 1 AND lat IS NOT NULL AND lon IS NOT NULL AND plat IS NOT NULL AND plon IS NOT NULL
+            AND lat <> 0 AND lon <> 0 AND plat <> 0 AND plon <> 0
+       THEN round(2 * 6378.137 * asin(sqrt(
+              pow(sin(radians(lat - plat) / 2), 2)
+              + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2))), 3)
+       ELSE 0 END AS DECIMAL(18,3))) AS DECIMAL(18,3)) AS km
+FROM f GROUP BY 1, 2
+"""
+
+VALIDATE_FEED_LINES_SQL = f"""
+WITH v AS (
+  SELECT feed, file_name, line_no, CAST({_nfields()} AS INTEGER) AS n_fields,
+    CASE feed
+      WHEN 'bus_trips' THEN CASE
+        WHEN {_nfields()} < 9 THEN 'fewer than 9 fields'
+        WHEN try_strptime(split_part(line, ',', 6), '%Y-%m-%dT%H:%M:%S.%gZ') IS NULL
+          THEN 'bad boarding time' END
+      WHEN 'interchange' THEN CASE
+        WHEN {_nfields()} < 15 THEN 'fewer than 15 fields'
+        WHEN try_strptime(split_part(line, ',', 1), '%Y/%m/%d') IS NULL THEN 'bad day' END
+      WHEN 'settlement' THEN CASE
+        WHEN {_nfields()} <> 7 THEN 'not 7 fields'
+        WHEN TRY_CAST(split_part(line, ',', 3) AS DECIMAL(38,10)) IS NULL THEN 'flow not a decimal'
+        WHEN coalesce(TRY_CAST(split_part(line, ',', 5) AS INTEGER) BETWEEN 0 AND 84, false) = false
+          THEN 'slot index not 0-84'
+        WHEN try_strptime(split_part(line, ',', 7), '%d/%m/%Y') IS NULL THEN 'bad date' END
+      WHEN 'registry' THEN CASE
+        WHEN {_nfields()} <> 2 THEN 'not 2 fields'
+        WHEN TRY_CAST(split_part(line, ',', 1) AS BIGINT) IS NULL THEN 'id not an integer'
+        WHEN try_strptime(split_part(line, ',', 2), '%Y-%m-%d %H:%M:%S') IS NULL
+          THEN 'bad create time' END
+      ELSE 'unknown feed' END AS reason
+  FROM feed_lines
+)
+SELECT feed, file_name, line_no, n_fields, reason IS NULL AS ok, reason FROM v
+"""
+
+
+def _forecast_sheet() -> str:
+    def direction(kinds: str, tag: str) -> str:
+        return f"""
+{tag}_x AS (
+  SELECT * FROM metro WHERE kind = '{kinds}' AND hour(ts) >= 6
+),
+{tag}_c AS (
+  SELECT station_code, CAST(ts AS DATE) AS day,
+         strftime(time_bucket(INTERVAL 5 MINUTE, ts), '%H:%M') AS slot, count(*) AS n
+  FROM {tag}_x GROUP BY 1, 2, 3
+),
+{tag}_cmp AS (
+  SELECT h.station_code, h.slot, h.n AS cnt, b.mean AS normal FROM
+    (SELECT station_code, slot, n FROM {tag}_c WHERE day = DATE '2026-12-25') h JOIN
+    (SELECT station_code, slot, avg(n) AS mean FROM {tag}_c
+     WHERE day IN (DATE '2026-12-04', DATE '2026-12-11', DATE '2026-12-18') GROUP BY 1, 2) b
+    USING (station_code, slot)
+),
+{tag}_p AS (
+  SELECT station_code, slot,
+{_day_columns(SIX_DAYS)}
+  FROM {tag}_c GROUP BY 1, 2
+),
+{tag}_f AS (
+  SELECT station_code, slot, (o1 + o2 + o3) // 3 AS old, (n1 + n2) // 2 AS new,
+         CASE WHEN (o1 + o2 + o3) // 3 = 0 THEN NULL
+              ELSE (((n1 + n2) // 2) * h) // ((o1 + o2 + o3) // 3) END AS predict
+  FROM {tag}_p WHERE o1 IS NOT NULL AND o2 IS NOT NULL AND o3 IS NOT NULL AND h IS NOT NULL
+    AND n1 IS NOT NULL AND n2 IS NOT NULL
+)"""
+    return f"""
+WITH {METRO}, {direction('metro_in', 'i')}, {direction('metro_out', 'o')}
+SELECT station_code, slot, ic.cnt AS in_count, CAST(trunc(ic.normal) AS BIGINT) AS normal_in,
+       oc.cnt AS out_count, CAST(trunc(oc.normal) AS BIGINT) AS normal_out,
+       fi.old AS old_in, fi.new AS new_in, fi.predict AS predict_in,
+       fo.old AS old_out, fo.new AS new_out, fo.predict AS predict_out
+FROM i_cmp ic JOIN o_cmp oc USING (station_code, slot) JOIN i_f fi USING (station_code, slot)
+JOIN o_f fo USING (station_code, slot)
+"""
+
+
+FORECAST_SHEET_SQL = _forecast_sheet()
+
+QUERIES.update({
+    "bus_boarding_stops": BUS_BOARDING_STOPS_SQL,
+    "match_coverage": MATCH_COVERAGE_SQL,
+    "daily_anchor_candidates": DAILY_ANCHOR_CANDIDATES_SQL,
+    "long_gap_links": LONG_GAP_LINKS_SQL,
+    "monthly_home_work_anchors": MONTHLY_HOME_WORK_ANCHORS_SQL,
+    "transfer_flows": TRANSFER_FLOWS_SQL,
+    "transfers_by_station": TRANSFERS_BY_STATION_SQL,
+    "transfers_by_hour": TRANSFERS_BY_HOUR_SQL,
+    "transfer_matrix": TRANSFER_MATRIX_SQL,
+    "gate_count_reconciliation": GATE_COUNT_RECONCILIATION_SQL,
+    "interchange_profile": INTERCHANGE_PROFILE_SQL,
+    "station_peak_hours": STATION_PEAK_HOURS_SQL,
+    "peak_hour_factor": PEAK_HOUR_FACTOR_SQL,
+    "section_flow_profiles": SECTION_FLOW_PROFILES_SQL,
+    "vehicle_mileage": VEHICLE_MILEAGE_SQL,
+    "validate_feed_lines": VALIDATE_FEED_LINES_SQL,
+    "forecast_sheet": FORECAST_SHEET_SQL,
+})

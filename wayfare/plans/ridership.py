@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators import anchors, boarding, cleaning, flows, network, quality, sequences
+from wayfare.session import cut_lineage
 from wayfare.sources.tables import read_table
 
 
@@ -171,12 +172,14 @@ def match_coverage(spark, root) -> DataFrame:
 
 
 def boardings(spark, root) -> DataFrame:
-    """Metro entries and matched bus boardings in one layout."""
+    """Metro entries and matched bus boardings in one layout, materialised
+    in the shared checkpoint folder so the stages after it do not repeat
+    the bus matching (and survive lost executors)."""
     taps = _t(spark, root, "fare_taps")
     metro = sequences.metro_boardings(taps, _t(spark, root, "station_codes"))
     bus = boarding.bus_boarding_stops(taps, _t(spark, root, "bus_arrivals"),
                                       _t(spark, root, "route_stops"))
-    return sequences.unify_boardings(metro, bus)
+    return cut_lineage(sequences.unify_boardings(metro, bus))
 
 
 def daily_anchor_candidates(spark, root) -> DataFrame:
@@ -191,7 +194,8 @@ def long_gap_links(spark, root) -> DataFrame:
 
 def monthly_home_work_anchors(spark, root) -> DataFrame:
     """Home and work station per card from all daily candidates."""
-    return anchors.home_work_anchors(sequences.anchor_candidates(boardings(spark, root)))
+    candidates = cut_lineage(sequences.anchor_candidates(boardings(spark, root)))
+    return anchors.home_work_anchors(candidates)
 
 
 def transfer_flows(spark, root) -> DataFrame:
@@ -310,7 +314,9 @@ def device_latency_quantiles_approx(spark, root) -> DataFrame:
 
 def daily_card_reach_approx(spark, root, rsd=0.01) -> DataFrame:
     """Approximate distinct cards entering each station per day."""
+    # Copies of a tap carry the same card, so no deduplication is needed
+    # before a distinct-card estimate.
     taps = flows.metro_taps(_t(spark, root, "fare_taps"), _t(spark, root, "station_codes"),
-                            flows.ENTRY_KINDS)
+                            flows.ENTRY_KINDS, dedup=False)
     return (taps.groupBy("station_code", F.to_date("tap_time").alias("day"))
             .agg(F.approx_count_distinct("card_id", rsd).cast("double").alias("cards_est")))
