@@ -1180,3 +1180,49 @@ QUERIES.update({
     "validate_feed_lines": VALIDATE_FEED_LINES_SQL,
     "forecast_sheet": FORECAST_SHEET_SQL,
 })
+
+# ---------------------------------------------------------------- streams (final state)
+
+STATION_ENTRY_STREAM_SQL = f"""
+WITH {METRO}
+SELECT station_code, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, count(*) AS n
+FROM metro WHERE kind = 'metro_in' GROUP BY 1, 2
+"""
+
+ALERT_COUNT_STREAM_SQL = f"""
+WITH {PREPARED_ALERTS}
+SELECT station_name, day, count(*) AS alerts, count(DISTINCT entity_id) AS entities
+FROM prepared GROUP BY 1, 2
+"""
+
+DEVICE_LATENCY_STREAM_SQL = f"""
+WITH {TIMED_TELEMETRY}
+SELECT mac, folder_day, count(*) AS n,
+       avg(trunc((epoch_us(received_ts) - epoch_us(event_ts)) / 60000000.0)) AS mean_minutes
+FROM timed WHERE event_ts IS NOT NULL AND received_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+QUERIES.update({
+    "station_entry_stream": STATION_ENTRY_STREAM_SQL,
+    "alert_count_stream": ALERT_COUNT_STREAM_SQL,
+    "device_latency_stream": DEVICE_LATENCY_STREAM_SQL,
+})
+
+FARE_TAP_INGEST_SQL = f"""
+WITH {STATIONS}
+SELECT DISTINCT ON (tap_id) tap_id, trim(card_id) AS card_id,
+       try_strptime(tap_time, '%Y%m%d%H%M%S') AS tap_time,
+       CASE kind WHEN '21' THEN 'metro_in' WHEN '22' THEN 'metro_out' ELSE kind END AS kind,
+       TRY_CAST(trim(amount) AS DECIMAL(12,2)) AS amount,
+       TRY_CAST(trim(balance) AS DECIMAL(12,2)) AS balance,
+       CASE WHEN kind IN ('metro_in', '21', 'metro_out', '22')
+             AND substr(terminal_id, 1, 6) IN (SELECT station_code FROM stations)
+            THEN substr(terminal_id, 1, 6) END AS station_code,
+       line, device, CAST(try_strptime(tap_time, '%Y%m%d%H%M%S') AS DATE) AS day
+FROM fare_taps
+WHERE try_strptime(tap_time, '%Y%m%d%H%M%S') IS NOT NULL AND kind IS NOT NULL
+  AND trim(card_id) <> ''
+ORDER BY tap_id
+"""
+
+QUERIES["fare_tap_ingest"] = FARE_TAP_INGEST_SQL
