@@ -191,6 +191,25 @@ def period_vs_cumulative(alerts: DataFrame, key: str, report_day: str = DEFAULT_
     return out
 
 
+def period_range_vs_cumulative(alerts: DataFrame, key: str, period_start: str,
+                               report_day: str = DEFAULT_REPORT_DAY,
+                               start: str = DEFAULT_CUMULATIVE_START,
+                               active_only: bool = False) -> DataFrame:
+    """As :func:`period_vs_cumulative` with a period of several days
+    (``period_start`` through ``report_day``), such as a month to date."""
+    in_period = F.col("day").between(date_lit(period_start), date_lit(report_day))
+    per_entity = _period(alerts, report_day, start).groupBy(key, "entity_id").agg(
+        F.count(F.lit(1)).alias("cum"), _count_if(in_period).alias("d"))
+    out = per_entity.groupBy(key).agg(
+        F.sum("d").cast("long").alias("alerts"),
+        _count_if(F.col("d") > 0).alias("entities"),
+        F.sum("cum").cast("long").alias("cum_alerts"),
+        F.count(F.lit(1)).alias("cum_entities"))
+    if active_only:
+        out = out.where(F.col("alerts") > 0)
+    return out
+
+
 def channel_entity_counts(alerts: DataFrame, report_day: str = DEFAULT_REPORT_DAY) -> DataFrame:
     """Distinct subjects on the report day by match channel; the scored
     channel is split into gate devices and the remainder (a difference of
