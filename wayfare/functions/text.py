@@ -89,3 +89,19 @@ def field(fields, i: int) -> Column:
 
 def _regex_literal(sep: str) -> str:
     return "\\t" if sep == "\t" else "".join("\\" + ch if ch in ".^$|?*+()[]{}\\" else ch for ch in sep)
+
+
+def drop_copies(df, keys):
+    """Remove repeated export rows, given that rows equal in ``keys`` are
+    identical copies.
+
+    ``distinct`` over the projected columns (which must include ``keys``)
+    returns the same rows as ``dropDuplicates(keys)`` for such data, but
+    plans as a hash aggregation with map-side combining; ``dropDuplicates``
+    keeps ``first()`` buffers for text columns and falls back to sorting on
+    both sides of the shuffle.
+    """
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"copy keys {missing} must be among the columns")
+    return df.distinct()

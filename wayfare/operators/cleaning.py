@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.text import (blank_to_null, count_fields, field,
+from wayfare.functions.text import (drop_copies, blank_to_null, count_fields, field,
                                     is_metro, normalize_kind, split_fields,
                                     station_code_of)
 from wayfare.functions.times import (parse_alert_time, parse_device_time,
@@ -22,7 +22,7 @@ from wayfare.functions.times import (parse_alert_time, parse_device_time,
 
 def dedup_alerts(alerts: DataFrame) -> DataFrame:
     """One row per alert_id (repeated export rows are identical copies)."""
-    return alerts.dropDuplicates(["alert_id"])
+    return drop_copies(alerts, ["alert_id"])
 
 
 def prepare_alerts(alerts: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def usable_taps(fare_taps: DataFrame, kinds=None, dedup: bool = True) -> DataFra
     if kinds is not None:
         df = df.where(F.col("kind").isin(list(kinds)))
     df = typed_taps(df).where(F.col("tap_time").isNotNull() & (F.col("card_id") != ""))
-    return df.dropDuplicates(["tap_id"]) if dedup else df
+    return df.transform(lambda d: drop_copies(d, ["tap_id"])) if dedup else df
 
 
 def current_stations(station_codes: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def resolve_station_names(fare_taps: DataFrame, station_codes: DataFrame) -> Dat
     metro = (fare_taps.where(is_metro("kind"))
              .select("tap_id", station_code_of("terminal_id").alias("station_code"),
                      "station_name")
-             .dropDuplicates(["tap_id"]))
+             .transform(lambda d: drop_copies(d, ["tap_id"])))
     stations = F.broadcast(current_stations(station_codes).select(
         F.col("station_code").alias("__code"), F.col("station_name").alias("__name")))
     joined = metro.join(stations, metro["station_code"] == stations["__code"], "left")

@@ -14,7 +14,7 @@ from typing import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions.text import (METRO_IN, METRO_OUT, is_metro_entry,
+from wayfare.functions.text import (drop_copies, METRO_IN, METRO_OUT, is_metro_entry,
                                     is_metro_exit, normalize_kind,
                                     station_code_of)
 from wayfare.functions.times import (date_lit, floor_to_slot, parse_tap_time,
@@ -50,7 +50,7 @@ def metro_taps(fare_taps: DataFrame, station_codes: DataFrame | None = None,
         df = df.where(F.hour("tap_time") >= min_hour)
     if station_codes is not None:
         df = with_listed_station(df, station_codes)
-    return df.dropDuplicates(["tap_id"]) if dedup else df
+    return df.transform(lambda d: drop_copies(d, ["tap_id"])) if dedup else df
 
 
 def _count_if(cond: Column) -> Column:
@@ -62,7 +62,7 @@ def station_io_counts(fare_taps: DataFrame, station_codes: DataFrame) -> DataFra
     not checked and stations with only other kinds get zeros."""
     taps = (with_listed_station(
         fare_taps.select("tap_id", "kind", station_code_of("terminal_id").alias("station_code")),
-        station_codes).dropDuplicates(["tap_id"]))
+        station_codes).transform(lambda d: drop_copies(d, ["tap_id"])))
     return taps.groupBy("station_code").agg(
         _count_if(is_metro_entry("kind")).alias("entries"),
         _count_if(is_metro_exit("kind")).alias("exits"))

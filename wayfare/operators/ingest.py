@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.text import is_metro, normalize_kind, station_code_of
+from wayfare.functions.text import drop_copies, is_metro, normalize_kind, station_code_of
 from wayfare.functions.times import parse_tap_time
 from wayfare.operators.cleaning import current_stations
 from wayfare.session import cut_lineage
@@ -60,7 +60,7 @@ def accepted_taps(classified: DataFrame) -> DataFrame:
                     F.col("kind_norm").alias("kind"), F.col("amount_dec").alias("amount"),
                     F.col("balance_dec").alias("balance"), "station_code", "line", "device",
                     F.to_date("tap_time_ts").alias("day"))
-            .dropDuplicates(["tap_id"]))
+            .transform(lambda d: drop_copies(d, ["tap_id"])))
 
 
 def rejected_taps(classified: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.geo import EARTH_RADIUS_KM, haversine
 from wayfare.functions.sequence import attach_neighbour, time_bucket
-from wayfare.functions.text import field, station_code_of
+from wayfare.functions.text import drop_copies, field, station_code_of
 from wayfare.functions.times import (add_minutes, date_lit, floor_to_slot,
                                      parse_local, time_of_day)
 from wayfare.operators.cleaning import current_stations
@@ -117,7 +117,7 @@ def interchange_profile(interchange_lines: DataFrame) -> DataFrame:
 def gate_slots(gate_counts: DataFrame, key: str = "station_code") -> DataFrame:
     """Gate counts per (key, slot start): one row per (device, slot) first,
     entries and exits summed over devices with NULL adding nothing."""
-    g = (gate_counts.dropDuplicates(["device_id", "slot_time"])
+    g = (gate_counts.transform(lambda d: drop_copies(d, ["device_id", "slot_time"]))
          .withColumn("slot_start", floor_to_slot(parse_local("slot_time", "yyyy-MM-dd HH:mm:ss"), 15))
          .where(F.col("slot_start").isNotNull()))
     return g.groupBy(key, "slot_start").agg(

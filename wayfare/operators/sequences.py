@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.sequence import attach_neighbour, time_bucket
-from wayfare.functions.text import (METRO_IN, METRO_OUT, blank_to_null, field,
+from wayfare.functions.text import (drop_copies, METRO_IN, METRO_OUT, blank_to_null, field,
                                     normalize_kind, station_code_of)
 from wayfare.functions.times import (minutes_between, parse_local,
                                      parse_tap_time, seconds_between)
@@ -30,7 +30,7 @@ def _taps(fare_taps: DataFrame, kinds=None) -> DataFrame:
                       station_code_of("terminal_id").alias("place"), "line", "terminal_id",
                       "station_name")
             .where(F.col("ts").isNotNull())
-            .dropDuplicates(["tap_id"]))
+            .transform(lambda d: drop_copies(d, ["tap_id"])))
 
 
 def metro_trips(fare_taps: DataFrame, max_seconds: int = THREE_HOURS) -> DataFrame:
@@ -158,14 +158,21 @@ def bus_trip_events(trip_lines: DataFrame) -> DataFrame:
         "file_name", "line_no")
 
 
-def _events(metro: DataFrame, trips: DataFrame, metro_kind: str) -> DataFrame:
-    m = metro.where(F.col("kind") == metro_kind).select(
+def _events(metro: DataFrame, trips: DataFrame) -> DataFrame:
+    """Both transfer directions' event streams in one frame, keyed by
+    direction: exits and trips for metro-to-bus, trips and entries for
+    bus-to-metro (a trip belongs to both)."""
+    m = metro.where(F.col("kind").isin(METRO_OUT, METRO_IN)).select(
+        F.when(F.col("kind") == METRO_OUT, "metro_to_bus").otherwise("bus_to_metro")
+        .alias("direction"),
         "card_id", "ts", F.lit(0).alias("src"), F.col("tap_id").alias("ord_id"),
         F.lit("").alias("ord_file"), F.col("station").alias("board"),
         F.col("station").alias("alight"))
-    t = trips.select("card_id", "ts", F.lit(1).alias("src"), F.col("line_no").alias("ord_id"),
-                     F.col("file_name").alias("ord_file"), F.col("board_stop").alias("board"),
-                     F.col("alight_stop").alias("alight"))
+    t = trips.select(
+        F.explode(F.array(F.lit("metro_to_bus"), F.lit("bus_to_metro"))).alias("direction"),
+        "card_id", "ts", F.lit(1).alias("src"), F.col("line_no").alias("ord_id"),
+        F.col("file_name").alias("ord_file"), F.col("board_stop").alias("board"),
+        F.col("alight_stop").alias("alight"))
     return m.unionByName(t).withColumn("day", F.to_date("ts"))
 
 
@@ -175,25 +182,22 @@ def transfer_pairs(metro: DataFrame, trips: DataFrame,
 
     Each direction looks only at its two event types (exits and trips, or
     trips and entries), so an unrelated tap in between does not break a
-    pair. At equal times metro taps come before trips.
+    pair. At equal times metro taps come before trips. Both directions run
+    in one sequence pass keyed by direction.
     """
     order = ["ts", "src", "ord_id", "ord_file"]
-    out = []
-    for direction, metro_kind, first_src in (("metro_to_bus", METRO_OUT, 0),
-                                             ("bus_to_metro", METRO_IN, 1)):
-        ev = _events(metro, trips, metro_kind)
-        seq = attach_neighbour(ev, ["card_id", "day"], order, ["board", "alight"], "nx", "next",
-                               bucket=time_bucket("ts"))
-        gap = minutes_between(F.col("ts"), F.col("nx.ts"))
-        from_station = F.col("alight") if first_src == 1 else F.col("board")
-        to_station = F.col("nx.board")
-        out.append(seq.where((F.col("src") == first_src) & (F.col("nx.src") == 1 - first_src)
-                             & (gap <= limit_minutes))
-                   .select(F.lit(direction).alias("direction"), "card_id",
-                           F.col("ts").alias("from_time"), from_station.alias("from_station"),
-                           F.col("nx.ts").alias("to_time"), to_station.alias("to_station"),
-                           gap.alias("gap_min")))
-    return out[0].unionByName(out[1])
+    ev = _events(metro, trips)
+    seq = attach_neighbour(ev, ["direction", "card_id", "day"], order, ["board", "alight"], "nx",
+                           "next", bucket=time_bucket("ts"))
+    gap = minutes_between(F.col("ts"), F.col("nx.ts"))
+    m2b = F.col("direction") == "metro_to_bus"
+    first_src = F.when(m2b, F.lit(0)).otherwise(F.lit(1))
+    from_station = F.when(m2b, F.col("board")).otherwise(F.col("alight"))
+    return (seq.where((F.col("src") == first_src) & (F.col("nx.src") == 1 - first_src)
+                      & (gap <= limit_minutes))
+            .select("direction", "card_id", F.col("ts").alias("from_time"),
+                    from_station.alias("from_station"), F.col("nx.ts").alias("to_time"),
+                    F.col("nx.board").alias("to_station"), gap.alias("gap_min")))
 
 
 def transfers_by_station(pairs: DataFrame) -> DataFrame:
