@@ -92,16 +92,14 @@ def _regex_literal(sep: str) -> str:
 
 
 def drop_copies(df, keys):
-    """Remove repeated export rows, given that rows equal in ``keys`` are
-    identical copies.
-
-    ``distinct`` over the projected columns (which must include ``keys``)
-    returns the same rows as ``dropDuplicates(keys)`` for such data, but
-    plans as a hash aggregation with map-side combining; ``dropDuplicates``
-    keeps ``first()`` buffers for text columns and falls back to sorting on
-    both sides of the shuffle.
+    """Remove repeated export rows: one row per value of ``keys``.
+
+    The feeds promise that rows equal in their record id are identical
+    copies, so which copy survives does not matter. The aggregation keeps
+    map-side partial combining, so a record exported many times is reduced
+    before the shuffle.
     """
     missing = [k for k in keys if k not in df.columns]
     if missing:
         raise ValueError(f"copy keys {missing} must be among the columns")
-    return df.distinct()
+    return df.dropDuplicates(list(keys))
