@@ -268,3 +268,49 @@ def test_nearest_arrival_ties_and_limit(spark):
         "tap_id bigint, card_id string, tap_time timestamp_ntz, vehicle_id string")
     got = {r.tap_id: r.stop_id for r in boarding.match_boarding_stops(taps, arr).collect()}
     assert got == {0: "S1", 1: "S1", 2: "S2", 3: "S2"}
+
+
+def test_service_hour_forms(spark):
+    from wayfare.operators.cleaning import select_service_hours
+    df = spark.createDataFrame([(ts(f"2026-12-01 {t}"),) for t in
+                                ("00:30:00", "05:59:59", "06:00:00", "07:00:00", "23:00:00",
+                                 "23:00:01")], "t timestamp_ntz")
+
+    def kept(form):
+        return sorted(r.t.strftime("%H:%M:%S") for r in select_service_hours(df, "t", form).collect())
+
+    assert kept("day") == ["23:00:00"]
+    assert kept("from_six") == ["06:00:00", "07:00:00", "23:00:00", "23:00:01"]
+    assert kept("overnight") == ["00:30:00", "06:00:00", "07:00:00", "23:00:00", "23:00:01"]
+
+
+def test_week_part_counts_saturday_as_workday(spark):
+    from wayfare.operators.cleaning import tag_week_part
+    df = spark.createDataFrame([(dt.date(2026, 12, d),) for d in (5, 6, 7)], "day date")
+    got = {r.day.day: r.week_part for r in tag_week_part(df, "day").collect()}
+    assert got == {5: "workday", 6: "sunday", 7: "monday"}
+    cal = spark.createDataFrame([(dt.date(2026, 12, 7),)], "day date")
+    assert tag_week_part(df, "day", cal, keep="monday").count() == 1
+
+
+def test_first_boarding_per_card_day(spark):
+    b = spark.createDataFrame(
+        [("c", 2, ts("2026-12-01 07:00:00")), ("c", 1, ts("2026-12-01 07:00:00")),
+         ("c", 3, ts("2026-12-02 06:00:00"))], "card_id string, tap_id bigint, ts timestamp_ntz")
+    assert sorted(r.tap_id for r in sequences.first_boardings(b).collect()) == [1, 3]
+
+
+def test_station_lists_keep_repeats_in_time_order(spark):
+    al = _alerts(spark, [(2, "scored", "e", "urgent", "gate", "B Station"),
+                         (1, "scored", "e", "urgent", "gate", "B Station"),
+                         (3, "scored", "e", "urgent", "gate", "A Station")])
+    r = A.entity_station_lists(al).first()
+    assert (r.stations, r.alerts) == ("B Station;B Station;A Station", 3)
+
+
+def test_terminal_slot_flow_counts_each_tap_once(spark):
+    taps = _taps(spark, [(1, "c", "20261201080100", "21", "261001001", "Line 1"),
+                         (1, "c", "20261201080100", "21", "261001001", "Line 1"),
+                         (2, "d", "20261201080400", "metro_in", "261001001", "Line 1")])
+    r = flows.terminal_slot_flow(taps).first()
+    assert (r.terminal_id, r.kind, r.n) == ("261001001", "metro_in", 2)

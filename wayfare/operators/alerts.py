@@ -312,3 +312,19 @@ def time_to_close(alerts: DataFrame, reviews: DataFrame, registry: DataFrame) ->
             .select("entity_id", "review_time", "registry_id",
                     F.to_date("review_time").alias("close_day"),
                     seconds_between("created", "review_time").alias("seconds")))
+
+
+def entity_station_lists(alerts: DataFrame) -> DataFrame:
+    """Per (entity, priority): every station of every alert in time order,
+    repeats kept, joined by ';' (all priorities). Built per (entity, day)
+    first, then per entity in day order, like :func:`entity_trails`."""
+    station = F.coalesce(F.col("station_name"), F.lit(""))
+    daily = alerts.groupBy("entity_id", "priority", "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(
+            F.struct("alert_ts", "alert_id", station.alias("s")))), lambda x: x["s"]), ";")
+        .alias("piece"))
+    return daily.groupBy("entity_id", "priority").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("day", "piece"))),
+                                 lambda x: x["piece"]), ";").alias("stations"),
+        F.sum("n").cast("long").alias("alerts"))

@@ -254,3 +254,63 @@ def gps_fixes_from_cells(cells: DataFrame) -> DataFrame:
         (F.trim("lon_text")).try_cast("double").alias("lon"),
         (F.trim("spd_text")).try_cast("int").alias("speed"))
         .where(F.col("fix_time").isNotNull()))
+
+
+# ---------------------------------------------------------------- selections
+
+
+def select_period(df: DataFrame, ts_col: str, begin: str | None = None, end: str | None = None,
+                  dates=None, as_of: str | None = None, offsets: tuple[int, int] | None = None
+                  ) -> DataFrame:
+    """Rows whose local date is in an inclusive range, in a list of dates,
+    or within day ``offsets`` (inclusive, e.g. (-40, -11)) of an explicit
+    ``as_of`` date. Filters on a date column reach the scan when ``ts_col``
+    is a stored date."""
+    from wayfare.functions.times import date_lit
+    day = F.to_date(ts_col)
+    if begin is not None:
+        df = df.where(day >= date_lit(begin))
+    if end is not None:
+        df = df.where(day <= date_lit(end))
+    if dates is not None:
+        df = df.where(day.isin([date_lit(d) for d in dates]))
+    if as_of is not None and offsets is not None:
+        lo, hi = offsets
+        df = df.where(day.between(F.date_add(date_lit(as_of), lo), F.date_add(date_lit(as_of), hi)))
+    return df
+
+
+def select_service_hours(df: DataFrame, ts_col: str, form: str = "day") -> DataFrame:
+    """Service-hour filters used by the ridership jobs:
+
+    * ``"day"``: after 07:00:00 and at most 23:00:00;
+    * ``"from_six"``: hour 6 or later;
+    * ``"overnight"``: hour 6 or later, or before 01:00 (service past midnight).
+    """
+    from wayfare.functions.times import second_of_day
+    h = F.hour(ts_col)
+    if form == "day":
+        sec = second_of_day(ts_col)
+        return df.where((sec > 7 * 3600) & (sec <= 23 * 3600))
+    if form == "from_six":
+        return df.where(h >= 6)
+    if form == "overnight":
+        return df.where((h >= 6) | (h < 1))
+    raise ValueError(f"unknown service-hour form {form!r}")
+
+
+def tag_week_part(df: DataFrame, day_col: str, calendar: DataFrame | None = None,
+                  keep: str | None = None) -> DataFrame:
+    """Add ``week_part``: 'monday', 'sunday' or 'workday' (Saturday counts
+    as a workday in this scheme), and optionally keep one part within a
+    calendar allow-list of dates (a small table with a ``day`` column,
+    broadcast)."""
+    dow = F.dayofweek(day_col)
+    out = df.withColumn("week_part", F.when(dow == 2, "monday").when(dow == 1, "sunday")
+                        .otherwise("workday"))
+    if keep is not None:
+        out = out.where(F.col("week_part") == keep)
+    if calendar is not None:
+        out = out.join(F.broadcast(calendar.select(F.col("day").alias("__d"))),
+                       F.col(day_col) == F.col("__d"), "left_semi")
+    return out

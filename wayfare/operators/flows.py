@@ -391,3 +391,21 @@ def network_peak_hours(fare_taps: DataFrame, service_start_hour: int = 6,
 
 def hhmm(minutes: Column) -> Column:
     return _hhmm(minutes)
+
+
+def terminal_slot_flow(fare_taps: DataFrame, begin: str | None = None, end: str | None = None,
+                       width: int = 5) -> DataFrame:
+    """Taps per (terminal, kind, slot) for an inclusive date range: the
+    per-device form of the slot flow."""
+    df = (fare_taps.where(F.col("kind").isin(list(METRO_KINDS)))
+          .select("tap_id", "terminal_id", normalize_kind("kind").alias("kind"),
+                  parse_tap_time("tap_time").alias("tap_time"))
+          .where(F.col("tap_time").isNotNull()))
+    day = F.to_date("tap_time")
+    if begin is not None:
+        df = df.where(day >= date_lit(begin))
+    if end is not None:
+        df = df.where(day <= date_lit(end))
+    df = drop_copies(df, ["tap_id"])
+    return (df.groupBy("terminal_id", "kind", floor_to_slot("tap_time", width).alias("slot_start"))
+            .agg(F.count(F.lit(1)).alias("n")))

@@ -224,3 +224,13 @@ def transfer_matrix(pairs: DataFrame) -> DataFrame:
              & (F.col("from_station").isNull() | (F.col("from_station") == "")))
     return pairs.where(keep).groupBy("direction", "from_station", "to_station") \
         .agg(F.count(F.lit(1)).alias("n"))
+
+
+def first_boardings(boardings: DataFrame) -> DataFrame:
+    """Each card's earliest boarding per day (ties by tap_id): the home
+    candidate sample on its own. A top-1 per group, which Spark plans with
+    a group limit before the shuffle's sort."""
+    from pyspark.sql import Window
+    w = Window.partitionBy("card_id", "day").orderBy("ts", "tap_id")
+    return (boardings.withColumn("day", F.to_date("ts"))
+            .withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r"))
