@@ -32,16 +32,25 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def duck_sf001():
+def duck_views(scale: str):
     import duckdb
     con = duckdb.connect()
-    root = data_dir("sf0.01")
+    root = data_dir(scale)
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck_sf001():
+    return duck_views("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def duck_sf01():
+    return duck_views("sf0.1")
+
+
 def normalize(value):
     """Comparable form of a cell: floats and decimals rounded, times as text."""
     if value is None:

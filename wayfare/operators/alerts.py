@@ -305,10 +305,12 @@ def time_to_close(alerts: DataFrame, reviews: DataFrame, registry: DataFrame) ->
     closing = (reviews.where((F.col("is_valid") == 1) & (F.col("approval_type") == "closed"))
                .select("alert_id", local_from_epoch("updated_epoch").alias("review_time")))
     reg = registry.groupBy("registry_id").agg(F.min("created").alias("created"))
-    joined = (closing.join(alerts.where(F.col("registry_id").isNotNull())
+    # Distinct before the registry join: a very active subject has one
+    # registry entry, so the join sees one row per closing time, not per alert.
+    closed = (closing.join(alerts.where(F.col("registry_id").isNotNull())
                            .select("alert_id", "entity_id", "registry_id"), "alert_id")
-              .join(reg, "registry_id"))
-    return (joined.select("entity_id", "review_time", "registry_id", "created").distinct()
+              .select("entity_id", "review_time", "registry_id").distinct())
+    return (closed.join(reg, "registry_id")
             .select("entity_id", "review_time", "registry_id",
                     F.to_date("review_time").alias("close_day"),
                     seconds_between("created", "review_time").alias("seconds")))
