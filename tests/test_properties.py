@@ -113,3 +113,23 @@ def test_approximate_quantiles_within_rank_tolerance(spark):
             rank = sum(1 for v in values if v <= est) / n
             low = sum(1 for v in values if v < est) / n
             assert low - 0.01 <= q <= rank + 0.01
+
+
+def test_bounded_next_equals_brute_force(spark):
+    from wayfare.functions.sequence import attach_next_within
+    rows = _random_events(13, n=500)
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, id bigint, v int")
+    for gap in (600, 1800):
+        got = attach_next_within(df, ["k"], ["t", "id"], ["v"], "n", "t", gap, bucket_gaps=2)
+        got = {r.id: (r.n.id if r.n else None) for r in got.collect()}
+        expected = {}
+        by_key = {}
+        for k, t, i, v in rows:
+            by_key.setdefault(k, []).append((t, i))
+        for seq in by_key.values():
+            seq.sort()
+            for pos, (t, i) in enumerate(seq):
+                nxt = seq[pos + 1] if pos + 1 < len(seq) else None
+                ok = nxt is not None and (nxt[0] - t).total_seconds() <= gap
+                expected[i] = nxt[1] if ok else None
+        assert got == expected, gap

@@ -64,3 +64,38 @@ def attach_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return (win.join(across, on=keys + [b], how="left")
             .withColumn(name, F.coalesce(F.col(name), F.col("__fallback")))
             .drop(b, "__edge", "__fallback"))
+
+
+def attach_next_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       payload: Sequence[str], name: str, ts: str, max_gap_seconds: int,
+                       bucket_gaps: int = 2) -> DataFrame:
+    """Add column ``name``: the next row of the same ``keys`` group (struct of
+    ``order`` + ``payload``) when it lies at most ``max_gap_seconds`` after
+    this row's ``ts``; NULL when the next row is farther or absent.
+
+    Rows are cut into time buckets ``bucket_gaps`` gaps wide. A row within
+    one gap of its bucket's start is also copied into the previous bucket,
+    so every partition holds each row's possible successors; one window pass
+    finds them and the copies are then dropped. One shuffle, no joins, and
+    a hot group is split into many buckets.
+    """
+    keys, order, payload = list(keys), list(order), list(payload)
+    width = bucket_gaps * max_gap_seconds
+    secs = F.timestamp_diff("SECOND", ntz_epoch(), F.col(ts))
+    home = F.floor(secs / F.lit(width)).cast("long")
+    offset = secs - home * F.lit(width)
+    b, own = "__bucket", "__own"
+    copies = F.when(offset < max_gap_seconds,
+                    F.array(F.struct(home.alias("b"), F.lit(True).alias("own")),
+                            F.struct((home - 1).alias("b"), F.lit(False).alias("own")))) \
+        .otherwise(F.array(F.struct(home.alias("b"), F.lit(True).alias("own"))))
+    placed = (df.withColumn("__copy", F.explode(copies))
+              .withColumn(b, F.col("__copy.b")).withColumn(own, F.col("__copy.own"))
+              .drop("__copy"))
+    row = F.struct(*[F.col(c) for c in order + payload])
+    w = Window.partitionBy(*keys, b).orderBy(*order)
+    gap = F.timestamp_diff("SECOND", F.col(ts), F.col(name).getField(ts))
+    return (placed.withColumn(name, F.lead(row).over(w))
+            .where(F.col(own))
+            .withColumn(name, F.when(gap <= max_gap_seconds, F.col(name)))
+            .drop(b, own))

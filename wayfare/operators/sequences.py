@@ -1,9 +1,12 @@
 """Per-card tap sequences: trips, legs, transfers and anchor candidates.
 
-Every neighbour lookup goes through
-:func:`wayfare.functions.sequence.attach_neighbour` with an hourly bucket,
-so a test card or heavy commuter holding a large share of all taps is
-split into many window partitions instead of one.
+Neighbour lookups never partition by card alone, so a test card or heavy
+commuter holding a large share of all taps is split into many window
+partitions. Pairs with a bounded gap (trips, legs, transfers) use
+:func:`wayfare.functions.sequence.attach_next_within` (time buckets with a
+one-gap halo, one shuffle); lookups without a bound (the previous boarding
+of the day) use :func:`wayfare.functions.sequence.attach_neighbour` (hourly
+buckets linked by their edge rows).
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.sequence import attach_neighbour, time_bucket
+from wayfare.functions.sequence import attach_neighbour, attach_next_within, time_bucket
 from wayfare.functions.text import (drop_copies, METRO_IN, METRO_OUT, blank_to_null, field,
                                     normalize_kind, station_code_of)
 from wayfare.functions.times import (minutes_between, parse_local,
@@ -37,8 +40,8 @@ def metro_trips(fare_taps: DataFrame, max_seconds: int = THREE_HOURS) -> DataFra
     """An entry directly followed by an exit of the same card within
     ``max_seconds`` (inclusive) forms a trip; no day boundary."""
     taps = _taps(fare_taps, METRO_KINDS)
-    seq = attach_neighbour(taps, ["card_id"], ["ts", "tap_id"], ["kind", "place"],
-                           "nxt", "next", bucket=time_bucket("ts"))
+    seq = attach_next_within(taps, ["card_id"], ["ts", "tap_id"], ["kind", "place"],
+                             "nxt", "ts", max_seconds)
     secs = seconds_between(F.col("ts"), F.col("nxt.ts"))
     return (seq.where((F.col("kind") == METRO_IN) & (F.col("nxt.kind") == METRO_OUT)
                       & (secs <= max_seconds))
@@ -61,8 +64,8 @@ def consecutive_legs(fare_taps: DataFrame, max_seconds: int = THREE_HOURS) -> Da
     ``max_seconds`` apart, whatever the kinds."""
     taps = _taps(fare_taps).where(F.col("kind_raw").isNotNull()) \
         .withColumn("day", F.to_date("ts"))
-    seq = attach_neighbour(taps, ["card_id", "day"], ["ts", "tap_id"], ["kind_raw", "place"],
-                           "d", "next", bucket=time_bucket("ts"))
+    seq = attach_next_within(taps, ["card_id", "day"], ["ts", "tap_id"], ["kind_raw", "place"],
+                             "d", "ts", max_seconds)
     secs = seconds_between(F.col("ts"), F.col("d.ts"))
     return (seq.where(F.col("d").isNotNull() & (secs <= max_seconds))
             .select("card_id", F.col("tap_id").alias("o_tap_id"), F.col("ts").alias("o_time"),
@@ -187,8 +190,9 @@ def transfer_pairs(metro: DataFrame, trips: DataFrame,
     """
     order = ["ts", "src", "ord_id", "ord_file"]
     ev = _events(metro, trips)
-    seq = attach_neighbour(ev, ["direction", "card_id", "day"], order, ["board", "alight"], "nx",
-                           "next", bucket=time_bucket("ts"))
+    # gap_min <= limit means under (limit + 1) whole minutes.
+    seq = attach_next_within(ev, ["direction", "card_id", "day"], order, ["board", "alight"], "nx",
+                             "ts", (limit_minutes + 1) * 60 - 1)
     gap = minutes_between(F.col("ts"), F.col("nx.ts"))
     m2b = F.col("direction") == "metro_to_bus"
     first_src = F.when(m2b, F.lit(0)).otherwise(F.lit(1))
