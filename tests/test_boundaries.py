@@ -314,3 +314,21 @@ def test_terminal_slot_flow_counts_each_tap_once(spark):
                          (2, "d", "20261201080400", "metro_in", "261001001", "Line 1")])
     r = flows.terminal_slot_flow(taps).first()
     assert (r.terminal_id, r.kind, r.n) == ("261001001", "metro_in", 2)
+
+
+def test_gate_feed_time_format(spark):
+    from wayfare.operators.cleaning import GATE_FEED_TIME_FORMAT
+    df = spark.createDataFrame([("DEC 11 2018 12:12:21:000AM",), ("junk",)], "s string")
+    got = [r[0] for r in df.select(parse_local("s", GATE_FEED_TIME_FORMAT)).collect()]
+    assert got == [ts("2018-12-11 00:12:21"), None]
+
+
+def test_record_width_validation(spark):
+    from wayfare.operators.cleaning import validate_records
+    # Lines made up for the test: a header, a 9-field and a 10-field tap, a short line.
+    lines = spark.createDataFrame(
+        [("card,time,kind,a,b,terminal,line,name,gate",), ("1,2,3,4,5,6,7,8,9",),
+         ("1,2,3,4,5,6,7,8,9,10",), ("1,2",)], "line string")
+    got = validate_records(lines, exact=(9, 10), header_contains="card")
+    assert [(r.n_fields, r.ok) for r in got.collect()] == [(9, False), (9, True), (10, True),
+                                                           (2, False)]

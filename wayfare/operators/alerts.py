@@ -330,3 +330,9 @@ def entity_station_lists(alerts: DataFrame) -> DataFrame:
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("day", "piece"))),
                                  lambda x: x["piece"]), ";").alias("stations"),
         F.sum("n").cast("long").alias("alerts"))
+
+
+def entity_timelines(alerts: DataFrame) -> DataFrame:
+    """Per entity: alert count and ``time->station`` timeline; see
+    :func:`entity_trails`."""
+    return entity_trails(alerts)

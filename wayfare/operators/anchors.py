@@ -77,3 +77,16 @@ def choose_anchors(scored: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
 def home_work_anchors(candidates: DataFrame) -> DataFrame:
     """Home and work anchor per card from a month of daily candidates."""
     return choose_anchors(neighbourhood_scores(station_visit_counts(candidates)))
+
+
+def neighbourhood_counts(visits: DataFrame) -> DataFrame:
+    """Visits with their neighbourhood score; see :func:`neighbourhood_scores`."""
+    return neighbourhood_scores(visits)
+
+
+def home_anchors(candidates: DataFrame) -> DataFrame:
+    return home_work_anchors(candidates.where(F.col("role") == "home"))
+
+
+def work_anchors(candidates: DataFrame) -> DataFrame:
+    return home_work_anchors(candidates.where(F.col("role") == "work"))

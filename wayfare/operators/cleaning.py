@@ -220,13 +220,18 @@ def field_count_profile(feed_lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- device feed
 
 
-def normalize_event_times(telemetry: DataFrame) -> DataFrame:
+def normalize_event_times(telemetry: DataFrame, formats=None) -> DataFrame:
     """Type the device feed's event and receive times; ``bad_time`` flags
     rows whose event time cannot be read. Placeholder 1970 times are
-    failures, never values."""
-    return (telemetry
-            .withColumn("event_ts", parse_device_time("event_time"))
-            .withColumn("received_ts", parse_device_time("receive_time"))
+    failures, never values. ``formats`` replaces the default list of
+    accepted formats (tried in order)."""
+    if formats is None:
+        event, received = parse_device_time("event_time"), parse_device_time("receive_time")
+    else:
+        earliest = F.lit("2000-01-01 00:00:00").cast("timestamp_ntz")
+        e, r = parse_local("event_time", *formats), parse_local("receive_time", *formats)
+        event, received = F.when(e >= earliest, e), F.when(r >= earliest, r)
+    return (telemetry.withColumn("event_ts", event).withColumn("received_ts", received)
             .withColumn("bad_time", F.col("event_ts").isNull()))
 
 
@@ -314,3 +319,34 @@ def tag_week_part(df: DataFrame, day_col: str, calendar: DataFrame | None = None
         out = out.join(F.broadcast(calendar.select(F.col("day").alias("__d"))),
                        F.col(day_col) == F.col("__d"), "left_semi")
     return out
+
+
+def validate_records(lines: DataFrame, sep: str = ",", exact: tuple[int, ...] | None = None,
+                     minimum: int | None = None, header_contains: str | None = None,
+                     line_col: str = "line") -> DataFrame:
+    """Width check of raw delimited records: adds ``fields``, ``n_fields``,
+    ``ok`` and ``reason`` (header line, wrong width), so rejects stay a table
+    (e.g. alerts 26 fields, reviews 14, taps 9 or 10, gate counts at least 7)."""
+    n = count_fields(line_col, sep)
+    reason = F.lit(None).cast("string")
+    checks = []
+    if header_contains is not None:
+        checks.append((F.col(line_col).contains(header_contains), "header line"))
+    if exact is not None:
+        checks.append((~n.isin(list(exact)), f"width not in {list(exact)}"))
+    if minimum is not None:
+        checks.append((n < minimum, f"fewer than {minimum} fields"))
+    for cond, text in reversed(checks):
+        reason = F.when(cond, F.lit(text)).otherwise(reason)
+    return (lines.withColumn("fields", split_fields(line_col, sep)).withColumn("n_fields", n)
+            .withColumn("reason", reason).withColumn("ok", F.col("reason").isNull()))
+
+
+# Time format of the second city's gate feed, e.g. ``DEC 11 2018 12:12:21:000AM``.
+GATE_FEED_TIME_FORMAT = "MMM d yyyy h:mm:ss:SSSa"
+
+
+def normalize_vehicle_ids(df: DataFrame, column: str) -> DataFrame:
+    """Replace a raw plate column by the normalised vehicle id (join key)."""
+    from wayfare.functions.text import normalize_plate
+    return df.withColumn(column, normalize_plate(column))

@@ -192,3 +192,21 @@ def vehicle_mileage(fixes: DataFrame) -> DataFrame:
         .otherwise(F.lit(0.0))
     return (seq.groupBy("vehicle_id", "day")
             .agg(F.sum(leg.cast("decimal(18,3)")).cast("decimal(18,3)").alias("km")))
+
+
+def decode_settlement_slots(settlement_lines: DataFrame, station_codes: DataFrame) -> DataFrame:
+    """Settlement lines as (from_code, to_code, ts, flow); see
+    :func:`settlement_sections`."""
+    return settlement_sections(settlement_lines, station_codes)
+
+
+def resolve_section_ids(section_readings: DataFrame, station_codes: DataFrame,
+                        aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Section readings with both ends mapped to station codes; see
+    :func:`ops_sections`."""
+    return ops_sections(section_readings, station_codes, aliases)
+
+
+def reconcile_gate_counts(fare_taps: DataFrame, gate_counts: DataFrame,
+                          station_codes: DataFrame) -> DataFrame:
+    return gate_count_reconciliation(fare_taps, gate_counts, station_codes)

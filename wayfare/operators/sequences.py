@@ -238,3 +238,22 @@ def first_boardings(boardings: DataFrame) -> DataFrame:
     w = Window.partitionBy("card_id", "day").orderBy("ts", "tap_id")
     return (boardings.withColumn("day", F.to_date("ts"))
             .withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r"))
+
+
+def clean_bus_trips(trip_lines: DataFrame) -> DataFrame:
+    """Bus trips from validated export lines; see :func:`bus_trip_events`."""
+    return bus_trip_events(trip_lines)
+
+
+def long_gap_boardings(boardings: DataFrame, min_gap: int = THREE_HOURS) -> DataFrame:
+    """Work candidates only: boardings at least ``min_gap`` after the
+    previous boarding of the same card-day, with the gap."""
+    return anchor_candidates(boardings, min_gap).where(F.col("role") == "work")
+
+
+def metro_to_bus_transfers(metro: DataFrame, trips: DataFrame) -> DataFrame:
+    return transfer_pairs(metro, trips).where(F.col("direction") == "metro_to_bus")
+
+
+def bus_to_metro_transfers(metro: DataFrame, trips: DataFrame) -> DataFrame:
+    return transfer_pairs(metro, trips).where(F.col("direction") == "bus_to_metro")

@@ -36,3 +36,16 @@ def read_parquet_days(spark: SparkSession, paths: Iterable[str], name: str,
     if day_column and days is not None:
         df = df.where(F.col(day_column).isin(list(days)))
     return df
+
+
+def read_telemetry(spark: SparkSession, root: str, days: Iterable[str] | None = None,
+                   device: str | None = None) -> DataFrame:
+    """Device feed from ``<root>/telemetry.parquet`` (or a folder partitioned
+    by ``folder_day``), optionally for chosen folders and one device; both
+    filters are pushed to the scan."""
+    df = read_table(spark, root, "telemetry")
+    if days is not None:
+        df = df.where(F.col("folder_day").isin(list(days)))
+    if device is not None:
+        df = df.where(F.col("mac") == device)
+    return df

@@ -97,3 +97,22 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str,
                                upperBound=upper_bound, numPartitions=num_partitions,
                                properties=props)
     return spark.read.jdbc(url, table, properties=props)
+
+
+def read_encoded(spark: SparkSession, paths: Sequence[str] | str, charset: str = "GBK",
+                 header: bool = False, sep: str = ",") -> DataFrame:
+    """Exports written in a legacy charset (such as GBK), decoded by the CSV
+    reader. Needs ``spark.sql.legacy.javaCharsets=true`` for non-standard
+    charsets (set by :func:`wayfare.session.build_session`)."""
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    return read_csv_table(spark, paths, header=header, sep=sep, encoding=charset)
+
+
+def read_dates(spark: SparkSession, root: str, days: Iterable[str], fmt: str = "text",
+               pattern: str = "{root}/{day}") -> DataFrame:
+    """Chosen days of a feed stored one folder per day (``text`` lines or
+    ``parquet``); only those folders are listed and read."""
+    paths = day_paths(root, days, pattern)
+    if fmt == "parquet":
+        return spark.read.parquet(*paths)
+    return read_lines(spark, paths)
