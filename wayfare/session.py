@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +37,24 @@ def build_session(master: str | None = None, app_name: str = "wayfare",
     return builder.getOrCreate()
 
 
+_LOCAL_ROOT: list[str] = []
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/") if root else None
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    When it is unset and the session runs in local mode (one machine, whose
+    disk is the shared storage), a temporary folder made once per process is
+    used instead; on a cluster without the setting there is none.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        if not _LOCAL_ROOT:
+            _LOCAL_ROOT.append(tempfile.mkdtemp(prefix="wayfare-"))
+        return _LOCAL_ROOT[0]
+    return None
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
