@@ -409,3 +409,17 @@ def terminal_slot_flow(fare_taps: DataFrame, begin: str | None = None, end: str
     df = drop_copies(df, ["tap_id"])
     return (df.groupBy("terminal_id", "kind", floor_to_slot("tap_time", width).alias("slot_start"))
             .agg(F.count(F.lit(1)).alias("n")))
+
+
+def station_entry_peak_hours(fare_taps: DataFrame, station_codes: DataFrame,
+                             dates: Sequence[str] | None = None) -> DataFrame:
+    """Each station's typical-day peak hour of metro entries: the
+    15-minute entry profile (truncated mean over observed days) searched
+    for its busiest hour, with the busiest slot and the hour's share."""
+    profile = slot_profile(fare_taps, station_codes, dates)
+    minutes = F.substring("slot", 1, 2).cast("int") * 60 + F.substring("slot", 4, 2).cast("int")
+    p = peak_hours(profile.withColumn("m", minutes), ["station_code"], "m", "mean")
+    return p.select("station_code", hhmm(F.col("hour_start_min")).alias("hour_start"),
+                    "hour_flow", hhmm(F.col("peak_slot_min")).alias("peak_slot"),
+                    "peak_slot_flow", "day_flow",
+                    (F.col("hour_flow") / F.col("day_flow")).alias("share"))

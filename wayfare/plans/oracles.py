@@ -1226,3 +1226,44 @@ ORDER BY tap_id
 """
 
 QUERIES["fare_tap_ingest"] = FARE_TAP_INGEST_SQL
+
+# ---------------------------------------------------------------- added jobs
+
+STATION_ENTRY_PEAK_HOURS_SQL = f"""
+WITH {METRO},
+c AS (
+  SELECT station_code, CAST(ts AS DATE) AS day,
+         strftime(time_bucket(INTERVAL 15 MINUTE, ts), '%H:%M') AS slot, count(*) AS n
+  FROM metro WHERE kind = 'metro_in' GROUP BY 1, 2, 3
+),
+prof AS (
+  SELECT station_code, slot, sum(n) // count(*) AS mean,
+         CAST(substr(slot, 1, 2) AS INTEGER) * 60 + CAST(substr(slot, 4, 2) AS INTEGER) AS m
+  FROM c GROUP BY 1, 2
+),
+hours AS (
+  SELECT a.station_code, a.m AS hm, sum(b.mean) AS hour_flow,
+         arg_max(b.m, (b.mean, -b.m)) AS pm, max(b.mean) AS psf
+  FROM prof a JOIN prof b ON a.station_code = b.station_code AND b.m >= a.m AND b.m < a.m + 60
+  GROUP BY 1, 2
+),
+best AS (
+  SELECT station_code, arg_max(hm, (hour_flow, -hm)) AS hm, max(hour_flow) AS hour_flow,
+         arg_max(pm, (hour_flow, -hm)) AS pm, arg_max(psf, (hour_flow, -hm)) AS psf
+  FROM hours GROUP BY 1
+)
+SELECT b.station_code, printf('%02d:%02d', b.hm // 60, b.hm % 60) AS hour_start, b.hour_flow,
+       printf('%02d:%02d', b.pm // 60, b.pm % 60) AS peak_slot, b.psf AS peak_slot_flow,
+       d.day_flow, b.hour_flow / d.day_flow AS share
+FROM best b JOIN (SELECT station_code, sum(mean) AS day_flow FROM prof GROUP BY 1) d USING (station_code)
+"""
+
+FIRST_BOARDINGS_SQL = f"""
+WITH {BOARDINGS}
+SELECT card_id, day, tap_id, ts, mode, station_id, lat, lon FROM seq WHERE pts IS NULL
+"""
+
+QUERIES.update({
+    "station_entry_peak_hours": STATION_ENTRY_PEAK_HOURS_SQL,
+    "first_boardings": FIRST_BOARDINGS_SQL,
+})

@@ -135,6 +135,18 @@ def forecast_sheet(spark, root) -> DataFrame:
     return flows.forecast_sheet(_t(spark, root, "fare_taps"), _t(spark, root, "station_codes"))
 
 
+def station_entry_peak_hours(spark, root, dates=None) -> DataFrame:
+    """Typical-day peak hour of metro entries per station."""
+    return flows.station_entry_peak_hours(_t(spark, root, "fare_taps"),
+                                          _t(spark, root, "station_codes"), dates)
+
+
+def first_boardings(spark, root) -> DataFrame:
+    """Each card's earliest boarding (metro entry or matched bus tap) per day."""
+    return sequences.first_boardings(boardings(spark, root)).select(
+        "card_id", "day", "tap_id", "ts", "mode", "station_id", "lat", "lon")
+
+
 def network_peak_hours(spark, root) -> DataFrame:
     """Network peak hour of metro taps per service day."""
     return flows.network_peak_hours(_t(spark, root, "fare_taps"))
