@@ -44,6 +44,8 @@ def settlement_sections(settlement_lines: DataFrame, station_codes: DataFrame) -
     truncated toward zero and negatives become 0.
     """
     f = F.col("fields")
+    # Position in code order over the fixed code list (one row per station),
+    # so this small window needs no partitioning.
     positions = current_stations(station_codes).select(
         "station_code",
         (F.row_number().over(Window.orderBy("station_code")) - 1).alias("pos"))
