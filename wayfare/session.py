@@ -81,3 +81,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2,
+                min_partitions: int = 8) -> dict[str, str]:
+    """Settings sized to the input: shuffle partitions start at about one
+    per ``partition_bytes`` of input (adaptive execution then coalesces
+    small ones toward the same advisory size) and file splits match, so a
+    task's share of a shuffle or scan fits comfortably in executor memory.
+
+    For 100 TB and 256 MiB this starts at about 400,000 shuffle partitions;
+    the per-job shuffle is usually far smaller after filtering and
+    projection, and adaptive coalescing reduces it at run time.
+    """
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
