@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.geo import EARTH_RADIUS_KM, haversine
 from wayfare.functions.sequence import attach_neighbour, time_bucket
-from wayfare.functions.text import drop_copies, field, station_code_of
-from wayfare.functions.times import (add_minutes, date_lit, floor_to_slot,
-                                     parse_local, time_of_day)
+from wayfare.functions.text import drop_copies, field
+from wayfare.functions.times import add_minutes, floor_to_slot, parse_local, time_of_day
 from wayfare.operators.cleaning import current_stations
 from wayfare.operators.flows import hhmm, metro_taps, peak_hours
 

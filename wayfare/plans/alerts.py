@@ -8,7 +8,6 @@ Report day and cumulative start are parameters; nothing reads the clock.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfare.functions.text import field
 from wayfare.functions.times import parse_local
