@@ -18,6 +18,7 @@ from wayfare.operators import flows
 from wayfare.operators.cleaning import dedup_alerts, prepare_alerts
 from wayfare.functions.text import normalize_kind
 from wayfare.functions.times import floor_to_slot, parse_tap_time
+from wayfare.session import cut_lineage
 from wayfare.sources.sinks import render_report, report_section
 from wayfare.sources.tables import read_table
 
@@ -25,7 +26,10 @@ P, C = ops.DEFAULT_REPORT_DAY, ops.DEFAULT_CUMULATIVE_START
 
 
 def _alerts(spark, root):
-    return prepare_alerts(read_table(spark, root, "alerts"))
+    """Prepared alerts, materialised once in the shared checkpoint folder:
+    every section of a report reads them, so the parse and deduplication
+    run once per report."""
+    return cut_lineage(prepare_alerts(read_table(spark, root, "alerts")))
 
 
 def daily_alert_report(spark, root, report_day=P, start=C) -> DataFrame:
