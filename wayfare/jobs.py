@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfare.plans import alerts, ingest, reports, ridership, streams
 
 _MODULES = (alerts, ridership, reports, ingest, streams)
-_HELPERS = {"registry_entries", "boardings", "merge_feeds"}
+_HELPERS = {"registry_entries", "boardings", "merge_feeds", "second_city_report"}
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -157,35 +157,27 @@ def theft_alert_report(spark, root, category=None) -> DataFrame:
 # ---------------------------------------------------------------- second city
 
 
-def merge_tap_feeds(spark, root) -> DataFrame:
-    """Bag union of separate entry and exit tap files into one feed with
-    trimmed card ids. The entry and exit files are the fare export's entry
-    and exit rows; duplicates stay."""
-    taps = read_table(spark, root, "fare_taps")
-    entries = taps.where(F.col("kind").isin(*flows.ENTRY_KINDS)).withColumn("source", F.lit("entry"))
-    exits = taps.where(F.col("kind").isin(*flows.EXIT_KINDS)).withColumn("source", F.lit("exit"))
-    return merge_feeds([entries, exits])
-
-
 def merge_feeds(feeds) -> DataFrame:
-    """Bag union of tap feeds with trimmed card ids and typed times."""
+    """Bag union of separate tap feeds (for example a city's gate entry
+    files and exit files, or two years' exports), given as
+    ``{source name: DataFrame}`` in the fare-tap layout, with trimmed card
+    ids, typed times and the source kept; duplicates stay."""
     out = None
-    for f in feeds:
+    for source, f in feeds.items():
         part = f.select("tap_id", F.trim("card_id").alias("card_id"),
                         parse_tap_time("tap_time").alias("tap_time"),
                         normalize_kind("kind").alias("kind"), "line", "station_name",
-                        "terminal_id", "source")
+                        "terminal_id", F.lit(source).alias("source"))
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def second_city_ridership(spark, root) -> DataFrame:
-    """Second city's ridership job: merged entry and exit feed, network flow
-    per 15-minute slot and per day, holiday comparison over all metro taps
-    and the pooled and uplift forecasts, as one report."""
-    taps = read_table(spark, root, "fare_taps")
-    codes = read_table(spark, root, "station_codes")
-    merged = merge_tap_feeds(spark, root).where(F.col("tap_time").isNotNull())
+def second_city_report(merged: DataFrame, fare_taps: DataFrame,
+                       station_codes: DataFrame) -> DataFrame:
+    """Second city's ridership report: flows per day and per 15-minute slot
+    from the merged feed, the holiday comparison over all metro taps, and
+    the pooled and uplift forecasts."""
+    merged = merged.where(F.col("tap_time").isNotNull())
     per_slot = (merged.groupBy(F.to_date("tap_time").alias("day"),
                                F.date_format(floor_to_slot("tap_time", 15), "HH:mm").alias("slot"),
                                "kind")
@@ -195,12 +187,12 @@ def second_city_ridership(spark, root) -> DataFrame:
     sections = [
         report_section(per_day, "daily", ["day", "kind"]),
         report_section(per_slot, "slots", ["day", "slot", "kind"]),
-        report_section(flows.holiday_station_comparison(taps, codes, direction="all", min_hour=0),
+        report_section(flows.holiday_station_comparison(fare_taps, station_codes, direction="all",
+                                                        min_hour=0),
                        "holiday_vs_baseline", [F.col("holiday_count").desc(), "station_code"]),
-        report_section(flows.holiday_forecast_pooled(taps, codes), "forecast_pooled",
+        report_section(flows.holiday_forecast_pooled(fare_taps, station_codes), "forecast_pooled",
                        ["station_code", "slot"]),
-        report_section(flows.holiday_forecast_uplift(taps, codes), "forecast_uplift",
+        report_section(flows.holiday_forecast_uplift(fare_taps, station_codes), "forecast_uplift",
                        ["station_code", "slot"]),
     ]
     return render_report(sections)
-
