@@ -56,3 +56,20 @@ def test_trips_are_a_subset_of_legs(spark):
     cross_day = sequences.metro_trips(taps).where(
         F.to_date("in_time") != F.to_date("out_time")).select("in_tap_id")
     assert trips.subtract(legs).subtract(cross_day).count() == 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from wayfare.plans import alerts as alert_jobs
+    from wayfare.plans import ridership
+    root = data_dir("sf0.01")
+    jobs = [alert_jobs.alerts_by_hour, alert_jobs.time_to_close, ridership.bus_boarding_stops,
+            ridership.network_peak_hours, ridership.vehicle_mileage]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([as_multiset(job(spark, root).collect()) for job in jobs])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -112,3 +112,10 @@ def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str],
     log = spark.read.parquet(table_path)
     newest = F.max_by(F.struct(*values), F.col("batch"))
     return log.groupBy(*keys).agg(newest.alias("v")).select(*keys, *[f"v.{c}" for c in values])
+
+
+def compact_upsert_log(spark: SparkSession, table_path: str, compacted_path: str,
+                       keys: Sequence[str], values: Sequence[str]) -> None:
+    """Write the current result of an upsert log as a plain table; a
+    scheduler can then point readers at it and retire old batch folders."""
+    read_latest(spark, table_path, keys, values).write.mode("overwrite").parquet(compacted_path)
