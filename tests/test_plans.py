@@ -44,3 +44,10 @@ def test_scan_reads_only_needed_columns_with_pushed_filter(spark):
 def test_alert_scan_is_pruned(spark):
     text = plan_text(alerts.alerts_by_category_day(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<alert_id:bigint,category:string,alert_time:string>" in text
+
+
+def test_day_bounded_jobs_push_text_ranges_to_the_scan(spark):
+    text = plan_text(ridership.holiday_forecast(spark, data_dir("sf0.001")))
+    assert "PushedFilters:" in text and "GreaterThanOrEqual(tap_time,20261204)" in text
+    text = plan_text(alerts.channel_entity_counts(spark, data_dir("sf0.001")))
+    assert "GreaterThanOrEqual(alert_time,2027-01-03)" in text

@@ -100,3 +100,37 @@ def day_of(c) -> Column:
 
 def date_lit(day: str) -> Column:
     return F.lit(day).cast("date")
+
+
+# Date layouts that begin the text times of the feeds; each sorts in time order.
+TEXT_DATE_LAYOUTS = {"compact": "%Y%m%d", "dashed": "%Y-%m-%d", "slashed": "%Y/%m/%d"}
+
+
+def text_day_range(c, begin: str, end: str, layouts=("dashed", "slashed")) -> Column:
+    """Superset filter on a text time column for local dates ``begin``
+    through ``end`` (inclusive), one lexicographic range per date layout.
+
+    Text times in these layouts sort chronologically, so the ranges are
+    exact for well-formed values; they are plain string comparisons that
+    Parquet can use to skip row groups. Callers keep the exact filter on the
+    parsed time as well.
+    """
+    import datetime as dt
+    c = _col(c)
+    lo = dt.date.fromisoformat(begin)
+    hi = dt.date.fromisoformat(end) + dt.timedelta(days=1)
+    cond = None
+    for layout in layouts:
+        fmt = TEXT_DATE_LAYOUTS[layout]
+        part = (c >= F.lit(lo.strftime(fmt))) & (c < F.lit(hi.strftime(fmt)))
+        cond = part if cond is None else cond | part
+    return cond
+
+
+def text_days(c, days, layouts=("compact",)) -> Column:
+    """Superset filter on a text time column for a list of local dates."""
+    cond = None
+    for d in days:
+        part = text_day_range(c, d, d, layouts)
+        cond = part if cond is None else cond | part
+    return cond

@@ -15,7 +15,7 @@ from wayfare.functions.text import (drop_copies, blank_to_null, count_fields, fi
                                     is_metro, normalize_kind, split_fields,
                                     station_code_of)
 from wayfare.functions.times import (parse_alert_time, parse_device_time,
-                                     parse_local, parse_tap_time)
+                                     parse_local, parse_tap_time, text_day_range)
 
 # ---------------------------------------------------------------- alerts
 
@@ -25,12 +25,17 @@ def dedup_alerts(alerts: DataFrame) -> DataFrame:
     return drop_copies(alerts, ["alert_id"])
 
 
-def prepare_alerts(alerts: DataFrame) -> DataFrame:
+def prepare_alerts(alerts: DataFrame, begin: str | None = None,
+                   end: str | None = None) -> DataFrame:
     """Alerts with a readable time: ``alert_ts`` (local) and ``day``.
 
     Times come as ``yyyy-MM-dd HH:mm:ss`` or ``yyyy/MM/dd HH:mm:ss``; other
-    rows drop. A repeated alert_id counts once.
+    rows drop. A repeated alert_id counts once. With ``begin``/``end`` only
+    those days are kept, filtered on the raw text first so the scan skips
+    other days and the deduplication shuffle carries only the period.
     """
+    if begin is not None and end is not None:
+        alerts = alerts.where(text_day_range("alert_time", begin, end))
     typed = (alerts
              .withColumn("alert_ts", parse_alert_time("alert_time"))
              .where(F.col("alert_ts").isNotNull())

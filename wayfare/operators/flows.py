@@ -18,7 +18,8 @@ from wayfare.functions.text import (drop_copies, METRO_IN, METRO_OUT, is_metro_e
                                     is_metro_exit, normalize_kind,
                                     station_code_of)
 from wayfare.functions.times import (date_lit, floor_to_slot, parse_tap_time,
-                                     second_of_day, time_of_day)
+                                     second_of_day, text_day_range, text_days,
+                                     time_of_day)
 from wayfare.operators.cleaning import with_listed_station
 
 ENTRY_KINDS = (METRO_IN, "21")
@@ -89,6 +90,8 @@ def station_slot_flow(fare_taps: DataFrame, station_codes: DataFrame,
                       stations: Iterable[str] | None = None, width: int = 5) -> DataFrame:
     """Entries and exits per (station, direction, slot) for an inclusive
     date range, optionally for chosen stations."""
+    if begin is not None and end is not None:
+        fare_taps = fare_taps.where(text_day_range("tap_time", begin, end, ("compact",)))
     taps = metro_taps(fare_taps, station_codes)
     day = F.to_date("tap_time")
     if begin is not None:
@@ -137,6 +140,8 @@ def day_group_intensity(fare_taps: DataFrame,
 
 def hourly_profile(fare_taps: DataFrame, dates: Sequence[str] | None = None) -> DataFrame:
     """Mean metro entries per hour of day over the days with taps in it."""
+    if dates is not None:
+        fare_taps = fare_taps.where(text_days("tap_time", dates))
     taps = metro_taps(fare_taps, None, ENTRY_KINDS)
     if dates is not None:
         taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in dates]))
@@ -149,6 +154,8 @@ def slot_profile(fare_taps: DataFrame, station_codes: DataFrame,
                  dates: Sequence[str] | None = None, width: int = 15) -> DataFrame:
     """Typical-day entries per (station, time of day): sum of daily counts
     integer-divided by the number of days with a count."""
+    if dates is not None:
+        fare_taps = fare_taps.where(text_days("tap_time", dates))
     taps = metro_taps(fare_taps, station_codes, ENTRY_KINDS)
     if dates is not None:
         taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in dates]))
@@ -173,6 +180,8 @@ def flow_series(fare_taps: DataFrame, station_codes: DataFrame,
                 start: str = "07:00:00", end: str = "23:00:00", width: int = 15) -> DataFrame:
     """Entries per station and 15-minute slot within service hours
     (after ``start``, at most ``end``), tagged with day type."""
+    if dates is not None:
+        fare_taps = fare_taps.where(text_days("tap_time", dates))
     taps = metro_taps(fare_taps, station_codes, ENTRY_KINDS)
     if dates is not None:
         taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in dates]))
@@ -195,7 +204,9 @@ def flow_series(fare_taps: DataFrame, station_codes: DataFrame,
 
 def _daily_counts(fare_taps, station_codes, direction, days, min_hour, width=None,
                   network=False):
-    """Counts per (station_code, day[, slot]) on the given days only."""
+    """Counts per (station_code, day[, slot]) on the given days only; the
+    days are also filtered on the raw text so the scan skips the rest."""
+    fare_taps = fare_taps.where(text_days("tap_time", days))
     taps = metro_taps(fare_taps, station_codes, DIRECTION_KINDS[direction], min_hour=min_hour)
     taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in days]))
     keys = [F.lit(None).cast("string").alias("station_code") if network else F.col("station_code"),
@@ -301,6 +312,7 @@ def forecast_sheet(fare_taps, station_codes, holiday=FORECAST_DAYS["holiday"],
     baseline day have a count and all six forecast days have a count.
     """
     days = {"o1": old[0], "o2": old[1], "o3": old[2], "h": holiday, "n1": new[0], "n2": new[1]}
+    fare_taps = fare_taps.where(text_days("tap_time", list(days.values())))
     taps = metro_taps(fare_taps, station_codes, METRO_KINDS, min_hour=min_hour)
     taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in days.values()]))
     counts = taps.groupBy("station_code", F.to_date("tap_time").alias("day"),

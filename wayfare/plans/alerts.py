@@ -19,17 +19,20 @@ from wayfare.sources.tables import read_table
 P, C = ops.DEFAULT_REPORT_DAY, ops.DEFAULT_CUMULATIVE_START
 
 
-def _alerts(spark: SparkSession, root: str) -> DataFrame:
-    return prepare_alerts(read_table(spark, root, "alerts"))
+def _alerts(spark: SparkSession, root: str, begin: str | None = None,
+            end: str | None = None) -> DataFrame:
+    return prepare_alerts(read_table(spark, root, "alerts"), begin, end)
 
 
-def _attributed(spark: SparkSession, root: str) -> DataFrame:
-    return ops.attribute_alerts(_alerts(spark, root), read_table(spark, root, "office_map"))
+def _attributed(spark: SparkSession, root: str, begin: str | None = None,
+                end: str | None = None) -> DataFrame:
+    return ops.attribute_alerts(_alerts(spark, root, begin, end),
+                                read_table(spark, root, "office_map"))
 
 
 def alert_totals(spark, root, report_day=P, start=C) -> DataFrame:
     """Headline alert and subject counts for the report day and cumulatively."""
-    return ops.alert_totals(_alerts(spark, root), report_day, start)
+    return ops.alert_totals(_alerts(spark, root, start, report_day), report_day, start)
 
 
 def alerts_by_day(spark, root) -> DataFrame:
@@ -74,7 +77,7 @@ def score_histogram(spark, root, scale=3) -> DataFrame:
 
 def hourly_vs_cumulative(spark, root, report_day=P, start=C) -> DataFrame:
     """Per hour of day, report-day alerts beside cumulative alerts."""
-    return ops.hourly_vs_cumulative(_alerts(spark, root), report_day, start)
+    return ops.hourly_vs_cumulative(_alerts(spark, root, start, report_day), report_day, start)
 
 
 def entity_station_sets(spark, root, priority="urgent") -> DataFrame:
@@ -110,52 +113,53 @@ def entity_office_spread(spark, root) -> DataFrame:
 
 def office_vs_cumulative(spark, root, report_day=P, start=C) -> DataFrame:
     """Per office: report-day alerts and subjects beside cumulative ones."""
-    return ops.period_vs_cumulative(_attributed(spark, root), "office_name", report_day, start)
+    return ops.period_vs_cumulative(_attributed(spark, root, start, report_day), "office_name",
+                                    report_day, start)
 
 
 def category_vs_cumulative(spark, root, report_day=P, start=C) -> DataFrame:
     """Per category: report-day alerts and subjects beside cumulative ones."""
-    return ops.period_vs_cumulative(_alerts(spark, root), "category", report_day, start)
+    return ops.period_vs_cumulative(_alerts(spark, root, start, report_day), "category", report_day, start)
 
 
 def station_vs_cumulative(spark, root, report_day=P, start=C) -> DataFrame:
     """Per station active on the report day: day and cumulative counts."""
-    return ops.period_vs_cumulative(_alerts(spark, root), "station_name", report_day, start,
+    return ops.period_vs_cumulative(_alerts(spark, root, start, report_day), "station_name", report_day, start,
                                     active_only=True)
 
 
 def channel_entity_counts(spark, root, report_day=P) -> DataFrame:
     """Report-day subjects by match channel, scored split by gate devices."""
-    return ops.channel_entity_counts(_alerts(spark, root), report_day)
+    return ops.channel_entity_counts(_alerts(spark, root, report_day, report_day), report_day)
 
 
 def false_alarm_counts(spark, root, report_day=P) -> DataFrame:
     """Valid false-alarm reviews of report-day scored alerts, gate vs other."""
-    return ops.false_alarm_counts(_alerts(spark, root), read_table(spark, root, "reviews"),
+    return ops.false_alarm_counts(_alerts(spark, root, report_day, report_day), read_table(spark, root, "reviews"),
                                   report_day)
 
 
 def closed_by_priority(spark, root, report_day=P) -> DataFrame:
     """Per priority, report-day subjects with a closed alert."""
-    return ops.closed_by_priority(_alerts(spark, root), read_table(spark, root, "reviews"),
+    return ops.closed_by_priority(_alerts(spark, root, report_day, report_day), read_table(spark, root, "reviews"),
                                   report_day)
 
 
 def pending_by_priority(spark, root, report_day=P) -> DataFrame:
     """Per priority, report-day subjects with an alert not closed."""
-    return ops.pending_by_priority(_alerts(spark, root), read_table(spark, root, "reviews"),
+    return ops.pending_by_priority(_alerts(spark, root, report_day, report_day), read_table(spark, root, "reviews"),
                                    report_day)
 
 
 def office_scorecard(spark, root, report_day=P) -> DataFrame:
     """Per office: pending, closed and platform-closed subjects."""
-    return ops.office_scorecard(_attributed(spark, root), read_table(spark, root, "reviews"),
-                                report_day)
+    return ops.office_scorecard(_attributed(spark, root, report_day, report_day),
+                                read_table(spark, root, "reviews"), report_day)
 
 
 def platform_closed_total(spark, root, report_day=P) -> DataFrame:
     """Report-day subjects closed through the platform at mapped stations."""
-    return ops.platform_closed_total(_alerts(spark, root), read_table(spark, root, "reviews"),
+    return ops.platform_closed_total(_alerts(spark, root, report_day, report_day), read_table(spark, root, "reviews"),
                                      read_table(spark, root, "office_map"), report_day)
 
 
