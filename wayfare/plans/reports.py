@@ -25,17 +25,17 @@ from wayfare.sources.tables import read_table
 P, C = ops.DEFAULT_REPORT_DAY, ops.DEFAULT_CUMULATIVE_START
 
 
-def _alerts(spark, root):
-    """Prepared alerts, materialised once in the shared checkpoint folder:
-    every section of a report reads them, so the parse and deduplication
-    run once per report."""
-    return cut_lineage(prepare_alerts(read_table(spark, root, "alerts")))
+def _alerts(spark, root, begin=None, end=None):
+    """Prepared alerts (optionally of days ``begin`` through ``end``),
+    materialised once in the shared checkpoint folder: every section of a
+    report reads them, so the parse and deduplication run once per report."""
+    return cut_lineage(prepare_alerts(read_table(spark, root, "alerts"), begin, end))
 
 
 def daily_alert_report(spark, root, report_day=P, start=C) -> DataFrame:
     """Yesterday's alerts against the running total: totals, channels,
     review outcomes, and tables by office, category, station and hour."""
-    alerts = _alerts(spark, root)
+    alerts = _alerts(spark, root, start, report_day)
     reviews = read_table(spark, root, "reviews")
     office_map = read_table(spark, root, "office_map")
     attributed = ops.attribute_alerts(alerts, office_map)
@@ -69,7 +69,7 @@ def monthly_alert_report(spark, root, report_day=P, start=C) -> DataFrame:
     """The month to date (first of the report day's month through the report
     day) against the cumulative counts by office, category and station,
     plus review outcomes of the month's alerts."""
-    alerts = _alerts(spark, root)
+    alerts = _alerts(spark, root, start, report_day)
     reviews = read_table(spark, root, "reviews")
     attributed = ops.attribute_alerts(alerts, read_table(spark, root, "office_map"))
     month = _month_start(report_day)
@@ -124,7 +124,7 @@ def daily_warning_tables(spark, root, report_day=P) -> DataFrame:
     """The report day's rows of the alert summary tables: counts by
     category, subject-days, counts by station and by hour, and the same
     counts attributed to offices."""
-    alerts = _alerts(spark, root).where(F.col("day") == F.lit(report_day).cast("date"))
+    alerts = _alerts(spark, root, report_day, report_day)
     attributed = ops.attribute_alerts(alerts, read_table(spark, root, "office_map"))
     by_office = attributed.groupBy("day", "office_name", "category").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("entity_id").alias("entities"))
