@@ -232,12 +232,12 @@ def transfer_matrix(pairs: DataFrame) -> DataFrame:
 
 def first_boardings(boardings: DataFrame) -> DataFrame:
     """Each card's earliest boarding per day (ties by tap_id): the home
-    candidate sample on its own. A top-1 per group, which Spark plans with
-    a group limit before the shuffle's sort."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("card_id", "day").orderBy("ts", "tap_id")
-    return (boardings.withColumn("day", F.to_date("ts"))
-            .withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r"))
+    candidate sample on its own. A minimum over (ts, tap_id) per card-day,
+    combined map-side, so a very active card is reduced before the shuffle."""
+    first = F.min(F.struct("ts", "tap_id", *[c for c in boardings.columns
+                                              if c not in ("card_id", "ts", "tap_id")]))
+    return (boardings.groupBy("card_id", F.to_date("ts").alias("day"))
+            .agg(first.alias("f")).select("card_id", "day", "f.*"))
 
 
 def clean_bus_trips(trip_lines: DataFrame) -> DataFrame:
