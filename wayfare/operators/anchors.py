@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.geo import EARTH_RADIUS_M, haversine
@@ -65,13 +65,13 @@ def neighbourhood_scores(visits: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M
 
 def choose_anchors(scored: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
     """Best station per (card, role): highest score, then more visits, then
-    the smaller station id; kept when the score is above ``min_score``."""
-    ranked = scored.withColumn("r", F.row_number().over(
-        Window.partitionBy("card_id", "role").orderBy(F.col("score").desc(),
-                                                      F.col("visits").desc(),
-                                                      F.col("station_id").asc())))
-    return (ranked.where((F.col("r") == 1) & (F.col("score") > min_score))
-            .select("card_id", "role", "station_id", "lat", "lon", "visits", "score"))
+    the smaller station id; kept when the score is above ``min_score``. A
+    minimum over (-score, -visits, station_id), combined map-side."""
+    best = F.min(F.struct((-F.col("score")).alias("ns"), (-F.col("visits")).alias("nv"),
+                          "station_id", "lat", "lon", "visits", "score"))
+    return (scored.groupBy("card_id", "role").agg(best.alias("b"))
+            .select("card_id", "role", "b.station_id", "b.lat", "b.lon", "b.visits", "b.score")
+            .where(F.col("score") > min_score))
 
 
 def home_work_anchors(candidates: DataFrame) -> DataFrame:
