@@ -73,3 +73,15 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_flows_on_the_ingested_table_equal_flows_on_the_export(spark, tmp_path):
+    from wayfare.plans import ingest
+    root = data_dir("sf0.01")
+    raw = read_table(spark, root, "fare_taps")
+    codes = read_table(spark, root, "station_codes")
+    typed = ingest.fare_tap_ingest(spark, root, None, str(tmp_path / "taps"), str(tmp_path / "q"))
+    for job in (lambda t: flows.daily_flow(t, codes), lambda t: flows.slot_profile(t, codes),
+                lambda t: flows.holiday_station_comparison(t, codes),
+                lambda t: flows.network_slot_flow(t, 5)):
+        assert as_multiset(job(raw).collect()) == as_multiset(job(typed).collect())

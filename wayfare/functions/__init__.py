@@ -1,0 +1 @@
+"""Column expressions: times, text fields, distances and sequence lookups."""

@@ -32,6 +32,9 @@ DIRECTION_KINDS = {"in": ENTRY_KINDS, "entries": ENTRY_KINDS,
 
 HOLIDAYS = ("2026-12-24", "2026-12-25", "2027-01-01")
 
+# Numeric kind codes and the labels the ingested table stores instead.
+KIND_LABELS = {"21": METRO_IN, "22": METRO_OUT}
+
 
 def metro_taps(fare_taps: DataFrame, station_codes: DataFrame | None = None,
                kinds: Sequence[str] = METRO_KINDS, require_time: bool = True,
@@ -39,7 +42,22 @@ def metro_taps(fare_taps: DataFrame, station_codes: DataFrame | None = None,
     """Metro taps of ``kinds``: ``tap_id, card_id, tap_time, kind,
     station_code, line``; time readable (unless ``require_time`` is off),
     optionally at or after ``min_hour``, station listed when a code list is
-    given, one row per tap_id."""
+    given, one row per tap_id.
+
+    ``fare_taps`` is either the raw export or the ingested tap table
+    (:mod:`wayfare.operators.ingest`: typed, one row per tap_id, station code
+    set only for listed stations). The ingested table needs no parsing and
+    no deduplication shuffle, and its day partitions can be pruned.
+    """
+    if _is_ingested(fare_taps):
+        labels = sorted({KIND_LABELS.get(k, k) for k in kinds})
+        df = fare_taps.where(F.col("kind").isin(labels)).select(
+            "tap_id", "card_id", "tap_time", "kind", "station_code", "line")
+        if min_hour is not None:
+            df = df.where(F.hour("tap_time") >= min_hour)
+        if station_codes is not None:
+            df = df.where(F.col("station_code").isNotNull())
+        return df
     df = (fare_taps.where(F.col("kind").isin(list(kinds)))
           .select("tap_id", F.trim("card_id").alias("card_id"),
                   parse_tap_time("tap_time").alias("tap_time"),
@@ -54,6 +72,24 @@ def metro_taps(fare_taps: DataFrame, station_codes: DataFrame | None = None,
     return df.transform(lambda d: drop_copies(d, ["tap_id"])) if dedup else df
 
 
+def _is_ingested(fare_taps: DataFrame) -> bool:
+    return dict(fare_taps.dtypes).get("tap_time") == "timestamp_ntz"
+
+
+def _on_tap_days(fare_taps: DataFrame, days=None, begin=None, end=None) -> DataFrame:
+    """Keep taps of the given local dates (a list, or begin..end) before any
+    parsing: by the ``day`` partition column of the ingested table, or by
+    string ranges on the raw text time that Parquet can push down. A superset
+    of the exact filter, which callers still apply after parsing."""
+    if _is_ingested(fare_taps):
+        if days is not None:
+            return fare_taps.where(F.col("day").isin([date_lit(d) for d in days]))
+        return fare_taps.where(F.col("day").between(date_lit(begin), date_lit(end)))
+    if days is not None:
+        return fare_taps.where(text_days("tap_time", days))
+    return fare_taps.where(text_day_range("tap_time", begin, end, ("compact",)))
+
+
 def _count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
@@ -91,7 +127,7 @@ def station_slot_flow(fare_taps: DataFrame, station_codes: DataFrame,
     """Entries and exits per (station, direction, slot) for an inclusive
     date range, optionally for chosen stations."""
     if begin is not None and end is not None:
-        fare_taps = fare_taps.where(text_day_range("tap_time", begin, end, ("compact",)))
+        fare_taps = _on_tap_days(fare_taps, begin=begin, end=end)
     taps = metro_taps(fare_taps, station_codes)
     day = F.to_date("tap_time")
     if begin is not None:
@@ -141,7 +177,7 @@ def day_group_intensity(fare_taps: DataFrame,
 def hourly_profile(fare_taps: DataFrame, dates: Sequence[str] | None = None) -> DataFrame:
     """Mean metro entries per hour of day over the days with taps in it."""
     if dates is not None:
-        fare_taps = fare_taps.where(text_days("tap_time", dates))
+        fare_taps = _on_tap_days(fare_taps, dates)
     taps = metro_taps(fare_taps, None, ENTRY_KINDS)
     if dates is not None:
         taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in dates]))
@@ -155,7 +191,7 @@ def slot_profile(fare_taps: DataFrame, station_codes: DataFrame,
     """Typical-day entries per (station, time of day): sum of daily counts
     integer-divided by the number of days with a count."""
     if dates is not None:
-        fare_taps = fare_taps.where(text_days("tap_time", dates))
+        fare_taps = _on_tap_days(fare_taps, dates)
     taps = metro_taps(fare_taps, station_codes, ENTRY_KINDS)
     if dates is not None:
         taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in dates]))
@@ -181,7 +217,7 @@ def flow_series(fare_taps: DataFrame, station_codes: DataFrame,
     """Entries per station and 15-minute slot within service hours
     (after ``start``, at most ``end``), tagged with day type."""
     if dates is not None:
-        fare_taps = fare_taps.where(text_days("tap_time", dates))
+        fare_taps = _on_tap_days(fare_taps, dates)
     taps = metro_taps(fare_taps, station_codes, ENTRY_KINDS)
     if dates is not None:
         taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in dates]))
@@ -206,7 +242,7 @@ def _daily_counts(fare_taps, station_codes, direction, days, min_hour, width=Non
                   network=False):
     """Counts per (station_code, day[, slot]) on the given days only; the
     days are also filtered on the raw text so the scan skips the rest."""
-    fare_taps = fare_taps.where(text_days("tap_time", days))
+    fare_taps = _on_tap_days(fare_taps, days)
     taps = metro_taps(fare_taps, station_codes, DIRECTION_KINDS[direction], min_hour=min_hour)
     taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in days]))
     keys = [F.lit(None).cast("string").alias("station_code") if network else F.col("station_code"),
@@ -312,7 +348,7 @@ def forecast_sheet(fare_taps, station_codes, holiday=FORECAST_DAYS["holiday"],
     baseline day have a count and all six forecast days have a count.
     """
     days = {"o1": old[0], "o2": old[1], "o3": old[2], "h": holiday, "n1": new[0], "n2": new[1]}
-    fare_taps = fare_taps.where(text_days("tap_time", list(days.values())))
+    fare_taps = _on_tap_days(fare_taps, list(days.values()))
     taps = metro_taps(fare_taps, station_codes, METRO_KINDS, min_hour=min_hour)
     taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in days.values()]))
     counts = taps.groupBy("station_code", F.to_date("tap_time").alias("day"),

@@ -1,0 +1 @@
+"""Readers with fixed schemas, text/JDBC sources, and writers."""

@@ -1,0 +1 @@
+"""Incremental versions of counting jobs over feeds read as streams."""
