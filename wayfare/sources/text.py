@@ -28,7 +28,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str] | str,
               .option("encoding", encoding).csv(paths))
     else:
         df = spark.read.text(paths).withColumnRenamed("value", "line")
-    return df.withColumn("file_name", F.input_file_name())
+    return df.select("line", F.col("_metadata.file_path").alias("file_name"))
 
 
 def read_delimited(spark: SparkSession, paths: Sequence[str] | str,

@@ -32,14 +32,18 @@ from wayfare.sources.schemas import TABLES
 
 
 def read_feed_stream(spark: SparkSession, folder: str, table: str,
-                     files_per_batch: int | None = None) -> DataFrame:
+                     files_per_batch: int | None = None,
+                     table_directory: bool | None = None) -> DataFrame:
     """Stream the Parquet files of one feed in ``folder`` with its fixed
     schema: either ``<table>.parquet`` files directly in ``folder`` or any
-    files of a ``<folder>/<table>`` directory."""
+    files of a ``<folder>/<table>`` directory. ``table_directory`` chooses
+    the layout; by default it is detected for local folders."""
     reader = spark.readStream.schema(TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(os.path.join(folder, table)):
+    if table_directory is None:
+        table_directory = os.path.isdir(os.path.join(folder, table))
+    if table_directory:
         return reader.parquet(os.path.join(folder, table))
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
