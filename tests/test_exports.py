@@ -53,3 +53,34 @@ def test_per_station_files_and_quarantine(spark):
     exports.transfers(spark, root, f"{out}/transfers", "2026-12-21")
     pairs = spark.read.option("header", True).csv(f"{out}/transfers/pairs")
     assert pairs.count() > 0
+
+
+def test_theft_extract_outputs(spark):
+    root = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="wayfare-exp-")
+    alerts = spark.read.parquet(f"{root}/alerts.parquet")
+    alerts.select("alert_id", "entity_id", "category", "station_name", "alert_time") \
+        .write.option("header", True).csv(f"{out}/extract")
+    exports.theft_extract(spark, f"{out}/extract", f"{out}/theft")
+    trails = spark.read.option("header", True).csv(f"{out}/theft/trails")
+    counts = [int(r.n) for r in trails.collect()]
+    assert counts and counts == sorted(counts)
+    by_hour = spark.read.option("header", True).csv(f"{out}/theft/by_date_hour")
+    assert sum(int(r.n) for r in by_hour.collect()) == sum(counts)
+    assert spark.read.option("header", True).csv(f"{out}/theft/entities_by_station").count() > 0
+
+
+def test_entries_and_exits_as_two_outputs_and_series_per_day_type(spark):
+    root = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="wayfare-exp-")
+    exports.station_slot_flows(spark, root, f"{out}/slots", "2026-12-10", "2026-12-12")
+    assert sorted(p.split("=")[-1] for p in glob.glob(f"{out}/slots/direction=*")) == ["in", "out"]
+    exports.flow_series(spark, root, f"{out}/series")
+    kinds = sorted(p.split("=")[-1] for p in glob.glob(f"{out}/series/day_type=*"))
+    assert kinds == ["holiday", "weekend", "workday"]
+    for folder in glob.glob(f"{out}/series/day_type=*"):
+        stamps = []
+        for f in sorted(glob.glob(f"{folder}/part-*")):
+            with open(f) as fh:
+                stamps += [line.split(",")[1] for line in fh.read().splitlines()[1:]]
+        assert stamps == sorted(stamps)
