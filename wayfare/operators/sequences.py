@@ -257,3 +257,11 @@ def metro_to_bus_transfers(metro: DataFrame, trips: DataFrame) -> DataFrame:
 
 def bus_to_metro_transfers(metro: DataFrame, trips: DataFrame) -> DataFrame:
     return transfer_pairs(metro, trips).where(F.col("direction") == "bus_to_metro")
+
+
+def od_matrix(trips: DataFrame) -> DataFrame:
+    """Metro origin-destination matrix: trips and distinct cards per entry
+    date and (entry station, exit station), with the mean trip time."""
+    return (trips.groupBy(F.to_date("in_time").alias("day"), "in_station", "out_station")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_distinct("card_id").alias("cards"),
+                 F.avg("seconds").alias("mean_seconds")))

@@ -1267,3 +1267,22 @@ QUERIES.update({
     "station_entry_peak_hours": STATION_ENTRY_PEAK_HOURS_SQL,
     "first_boardings": FIRST_BOARDINGS_SQL,
 })
+
+METRO_OD_MATRIX_SQL = """
+WITH trips AS (""" + METRO_TRIPS_SQL + """)
+SELECT CAST(in_time AS DATE) AS day, in_station, out_station, count(*) AS trips,
+       count(DISTINCT card_id) AS cards, avg(seconds) AS mean_seconds
+FROM trips GROUP BY 1, 2, 3
+"""
+
+STOP_BOARDING_COUNTS_SQL = f"""
+WITH {BUS}
+SELECT line_id, direction_code, stop_id, stop_name, CAST(tap_time AS DATE) AS day,
+       CAST(hour(tap_time) AS INTEGER) AS hour, count(*) AS boardings
+FROM boarded GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+QUERIES.update({
+    "metro_od_matrix": METRO_OD_MATRIX_SQL,
+    "stop_boarding_counts": STOP_BOARDING_COUNTS_SQL,
+})

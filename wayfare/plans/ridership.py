@@ -165,6 +165,16 @@ def metro_trip_signatures(spark, root) -> DataFrame:
     return sequences.trip_signature_counts(sequences.metro_trips(_t(spark, root, "fare_taps")))
 
 
+def metro_od_matrix(spark, root) -> DataFrame:
+    """Daily metro origin-destination matrix from reconstructed trips."""
+    return sequences.od_matrix(sequences.metro_trips(_t(spark, root, "fare_taps")))
+
+
+def stop_boarding_counts(spark, root) -> DataFrame:
+    """Matched bus boardings per stop, day and hour."""
+    return boarding.stop_boarding_counts(bus_boarding_stops(spark, root))
+
+
 def consecutive_legs(spark, root) -> DataFrame:
     """Consecutive same-day taps of a card at most three hours apart."""
     return sequences.consecutive_legs(_t(spark, root, "fare_taps"))
