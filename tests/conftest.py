@@ -51,6 +51,13 @@ def duck_sf01():
     return duck_views("sf0.1")
 
 
+@pytest.fixture(scope="session")
+def duck_odd():
+    if not os.path.isdir(data_dir("odd")):
+        pytest.skip("no odd-rows copy of the tables next to the scale folders")
+    return duck_views("odd")
+
+
 def normalize(value):
     """Comparable form of a cell: floats and decimals rounded, times as text."""
     if value is None:
