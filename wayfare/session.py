@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs in this package: adaptive execution re-plans
 # joins and coalesces shuffle partitions at run time and splits skewed join
-# partitions; RocksDB keeps streaming state off the JVM heap.
+# partitions; RocksDB keeps streaming state off the JVM heap; Spark removes
+# its own checkpoint files once the checkpointed data is no longer used.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
