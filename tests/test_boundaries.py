@@ -1,5 +1,8 @@
 """Boundary cases of the operators on small rows built here."""
 
+# Every row here (cards, plates, stations, alerts, reviews, feed lines) is made up
+# for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Randomised checks against brute-force versions built in plain Python."""
 
+# The random events, taps and arrivals are made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

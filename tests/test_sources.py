@@ -1,5 +1,7 @@
 """Readers and writers: exact round trips through a fresh folder."""
 
+# The rows, files and the GBK sample are made up for the tests.
+
 from __future__ import annotations
 
 import glob
