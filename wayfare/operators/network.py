@@ -211,3 +211,22 @@ def resolve_section_ids(section_readings: DataFrame, station_codes: DataFrame,
 def reconcile_gate_counts(fare_taps: DataFrame, gate_counts: DataFrame,
                           station_codes: DataFrame) -> DataFrame:
     return gate_count_reconciliation(fare_taps, gate_counts, station_codes)
+
+
+def gate_fault_summary(gate_counts: DataFrame) -> DataFrame:
+    """Faulty gate-device reports per station and day: device-slots
+    reported, those with status 'fault', devices reporting, devices with at
+    least one fault, and the faulty share of device-slots. One row per
+    (device, slot) counts once."""
+    g = (drop_copies(gate_counts, ["device_id", "slot_time"])
+         .withColumn("ts", parse_local("slot_time", "yyyy-MM-dd HH:mm:ss"))
+         .where(F.col("ts").isNotNull()))
+    fault = F.col("status") == "fault"
+    per_device = g.groupBy("station_code", F.to_date("ts").alias("day"), "device_id").agg(
+        F.count(F.lit(1)).alias("slots"), F.count_if(fault).alias("faults"))
+    return (per_device.groupBy("station_code", "day").agg(
+        F.sum("slots").cast("long").alias("device_slots"),
+        F.sum("faults").cast("long").alias("fault_slots"),
+        F.count(F.lit(1)).alias("devices"),
+        F.count_if(F.col("faults") > 0).alias("faulty_devices"))
+        .withColumn("fault_share", F.col("fault_slots") / F.col("device_slots")))

@@ -1286,3 +1286,18 @@ QUERIES.update({
     "metro_od_matrix": METRO_OD_MATRIX_SQL,
     "stop_boarding_counts": STOP_BOARDING_COUNTS_SQL,
 })
+
+GATE_FAULT_SUMMARY_SQL = f"""
+WITH {GATES},
+d AS (
+  SELECT station_code, CAST(try_strptime(slot_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS day,
+         device_id, count(*) AS slots, count(*) FILTER (WHERE status = 'fault') AS faults
+  FROM g GROUP BY 1, 2, 3
+)
+SELECT station_code, day, sum(slots)::BIGINT AS device_slots, sum(faults)::BIGINT AS fault_slots,
+       count(*) AS devices, count(*) FILTER (WHERE faults > 0) AS faulty_devices,
+       sum(faults) / sum(slots) AS fault_share
+FROM d GROUP BY 1, 2
+"""
+
+QUERIES["gate_fault_summary"] = GATE_FAULT_SUMMARY_SQL

@@ -290,6 +290,11 @@ def peak_hour_factor(spark, root) -> DataFrame:
         cleaning.accepted_lines(_t(spark, root, "feed_lines"), "interchange"))
 
 
+def gate_fault_summary(spark, root) -> DataFrame:
+    """Faulty gate-device reports per station and day."""
+    return network.gate_fault_summary(_t(spark, root, "gate_counts"))
+
+
 def vehicle_mileage(spark, root) -> DataFrame:
     """Daily distance per vehicle from consecutive GPS fixes."""
     return network.vehicle_mileage(cleaning.gps_fixes_from_cells(_t(spark, root, "gps_cells")))
