@@ -37,6 +37,8 @@ def attach_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     ``bucket`` must be non-decreasing along ``order`` within a group; when
     given, the window is partitioned by (keys, bucket) as described above.
+    Without it the window is partitioned by ``keys`` alone, which is only
+    suitable when every group is known to be small.
     """
     if side not in ("prev", "next"):
         raise ValueError("side must be 'prev' or 'next'")
