@@ -85,3 +85,15 @@ def test_flows_on_the_ingested_table_equal_flows_on_the_export(spark, tmp_path):
                 lambda t: flows.holiday_station_comparison(t, codes),
                 lambda t: flows.network_slot_flow(t, 5)):
         assert as_multiset(job(raw).collect()) == as_multiset(job(typed).collect())
+
+
+def test_transfer_line_counts_add_up_to_the_pairs(spark):
+    from wayfare.plans import ridership
+    root = data_dir("sf0.01")
+    pairs = ridership.transfer_flows(spark, root)
+    by_line = ridership.transfer_counts_by_line(spark, root)
+    per_direction = {r.direction: r.n for r in
+                     by_line.groupBy("direction").agg(F.sum("n").alias("n")).collect()}
+    expected = {r.direction: r["count"] for r in pairs.groupBy("direction").count().collect()}
+    assert per_direction == expected and sum(expected.values()) > 0
+    assert by_line.where(F.col("metro_line").isNull() | F.col("bus_route").isNull()).count() == 0

@@ -145,7 +145,7 @@ def transfer_metro_taps(fare_taps: DataFrame, station_codes: DataFrame) -> DataF
     joined = taps.join(names, taps["place"] == names["__code"], "left")
     own = blank_to_null(F.trim("station_name"))
     station = F.coalesce(F.col("__name"), F.when(F.col("__code").isNull(), own))
-    return joined.select("card_id", "ts", "kind", station.alias("station"), "tap_id")
+    return joined.select("card_id", "ts", "kind", station.alias("station"), "tap_id", "line")
 
 
 def bus_trip_events(trip_lines: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def bus_trip_events(trip_lines: DataFrame) -> DataFrame:
         parse_local(field(f, 5), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("ts"),
         field(f, 7).alias("board_stop"),
         F.when(F.col("n_fields") == 17, field(f, 13)).alias("alight_stop"),
-        "file_name", "line_no")
+        field(f, 1).alias("route"), "file_name", "line_no")
 
 
 def _events(metro: DataFrame, trips: DataFrame) -> DataFrame:
@@ -170,17 +170,20 @@ def _events(metro: DataFrame, trips: DataFrame) -> DataFrame:
         .alias("direction"),
         "card_id", "ts", F.lit(0).alias("src"), F.col("tap_id").alias("ord_id"),
         F.lit("").alias("ord_file"), F.col("station").alias("board"),
-        F.col("station").alias("alight"))
+        F.col("station").alias("alight"),
+        (F.col("line") if "line" in metro.columns else F.lit(None).cast("string")).alias("via"))
     t = trips.select(
         F.explode(F.array(F.lit("metro_to_bus"), F.lit("bus_to_metro"))).alias("direction"),
         "card_id", "ts", F.lit(1).alias("src"), F.col("line_no").alias("ord_id"),
         F.col("file_name").alias("ord_file"), F.col("board_stop").alias("board"),
-        F.col("alight_stop").alias("alight"))
+        F.col("alight_stop").alias("alight"),
+        (F.col("route") if "route" in trips.columns else F.lit(None).cast("string")).alias("via"))
     return m.unionByName(t).withColumn("day", F.to_date("ts"))
 
 
 def transfer_pairs(metro: DataFrame, trips: DataFrame,
-                   limit_minutes: int = TRANSFER_LIMIT_MINUTES) -> DataFrame:
+                   limit_minutes: int = TRANSFER_LIMIT_MINUTES,
+                   with_lines: bool = False) -> DataFrame:
     """Metro-to-bus and bus-to-metro transfers of the same card and day.
 
     Each direction looks only at its two event types (exits and trips, or
@@ -191,17 +194,30 @@ def transfer_pairs(metro: DataFrame, trips: DataFrame,
     order = ["ts", "src", "ord_id", "ord_file"]
     ev = _events(metro, trips)
     # gap_min <= limit means under (limit + 1) whole minutes.
-    seq = attach_next_within(ev, ["direction", "card_id", "day"], order, ["board", "alight"], "nx",
-                             "ts", (limit_minutes + 1) * 60 - 1)
+    seq = attach_next_within(ev, ["direction", "card_id", "day"], order,
+                             ["board", "alight", "via"], "nx", "ts", (limit_minutes + 1) * 60 - 1)
     gap = minutes_between(F.col("ts"), F.col("nx.ts"))
     m2b = F.col("direction") == "metro_to_bus"
     first_src = F.when(m2b, F.lit(0)).otherwise(F.lit(1))
     from_station = F.when(m2b, F.col("board")).otherwise(F.col("alight"))
+    cols = ["direction", "card_id", F.col("ts").alias("from_time"),
+            from_station.alias("from_station"), F.col("nx.ts").alias("to_time"),
+            F.col("nx.board").alias("to_station"), gap.alias("gap_min")]
+    if with_lines:
+        cols += [F.col("via").alias("from_line"), F.col("nx.via").alias("to_line")]
     return (seq.where((F.col("src") == first_src) & (F.col("nx.src") == 1 - first_src)
-                      & (gap <= limit_minutes))
-            .select("direction", "card_id", F.col("ts").alias("from_time"),
-                    from_station.alias("from_station"), F.col("nx.ts").alias("to_time"),
-                    F.col("nx.board").alias("to_station"), gap.alias("gap_min")))
+                      & (gap <= limit_minutes)).select(*cols))
+
+
+def transfer_counts_by_line(pairs: DataFrame) -> DataFrame:
+    """Transfers per direction, day, metro line and bus route, from pairs
+    made with ``with_lines=True``."""
+    m2b = F.col("direction") == "metro_to_bus"
+    metro_line = F.when(m2b, F.col("from_line")).otherwise(F.col("to_line"))
+    bus_route = F.when(m2b, F.col("to_line")).otherwise(F.col("from_line"))
+    return (pairs.groupBy("direction", F.to_date("from_time").alias("day"),
+                          metro_line.alias("metro_line"), bus_route.alias("bus_route"))
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def transfers_by_station(pairs: DataFrame) -> DataFrame:

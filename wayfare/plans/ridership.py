@@ -228,6 +228,16 @@ def transfer_flows(spark, root) -> DataFrame:
     return sequences.transfer_pairs(metro, trips)
 
 
+def transfer_counts_by_line(spark, root) -> DataFrame:
+    """Metro-bus transfers per direction, day, metro line and bus route."""
+    metro = sequences.transfer_metro_taps(_t(spark, root, "fare_taps"),
+                                          _t(spark, root, "station_codes"))
+    trips = sequences.bus_trip_events(
+        cleaning.accepted_lines(_t(spark, root, "feed_lines"), "bus_trips"))
+    return sequences.transfer_counts_by_line(
+        sequences.transfer_pairs(metro, trips, with_lines=True))
+
+
 def transfers_by_station(spark, root) -> DataFrame:
     """Transfers per direction and metro station, with a total per direction."""
     return sequences.transfers_by_station(transfer_flows(spark, root))
