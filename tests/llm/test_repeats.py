@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from wayfare.llm.repeats import remove_repeats, sorted_suffixes
+from wayfare.llm.repeats import remove_repeats, column_order
 
 
 def direct(rows, width):
@@ -38,17 +38,14 @@ def sample_rows():
     return rows
 
 
-def test_suffixes_are_sorted_with_their_common_prefixes():
-    rng = random.Random(1)
-    texts = [bytes(rng.choice(b"ab") for _ in range(rng.randrange(0, 30))) for _ in range(50)]
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    end = np.cumsum([len(t) for t in texts])
-    begin = end - [len(t) for t in texts]
-    at, shared = sorted_suffixes(data, begin, end)
-    suffixes = [bytes(data[a:end[np.searchsorted(end, a, "right")]]) for a in at]
-    assert suffixes == sorted(s[i:] for s in texts for i in range(len(s)))
-    for a, b, n in zip(suffixes, suffixes[1:], shared[1:]):
-        assert a[:n] == b[:n] and (len(a) == n or a[n:n + 1] != b[n:n + 1])
+def test_columns_are_ordered_with_their_common_prefixes():
+    rng = np.random.default_rng(1)
+    grid = rng.integers(1, 3, (200, 12)).astype(np.uint8)
+    for k, order, shared in column_order(grid):
+        texts = [bytes(grid[i, k:]) for i in order]
+        assert texts == sorted(texts)
+        for a, b, n in zip(texts, texts[1:], shared[1:]):
+            assert a[:n] == b[:n] and a[n:n + 1] != b[n:n + 1] or a == b and n == len(a)
 
 
 def check(spark, rows, width=100, **options):

@@ -13,10 +13,11 @@ the corpus is first cut where equal strings must meet:
    whole. That happens inside the reading task before the shuffle, so a
    passage that fills a third of the corpus sends one row per task.
 3. Where different segments share an anchor, their texts are brought
-   together and their suffixes sorted column by column: each round puts one
-   more symbol of every segment in front of the suffix inserted last, and
-   updates the Burrows-Wheeler transform and the common prefixes of
-   neighbours. Neighbours that share ``width`` bytes are the repeats.
+   together, aligned at it, and sorted column by column: each round puts one
+   more symbol of every segment in front of what it has inserted before, and
+   updates the order of the suffixes (the positional Burrows-Wheeler
+   transform of the collection) and the common prefixes of neighbours.
+   Neighbours that share ``width`` bytes are the repeats.
 
 Spark's shuffle files take the place of the sequential external files of the
 disk-based construction: a task reads its segments in anchor order and holds
@@ -30,22 +31,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.batches import mixed, text_slices
+from wayfare.llm.batches import mixed, ranges, text_slices
 from wayfare.session import cut_lineage
 
 GRAM = 16
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 4 << 20
+#: Text hashed at a time; the arrays made of it should fit a core's cache.
+READ_BYTES = 1 << 18
 #: Anchors with more different segments are compared window by window.
 WIDE = 20_000
 #: Rows that a reading task gathers before it merges equal segments.
 MERGE_ROWS = 2_000_000
 
-_PLACES = "anchor long, segment long, doc_id long, start long, stop long, state int"
+_PLACES = "anchor long, segment long, doc_id long, start long, stop long, ahead int, state int"
+_PIECES = "anchor long, doc_id long, start long, stop long, ahead long, piece binary"
 REPEAT, OPEN, OPEN_WIDE = 1, 2, 3
 
 
+_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
+
+
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    h = mixed(data.astype(np.uint64) + np.uint64(1))
+    h = _BYTE_VALUES[data]
     n = 1
     while n < GRAM:
         h = h[:-n] * np.uint64(0x94D049BB133111EB) + h[n:]
@@ -64,11 +71,12 @@ def _window_minima(h: np.ndarray, n: int) -> np.ndarray:
 
 
 def _segments(data, begin, end, width):
-    """Arrays (row, start, stop, anchor, content hash) of all segments: the
-    windows that start from ``start`` to before ``stop`` share an anchor."""
+    """Arrays (row, start, stop, anchor, content hash, ahead) of all segments:
+    the windows that start from ``start`` to before ``stop`` share the anchor
+    that lies ``ahead`` bytes after ``start``."""
     empty = np.zeros(0, np.int64)
     if len(data) < width:
-        return empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64)
+        return empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64), empty
     h = _gram_hashes(data)
     where = np.arange(len(h), dtype=np.uint64)
     low = np.uint64((1 << 28) - 1)
@@ -96,7 +104,7 @@ def _segments(data, begin, end, width):
     last_gram = stop + width - GRAM
     content = (total[last_gram] - total[start]) * power[len(h) - 1 - start]
     content = mixed(content * _inverse_shift(len(h)) + (stop - start).astype(np.uint64))
-    return row, start, stop, anchor, content
+    return row, start, stop, anchor, content, ahead.astype(np.int64)
 
 
 def _inverse_shift(n: int) -> np.uint64:
@@ -116,31 +124,31 @@ def _first_copies(anchor, content, doc, start):
     return order[~twice], same[~twice]
 
 
-def _table(anchor, content, doc, start, stop, state):
+def _table(anchor, content, doc, start, stop, ahead, state):
     return pa.RecordBatch.from_arrays(
         [pa.array(np.ascontiguousarray(x).view(np.int64)) for x in (anchor, content)]
         + [pa.array(x.astype(np.int64)) for x in (doc, start, stop)]
-        + [pa.array(state.astype(np.int32))],
-        names=["anchor", "segment", "doc_id", "start", "stop", "state"])
+        + [pa.array(x.astype(np.int32)) for x in (ahead, state)],
+        names=["anchor", "segment", "doc_id", "start", "stop", "ahead", "state"])
 
 
 def _locate(width):
     def merged(parts):
-        anchor, content, doc, start, stop = (np.concatenate(x) for x in zip(*parts))
-        order, repeat = _first_copies(anchor, content, doc, start)
-        anchor, content, doc, start, stop = (x[order] for x in (anchor, content, doc, start, stop))
+        parts = [np.concatenate(x) for x in zip(*parts)]
+        order, repeat = _first_copies(*parts[:4])
+        anchor, content, doc, start, stop, ahead = (x[order] for x in parts)
         # Settled rows travel under a key of their own, not under the common anchor.
         own = mixed(doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + start.astype(np.uint64))
-        return _table(np.where(repeat, own, anchor), content, doc, start, stop,
+        return _table(np.where(repeat, own, anchor), content, doc, start, stop, ahead,
                       np.where(repeat, REPEAT, 0))
 
     def run(batches):
         parts, rows = [], 0
-        for part, data, begin, end in text_slices(batches):
+        for part, data, begin, end in text_slices(batches, slice_bytes=READ_BYTES):
             ids = part.column(0).to_numpy(zero_copy_only=False)
-            row, start, stop, anchor, content = _segments(data, begin, end, width)
+            row, start, stop, anchor, content, ahead = _segments(data, begin, end, width)
             parts.append((anchor, content, ids[row].astype(np.int64), start - begin[row],
-                          stop - begin[row]))
+                          stop - begin[row], ahead))
             rows += len(row)
             if rows >= MERGE_ROWS:
                 yield merged(parts)
@@ -180,23 +188,17 @@ def _settle(wide):
     segments under one anchor stay open."""
     def run(batches):
         for table in whole_groups(batches, "anchor", 50_000):
-            anchor, content, doc, start, stop, state = (
-                table.column(i).to_numpy() for i in range(6))
-            done = state == REPEAT
-            yield _table(anchor[done], content[done], doc[done], start[done], stop[done],
-                         state[done])
-            anchor, content, doc, start, stop = (
-                x[~done] for x in (anchor, content, doc, start, stop))
-            order, repeat = _first_copies(anchor, content, doc, start)
-            anchor, content, doc, start, stop = (
-                x[order] for x in (anchor, content, doc, start, stop))
-            _, group = np.unique(anchor, return_inverse=True)
+            columns = [table.column(i).to_numpy() for i in range(7)]
+            done = columns[-1] == REPEAT
+            yield _table(*(x[done] for x in columns))
+            columns = [x[~done] for x in columns[:-1]]
+            order, repeat = _first_copies(*columns[:4])
+            columns = [x[order] for x in columns]
+            _, group = np.unique(columns[0], return_inverse=True)
             variants = np.bincount(group, ~repeat)[group] if len(group) else group
             state = np.where(repeat, REPEAT, np.where(variants > wide, OPEN_WIDE,
                                                       np.where(variants > 1, OPEN, 0)))
-            keep = state > 0
-            yield _table(anchor[keep], content[keep], doc[keep], start[keep], stop[keep],
-                         state[keep])
+            yield _table(*(x[state > 0] for x in [*columns, state]))
     return run
 
 
@@ -205,7 +207,7 @@ def _cut_out(width):
     into single windows, each under its own hash."""
     def run(batches):
         for batch in batches:
-            keys, docs, starts, stops, texts = [], [], [], [], []
+            keys, docs, starts, stops, aheads, texts = [], [], [], [], [], []
             ids, text, places = (batch.column(i) for i in range(3))
             for i in np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False)):
                 body = (text[i].as_py() or "").encode()
@@ -220,10 +222,12 @@ def _cut_out(width):
                         docs.append(ids[i].as_py())
                         starts.append(start)
                         stops.append(start + step)
+                        aheads.append(p["ahead"] if p["state"] == OPEN else 0)
                         texts.append(piece)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, pa.int64()) for x in (keys, docs, starts, stops)]
-                + [pa.array(texts, pa.binary())], names=["anchor", "doc_id", "start", "stop", "piece"])
+                [pa.array(x, pa.int64()) for x in (keys, docs, starts, stops, aheads)]
+                + [pa.array(texts, pa.binary())],
+                names=["anchor", "doc_id", "start", "stop", "ahead", "piece"])
     return run
 
 
@@ -232,99 +236,72 @@ def _digest(piece: bytes) -> bytes:
     return hashlib.blake2b(piece, digest_size=8).digest()
 
 
-def sorted_suffixes(data: np.ndarray, begin: np.ndarray, end: np.ndarray):
-    """Sort all suffixes of a collection of short texts column by column.
+def column_order(grid: np.ndarray):
+    """Sort aligned texts column by column, from the last column to the first.
 
-    Returns (suffix start in ``data``, bytes shared with the suffix before).
-    Each round inserts, for every text that still has one, the suffix that is
-    a byte longer: its place follows from the number of equal symbols before
-    its tail in the transform, and the bytes it shares with its neighbours
-    are one more than the least shared between their tails. Texts are under
-    255 bytes long and hold no byte 0xFF.
+    ``grid`` has a row for each text and 0 where it has no byte. After each
+    column this yields (column, order, shared): the rows ordered by what
+    stands from this column on, and the bytes each shares there with the row
+    before it. A round puts one symbol in front of every text: a stable sort
+    of the previous order by that symbol gives the new one, and two
+    neighbours share one byte more than the least shared between them before.
     """
-    m = len(begin)
-    at = end.astype(np.int32)
-    shared = np.zeros(m, np.uint8)
-    symbol = np.zeros(m, np.uint8)      # byte before the suffix + 1; 0: none yet
-    newest = np.arange(m)               # rows of the suffixes inserted last
-    first_byte = begin.astype(np.int32)
-    owner_begin = first_byte.copy()     # of each newest row
-    while True:
-        more = at[newest] > owner_begin
-        newest, owner_begin = newest[more], owner_begin[more]
-        if not len(newest):
-            return at[m:], shared[m:]
-        symbol[newest] = data[at[newest] - 1] + np.uint8(1)
-        is_new = np.zeros(len(at), bool)
-        is_new[newest] = True
-        order = np.argsort(symbol, kind="stable")
-        order = order[len(order) - np.count_nonzero(symbol):]
-        rank = np.flatnonzero(is_new[order])
-        tails = order[rank]
-
-        # Common prefixes change at the new suffixes and right after them.
-        touched = np.union1d(rank, rank[rank + 1 < len(order)] + 1)
-        before = touched > 0
-        before[before] = symbol[order[touched[before] - 1]] == symbol[order[touched[before]]]
-        value = np.zeros(len(touched), np.uint8)
-        t = touched[before]
-        low, high = order[t - 1] + 1, order[t] + 1
-        by_low = np.argsort(low)
-        pairs = np.empty(2 * len(t), np.int64)
-        pairs[0::2], pairs[1::2] = low[by_low], high[by_low]
-        least = np.empty(len(t), np.uint8)
-        if len(t):
-            least[by_low] = np.minimum.reduceat(np.append(shared, np.uint8(0)), pairs)[::2]
-        value[before] = least + 1
-
-        old = np.ones(len(at) + len(rank), bool)
-        old[m + rank] = False
-        grown = []
-        for now, new in ((at, at[tails] - 1), (shared, 0), (symbol, 0)):
-            wide = np.empty(len(old), now.dtype)
-            wide[old] = now
-            wide[m + rank] = new
-            grown.append(wide)
-        place = np.empty(len(at), owner_begin.dtype)
-        place[newest] = owner_begin
-        owner_begin = place[tails]
-        at, shared, symbol = grown
-        shared[m + touched] = value
-        newest = m + rank
+    columns = np.ascontiguousarray(grid.T)
+    order = np.arange(len(grid))
+    shared = np.zeros(len(grid) + 1, np.uint8)
+    for k in range(len(columns) - 1, -1, -1):
+        symbol = columns[k][order]
+        by = np.argsort(symbol, kind="stable")
+        symbol = symbol[by]
+        same = symbol[1:] == symbol[:-1]
+        apart = np.flatnonzero(same & (by[1:] != by[:-1] + 1))
+        grown = np.zeros_like(shared)
+        grown[1:-1][same] = shared[by[1:][same]] + np.uint8(1)
+        if len(apart):
+            apart = apart[np.argsort(by[apart])]
+            pairs = np.empty(2 * len(apart), np.int64)
+            pairs[0::2], pairs[1::2] = by[apart] + 1, by[apart + 1] + 1
+            grown[apart + 1] = np.minimum.reduceat(shared, pairs)[::2] + np.uint8(1)
+        order, shared = order[by], grown
+        yield k, order, shared[:-1]
 
 
 def _compare(width, block_bytes):
     """Repeated windows among the segments of each anchor."""
+    middle = width - GRAM
+
     def block(table):
         doc, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
-        length = table.column("stop").to_numpy() - start + width - 1
+        run = table.column("stop").to_numpy() - start
+        ahead = table.column("ahead").to_numpy()
         data = np.frombuffer(b"".join(table.column("piece").to_pylist()), np.uint8)
-        end = np.cumsum(length)
-        at, shared = sorted_suffixes(data, end - length, end)
-        # Runs of suffixes that share the width; the first place in each stays.
-        run = np.cumsum(shared < width)
-        alike = np.zeros(len(at), bool)
-        alike[1:] = run[1:] == run[:-1]
-        alike[:-1] |= alike[1:]
-        at, run = at[alike], run[alike]
-        piece = np.searchsorted(end, at, "right")
-        d, s = doc[piece], start[piece] + at - (end - length)[piece]
-        order = np.lexsort((s, d, run))
-        run, d, s = run[order], d[order], s[order]
-        head = np.ones(len(run), bool)
-        head[1:] = run[1:] != run[:-1]
-        first = np.maximum.accumulate(np.where(head, np.arange(len(run)), 0))
-        later = (d != d[first]) | (s != s[first])
-        d, s = d[later], s[later]
-        order = np.lexsort((s, d))
-        d, s = d[order], s[order]
-        cut = np.ones(len(d) + 1, bool)
-        cut[1:-1] = (d[1:] != d[:-1]) | (s[1:] > s[:-1] + 1)
-        edge = np.flatnonzero(cut)
-        lo, hi = edge[:-1], edge[1:] - 1
+        length = run + width - 1
+        grid = np.zeros((len(doc), middle + width), np.uint8)
+        shift = np.arange(len(doc)) * grid.shape[1] + middle - ahead
+        grid.ravel()[ranges(shift, length)] = data + np.uint8(1)
+        rank = np.empty(len(doc), np.int64)
+        rank[np.lexsort((start + ahead, doc))] = np.arange(len(doc))
+        repeat = np.zeros((len(doc), middle + 2), bool)
+        for k, order, shared in column_order(grid):
+            if k > middle:
+                continue
+            # Columns without a byte count as equal; whole windows have none.
+            starts = (k >= middle - ahead[order]) & (k < middle - ahead[order] + run[order])
+            alike = (shared >= width) & starts
+            if not alike.any():
+                continue
+            head = ~alike
+            alike[:-1] |= alike[1:]
+            rows, head = order[alike], head[alike]
+            group = np.cumsum(head) - 1
+            first = np.minimum.reduceat(rank[rows], np.flatnonzero(head))[group]
+            repeat[rows[rank[rows] != first], k] = True
+        edge = np.flatnonzero(np.diff(repeat.ravel(), prepend=False))
+        row, low = np.divmod(edge[0::2], middle + 2)
+        high = edge[1::2] - row * (middle + 2)
+        begin = start[row] + ahead[row] - middle
         return pa.RecordBatch.from_arrays(
-            [pa.array(x.astype(np.int64)) for x in
-             ((d[lo], s[lo], s[hi] + 1) if len(d) else (d, s, s))],
+            [pa.array(x.astype(np.int64)) for x in (doc[row], begin + low, begin + high)],
             names=["doc_id", "start", "stop"])
 
     def run(batches):
@@ -383,10 +360,10 @@ def remove_repeats(docs: DataFrame, width: int = 100, wide: int = WIDE,
               .mapInArrow(_settle(wide), _PLACES))
     places = cut_lineage(places)
     open_places = (places.where(F.col("state") != REPEAT).groupBy("doc_id")
-                   .agg(F.collect_list(F.struct("anchor", "start", "stop", "state")).alias("places")))
+                   .agg(F.collect_list(F.struct("anchor", "start", "stop", "ahead", "state")).alias("places")))
     found = (docs.join(open_places.hint("shuffle_hash"), "doc_id", "left")
              .select("doc_id", "text", "places")
-             .mapInArrow(_cut_out(width), "anchor long, doc_id long, start long, stop long, piece binary")
+             .mapInArrow(_cut_out(width), _PIECES)
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_compare(width, block_bytes), "doc_id long, start long, stop long"))
     repeats = (places.where(F.col("state") == REPEAT).select("doc_id", "start", "stop")
