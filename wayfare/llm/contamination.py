@@ -87,7 +87,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     # An item has one length only, so its other grams would be false marks.
     marks = [_fingerprints(items.where(F.size("words") >= window), window, [], "item_id")]
     marks += [_fingerprints(items.where(F.size("words") == n), window, [n], "item_id") for n in short]
-    marks = [m.select(F.explode("marks").alias("mark")) for m in marks]
+    marks = [m.select(F.explode_outer("marks").alias("mark")) for m in marks]
     wanted = marks[0]
     for m in marks[1:]:
         wanted = wanted.union(m)
@@ -104,8 +104,10 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     hit = (docs.select("doc_id", "text")
            .join(status.where("found").select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
            .select("doc_id", words().alias("words")))
-    hit = hit.select("doc_id", F.explode(F.concat(*(_windows(F.lit(n)) for n in sizes))).alias("w"))
-    known = _small(items.select("item_id", F.explode(_windows(length)).alias("w"))
+    # explode() would also filter by the array's size, and the optimizer would
+    # then split the text again for every window; explode_outer() does not.
+    hit = hit.select("doc_id", F.explode_outer(F.concat(*(_windows(F.lit(n)) for n in sizes))).alias("w"))
+    known = _small(items.select("item_id", F.explode_outer(_windows(length)).alias("w"))
                    .select("item_id", "w.window").distinct())
     hits = (hit.select("doc_id", "w.*").join(known, "window")
             .groupBy("doc_id", "begin", "end").agg(F.collect_set("item_id").alias("items"))
