@@ -55,3 +55,38 @@ def ranges(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
     step[0] = b[0]
     step[np.cumsum(n)[:-1]] = b[1:] - (b[:-1] + n[:-1] - 1)
     return np.cumsum(step)
+
+
+_BASE = 0x9E3779B97F4A7C15
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))[_LOWER]
+_SPACE = np.zeros(256, bool)
+_SPACE[[32, *range(9, 14)]] = True
+
+
+def word_hashes(data: np.ndarray, begin: np.ndarray):
+    """(row, place in ``data``, hash) of every word, ASCII letters in lower case.
+
+    Words are runs of bytes other than white space; rows begin at ``begin``.
+    """
+    n = len(data)
+    if not n:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    gap = _SPACE[data]
+    cut = np.ones(n + 1, bool)
+    cut[1:n] = gap[1:] != gap[:-1]
+    cut[begin[begin < n]] = True
+    edge = np.flatnonzero(cut)
+    word = ~gap[edge[:-1]]
+    start, stop = edge[:-1][word], edge[1:][word]
+    # A word's hash sums its bytes' values times powers of a base, relative to its start.
+    power = np.full(n, _BASE, np.uint64)
+    power[0] = 1
+    power = np.cumprod(power)
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(_VALUES[data] * power, out=total[1:])
+    undo = np.uint64(pow(pow(_BASE, n - 1, 1 << 64), -1, 1 << 64))
+    h = mixed((total[stop] - total[start]) * power[n - 1 - start] * undo
+              + (stop - start).astype(np.uint64))
+    return np.searchsorted(begin, start, "right") - 1, start, h

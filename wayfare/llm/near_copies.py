@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.batches import mixed, ranges, text_slices
+from wayfare.llm.batches import mixed, ranges, text_slices, word_hashes
 from wayfare.llm.components import connected_components
 from wayfare.session import cut_lineage
 
@@ -37,13 +37,6 @@ BLOCK_DOCS = 5_000
 FAMILY = 32
 _READ_BYTES = 1 << 19
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))[_LOWER]
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
-_BASE = 0x9E3779B97F4A7C15
-
 
 def shingles(data, begin, end, size):
     """(row, hash) of the distinct word shingles of every row, sorted.
@@ -55,23 +48,9 @@ def shingles(data, begin, end, size):
     none = np.zeros(0, np.int64), np.zeros(0, np.uint64)
     if not n:
         return none
-    gap = _SPACE[data]
-    cut = np.ones(n + 1, bool)                     # a word may not cross these
-    cut[1:n] = gap[1:] != gap[:-1]
-    cut[begin[begin < n]] = True
-    edge = np.flatnonzero(cut)
-    word = ~gap[edge[:-1]]
-    start, stop = edge[:-1][word], edge[1:][word]
-    if not len(start):
+    row, _, h = word_hashes(data, begin)
+    if not len(h):
         return none
-    power = np.full(n, _BASE, np.uint64)
-    power[0] = 1
-    power = np.cumprod(power)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_VALUES[data] * power, out=total[1:])
-    undo = np.uint64(pow(pow(_BASE, n - 1, 1 << 64), -1, 1 << 64))
-    h = mixed((total[stop] - total[start]) * power[n - 1 - start] * undo + (stop - start).astype(np.uint64))
-    row = np.searchsorted(begin, start, "right") - 1
     count = np.bincount(row, minlength=len(begin))
     first = np.cumsum(count) - count
     per_row = np.where(count >= size, count - size + 1, np.minimum(count, 1))
