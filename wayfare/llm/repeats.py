@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.llm.batches import mixed, ranges, text_slices
-from wayfare.session import cut_lineage
+from wayfare.session import scratch_path
 
 GRAM = 16
 BLOCK_BYTES = 4 << 20
@@ -358,7 +358,10 @@ def remove_repeats(docs: DataFrame, width: int = 100, wide: int = WIDE,
     places = (docs.where(F.col("doc_id").isNotNull()).mapInArrow(_locate(width), _PLACES)
               .repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_settle(wide), _PLACES))
-    places = cut_lineage(places)
+    # Written as a compressed table: a checkpoint of these rows takes three times the space.
+    table = scratch_path(docs.sparkSession, "repeats")
+    places.drop("segment").write.parquet(table)
+    places = docs.sparkSession.read.parquet(table)
     open_places = (places.where(F.col("state") != REPEAT).groupBy("doc_id")
                    .agg(F.collect_list(F.struct("anchor", "start", "stop", "ahead", "state")).alias("places")))
     found = (docs.join(open_places.hint("shuffle_hash"), "doc_id", "left")
