@@ -335,3 +335,22 @@ def test_record_width_validation(spark):
     got = validate_records(lines, exact=(9, 10), header_contains="card")
     assert [(r.n_fields, r.ok) for r in got.collect()] == [(9, False), (9, True), (10, True),
                                                            (2, False)]
+
+
+def test_one_bad_row_does_not_end_a_job(spark):
+    from wayfare.operators import cleaning
+    cells = spark.sql("""select * from values
+        ('V00000001_20261201080000', 'rt:T', cast('2026-12-01 08:00:00' as binary), timestamp_ntz'2026-12-01 00:00:01'),
+        ('V00000001_20261201080000', 'rt:LAT', X'FFFE', timestamp_ntz'2026-12-01 00:00:01'),
+        ('V00000001_20261201080000', 'rt:LON', cast('113.5' as binary), timestamp_ntz'2026-12-01 00:00:01')
+        as t(row_key, column, value, cell_ts)""")
+    fix = cleaning.gps_fixes_from_cells(cells).first()
+    assert fix.lat is None and fix.lon == 113.5
+    gates = spark.createDataFrame(
+        [("g1", "2026-12-01 08:00:00", "Line 1", "261001", "Silent", None, None, "ok"),
+         ("g2", "2026-12-01 08:00:00", "Line 1", "261002", "Busy", 3, 1, "ok")],
+        "device_id string, slot_time string, line_name string, station_code string, "
+        "station_name string, entries long, exits long, status string")
+    lines = spark.createDataFrame([], "feed string, fields array<string>")
+    share = {r.station_name: r.share for r in network.station_peak_hours(gates, lines).collect()}
+    assert share == {"Silent": None, "Busy": 1.0}

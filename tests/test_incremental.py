@@ -95,3 +95,17 @@ def test_ingest_merges_late_rows_and_reruns_without_duplicates(spark):
     rejected = spark.read.parquet(quarantine)
     assert rejected.where(F.col("reason").isNull()).count() == 0
     assert rejected.count() > 0
+
+
+def test_daily_ingests_lose_nothing(spark):
+    root = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="wayfare-ingest-")
+    taps = read_table(spark, root, "fare_taps")
+    days = sorted({r[0] for r in taps.select("export_day").distinct().collect() if r[0]})
+    once = ingest.fare_tap_ingest(spark, root, None, f"{work}/once", f"{work}/once-rejected")
+    for part in (days[0::3], days[1::3], days[2::3], days[0:1]):
+        got = ingest.fare_tap_ingest(spark, root, part, f"{work}/daily", f"{work}/daily-rejected")
+    assert as_multiset(got.collect()) == as_multiset(once.collect())
+    rejected = [spark.read.schema("tap_id long, tap_time string, reason string, export string")
+                .parquet(f"{work}/{n}-rejected").collect() for n in ("once", "daily")]
+    assert as_multiset(rejected[0]) == as_multiset(rejected[1]) and rejected[0]

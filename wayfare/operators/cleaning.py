@@ -247,15 +247,18 @@ def gps_fixes_from_cells(cells: DataFrame) -> DataFrame:
     """Pivot wide-column GPS cells into one typed fix per row key.
 
     For each qualifier the latest version (largest cell_ts) wins. A single
-    aggregation by row key does the pivot, so cells shuffle once.
+    aggregation by row key does the pivot, so cells shuffle once. Bytes that
+    are not UTF-8 are an unreadable value (NULL).
     """
     def latest(qualifier: str):
         is_q = F.col("column") == qualifier
-        return F.max_by(F.when(is_q, F.decode("value", "UTF-8")), F.when(is_q, F.col("cell_ts")))
+        return F.max_by(F.when(is_q, F.col("value")), F.when(is_q, F.col("cell_ts")))
 
     pivot = cells.groupBy("row_key").agg(
         latest("rt:T").alias("t"), latest("rt:LAT").alias("lat_text"),
         latest("rt:LON").alias("lon_text"), latest("rt:SPD").alias("spd_text"))
+    pivot = pivot.select("row_key", *(F.try_validate_utf8(F.col(c).cast("string")).alias(c)
+                                      for c in ("t", "lat_text", "lon_text", "spd_text")))
     return (pivot.select(
         "row_key",
         F.substring("row_key", 1, 9).alias("vehicle_id"),

@@ -21,7 +21,7 @@ from wayfare.functions.times import parse_tap_time
 from wayfare.operators.cleaning import current_stations
 from wayfare.session import cut_lineage
 
-WRITERS_PER_DAY = 16
+NO_EXPORT = "unknown"
 
 TAP_TABLE_COLUMNS = ["tap_id", "card_id", "tap_time", "kind", "amount", "balance",
                      "station_code", "line", "device", "day"]
@@ -68,30 +68,54 @@ def rejected_taps(classified: DataFrame) -> DataFrame:
     return (classified.where(F.col("reason").isNotNull())
             .select("tap_id", "card_id", "tap_time", "kind", "amount", "balance", "terminal_id",
                     "line", "station_name", "device", "export_day", "reason",
-                    F.coalesce("export_day", F.lit("unknown")).alias("export")))
+                    F.coalesce("export_day", F.lit(NO_EXPORT)).alias("export")))
+
+
+def rows_of_exports(fare_taps: DataFrame, export_days) -> DataFrame:
+    """Rows that belong to the daily exports ``export_days`` (``yyyyMMdd``).
+
+    A row without an export day belongs to the day of its tap; one whose tap
+    time cannot be read either belongs to every run and is rejected there.
+    """
+    days = list(export_days)
+    tap_day = F.date_format(parse_tap_time("tap_time"), "yyyyMMdd")
+    return fare_taps.where(F.col("export_day").isin(days) | (
+        F.col("export_day").isNull() & (tap_day.isNull() | tap_day.isin(days))))
 
 
 def ingest_fare_taps(fare_taps: DataFrame, station_codes: DataFrame, table_path: str,
                      quarantine_path: str) -> None:
-    """Merge one or more daily exports into the tap table and quarantine."""
+    """Merge one or more daily exports into the tap table and quarantine.
+
+    Rejects of an export replace those of its earlier run. Rejects without an
+    export day come from many runs: they are added, each different row once.
+    """
     spark = fare_taps.sparkSession
     classified = classify_taps(fare_taps, station_codes)
-    new = accepted_taps(classified)
+    merged = accepted_taps(classified).select(*TAP_TABLE_COLUMNS)
     current = _read_if_present(spark, table_path)
     if current is not None:
+        new = cut_lineage(merged)
         days = F.broadcast(new.select("day").distinct())
         kept = (current.join(days, "day", "left_semi")
                 .join(new.select("tap_id"), "tap_id", "left_anti")
                 .select(*TAP_TABLE_COLUMNS))
-        merged = cut_lineage(kept.unionByName(new.select(*TAP_TABLE_COLUMNS)))
-    else:
-        merged = new.select(*TAP_TABLE_COLUMNS)
-    # A salt spreads one busy day over several writer tasks and files.
-    salt = F.pmod(F.xxhash64("tap_id"), F.lit(WRITERS_PER_DAY))
-    (merged.repartition("day", salt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged = cut_lineage(kept.unionByName(new))
+    # Rebalancing splits a busy day over as many writers as its size asks for.
+    (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table_path))
-    (rejected_taps(classified).repartition("export").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("export").parquet(quarantine_path))
+
+    rejected = rejected_taps(classified)
+    undated = rejected.where(F.col("export") == NO_EXPORT)
+    earlier = _read_if_present(spark, quarantine_path)
+    if earlier is not None:
+        # Folder names that are all numbers are read as numbers.
+        earlier = earlier.withColumn("export", F.col("export").cast("string"))
+        undated = undated.unionByName(earlier.where(F.col("export") == NO_EXPORT).select(*undated.columns))
+    undated = cut_lineage(undated.distinct())
+    (rejected.where(F.col("export") != NO_EXPORT).unionByName(undated).hint("rebalance", "export")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export")
+     .parquet(quarantine_path))
 
 
 def _read_if_present(spark, path: str):

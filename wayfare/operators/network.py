@@ -161,7 +161,7 @@ def station_peak_hours(gate_counts: DataFrame, interchange_lines: DataFrame) ->
     p = peak_hours(load, ["station_name"], "m", "load")
     return p.select("station_name", hhmm(F.col("hour_start_min")).alias("hour_start"), "hour_flow",
                     hhmm(F.col("peak_slot_min")).alias("peak_slot"), "peak_slot_flow", "day_flow",
-                    (F.col("hour_flow") / F.col("day_flow")).alias("share"))
+                    F.try_divide("hour_flow", "day_flow").alias("share"))
 
 
 def peak_hour_factor(gate_counts: DataFrame, interchange_lines: DataFrame) -> DataFrame:

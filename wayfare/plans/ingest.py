@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wayfare.operators.ingest import TAP_TABLE_COLUMNS, ingest_fare_taps
+from wayfare.operators.ingest import TAP_TABLE_COLUMNS, ingest_fare_taps, rows_of_exports
 from wayfare.session import scratch_path
 from wayfare.sources.tables import read_table
 
@@ -20,7 +19,7 @@ def fare_tap_ingest(spark, root, export_days=None, table_path=None,
         quarantine_path = quarantine_path or f"{base}/quarantine"
     exports = read_table(spark, root, "fare_taps")
     if export_days is not None:
-        exports = exports.where(F.col("export_day").isin(list(export_days)))
+        exports = rows_of_exports(exports, export_days)
     ingest_fare_taps(exports, read_table(spark, root, "station_codes"), table_path,
                      quarantine_path)
     return spark.read.parquet(table_path).select(*TAP_TABLE_COLUMNS)
