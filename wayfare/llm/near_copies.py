@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from wayfare.llm.batches import mixed, ranges, text_slices, word_hashes
 from wayfare.llm.components import connected_components
+from wayfare.llm.repeats import whole_groups
 from wayfare.session import cut_lineage
 
 #: Sets below this size meet by their smallest shingles.
@@ -86,7 +87,7 @@ def _classes(percent: int, largest: int):
     return out
 
 
-def meeting_keys(row, h, count, percent):
+def meeting_keys(h, count, percent):
     """(row, key) such that any two similar, different sets share a key."""
     first = np.cumsum(count) - count
     rows, keys = [], []
@@ -119,21 +120,40 @@ def meeting_keys(row, h, count, percent):
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def _profile(size, percent):
+def _signatures(row, h, rows):
+    """Number of shingles and two sums of their hashes for every row."""
+    count = np.bincount(row, minlength=rows)
+    first = np.cumsum(count) - count
+    total = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (h, mixed(h + np.uint64(7)))]
+    return count, *((t[first + count] - t[first]).view(np.int64) for t in total)
+
+
+def _profile(size):
+    def run(batches):
+        for part, data, begin, end in text_slices(batches, slice_bytes=_READ_BYTES):
+            sums = _signatures(*shingles(data, begin, end, size), len(begin))
+            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(x.astype(np.int64)) for x in sums)],
+                                             names=["doc_id", "n_shingles", "sum_a", "sum_b"])
+    return run
+
+
+def _keys(size, percent):
+    """Keys of every set; of equal sets that a task reads only the first has some."""
     def run(batches):
+        seen: set = set()
         for part, data, begin, end in text_slices(batches, slice_bytes=_READ_BYTES):
             row, h = shingles(data, begin, end, size)
-            count = np.bincount(row, minlength=len(begin))
-            first = np.cumsum(count) - count
-            total = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (h, mixed(h + np.uint64(7)))]
-            key_row, key = meeting_keys(row, h, count, percent)
-            key = key[np.argsort(key_row, kind="stable")]
-            at = np.concatenate([[0], np.cumsum(np.bincount(key_row, minlength=len(begin)))])
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(count.astype(np.int64))]
-                + [pa.array((t[first + count] - t[first]).view(np.int64)) for t in total]
-                + [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(key.view(np.int64)))],
-                names=["doc_id", "n_shingles", "sum_a", "sum_b", "keys"])
+            count, one, two = _signatures(row, h, len(begin))
+            fresh = np.zeros(len(begin), bool)
+            for i, signature in enumerate(zip(one.tolist(), two.tolist())):
+                if signature not in seen:
+                    seen.add(signature)
+                    fresh[i] = True
+            h, count = h[fresh[row]], count[fresh]
+            key_row, key = meeting_keys(h, count, percent)
+            doc = part.column(0).to_numpy(zero_copy_only=False)[fresh]
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc[key_row].astype(np.int64))],
+                                             names=["key", "doc_id"])
     return run
 
 
@@ -157,17 +177,13 @@ def _meet(batches):
 
 
 def _sets(size):
+    """Add the shingles of every text as ``tokens``."""
     def run(batches):
-        def members():
-            for b in batches:
-                yield b.filter(b.column(2).is_valid())
-        for part, data, begin, end in text_slices(members(), slice_bytes=_READ_BYTES):
+        for part, data, begin, end in text_slices(batches, slice_bytes=_READ_BYTES):
             row, h = shingles(data, begin, end, size)
             at = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(begin)))])
-            yield pa.RecordBatch.from_arrays(
-                [part.column(2), part.column(0),
-                 pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(h.view(np.int64)))],
-                names=["root", "doc_id", "tokens"])
+            yield part.append_column("tokens", pa.ListArray.from_arrays(
+                pa.array(at, pa.int32()), pa.array(h.view(np.int64))))
     return run
 
 
@@ -224,24 +240,24 @@ def link_group(doc: np.ndarray, tokens: np.ndarray, at: np.ndarray, percent: int
     return leader
 
 
-def _link(percent):
-    from wayfare.llm.repeats import whole_groups
-
+def _link(size, percent):
     def run(batches):
         for table in whole_groups(batches, "place", 2_000):
-            table = table.combine_chunks()
-            tokens = table.column("tokens").combine_chunks()
-            if isinstance(tokens, pa.ChunkedArray):
-                tokens = tokens.chunk(0)
-            doc = table.column("doc_id").to_numpy()
-            at = tokens.offsets.to_numpy().astype(np.int64)
-            leader = link_group(doc, tokens.values.to_numpy().view(np.uint64)[:at[-1]], at, percent)
+            docs, counts, hashes = [], [], []
+            for part, data, begin, end in text_slices(table.to_batches(), slice_bytes=_READ_BYTES):
+                row, h = shingles(data, begin, end, size)
+                docs.append(part.column(0).to_numpy())
+                counts.append(np.bincount(row, minlength=len(begin)))
+                hashes.append(h)
+            doc = np.concatenate(docs)
+            at = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+            leader = link_group(doc, np.concatenate(hashes), at, percent)
             yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(leader)], names=["a", "b"])
     return run
 
 
-def _blocks(sets: DataFrame, members: DataFrame, percent: int, block_docs: int) -> DataFrame:
-    """Give every set the ``place`` (group and block) where it is compared.
+def _blocks(texts: DataFrame, members: DataFrame, size: int, percent: int, block_docs: int) -> DataFrame:
+    """Give every text the ``place`` (group and block) where it is compared.
 
     In a group of several blocks, the documents that link with the group's
     first one are spread over the blocks and all others go to each block, so
@@ -249,18 +265,21 @@ def _blocks(sets: DataFrame, members: DataFrame, percent: int, block_docs: int)
     """
     counts = members.groupBy("root").agg(F.ceil(F.count("*") / block_docs).cast("int").alias("blocks"))
     large = cut_lineage(counts.where("blocks > 1"))
+    whole = texts.select("doc_id", "text", F.col("root").alias("place"))
     if large.isEmpty():
-        return sets.select("doc_id", "tokens", F.col("root").alias("place"))
-    pivots = sets.where("doc_id = root").select("root", F.col("tokens").alias("pivot")).join(large, "root")
-    sets = sets.join(pivots.hint("shuffle_hash"), "root", "left")
+        return whole
+    whole = texts.join(large, "root", "left_anti").select("doc_id", "text", F.col("root").alias("place"))
+    sets = (texts.join(large, "root").mapInArrow(
+        _sets(size), "root long, doc_id long, text string, blocks int, tokens array<long>"))
+    pivots = sets.where("doc_id = root").select("root", F.col("tokens").alias("pivot"))
+    sets = sets.join(pivots.dropDuplicates(["root"]), "root")
     shared = F.size(F.array_intersect("tokens", "pivot"))
     linked = 100 * shared >= percent * (F.size("tokens") + F.size("pivot") - shared)
-    block = (F.when(F.col("blocks").isNull(), F.array(F.lit(0)))
-             .when(linked & (F.col("doc_id") != F.col("root")),
-                   F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
-             .otherwise(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
-    return (sets.select("doc_id", "tokens", "root", F.explode_outer(block).alias("block"))
-            .select("doc_id", "tokens", F.xxhash64("root", "block").alias("place")))
+    block = (F.when(linked & (F.col("doc_id") != F.col("root")),
+                    F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
+             .otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return whole.union(sets.select("doc_id", "text", "root", F.explode_outer(block).alias("block"))
+                       .select("doc_id", "text", F.xxhash64("root", "block").alias("place")))
 
 
 def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80,
@@ -274,24 +293,25 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80,
     columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profile = cut_lineage(docs.mapInArrow(
-        _profile(size, percent),
-        "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>"))
-    known = profile.where("doc_id is not null and n_shingles > 0")
-    same = ["n_shingles", "sum_a", "sum_b"]
-    first = known.groupBy(*same).agg(F.min("doc_id").alias("first"))
-    keys = (known.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-            .select("doc_id", F.explode_outer("keys").alias("key")).where("key is not null"))
-    met = (keys.select("key", "doc_id").repartition("key").sortWithinPartitions("key", "doc_id")
-           .mapInArrow(_meet, "a long, b long"))
+    profile = cut_lineage(docs.mapInArrow(_profile(size), "doc_id long, n_shingles long, sum_a long, sum_b long"))
+    met = (docs.where("doc_id is not null").mapInArrow(_keys(size, percent), "key long, doc_id long")
+           .repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_meet, "a long, b long"))
     members = cut_lineage(connected_components(met).toDF("doc_id", "root"))
-    sets = (docs.join(members.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "root")
-            .mapInArrow(_sets(size), "root long, doc_id long, tokens array<long>"))
-    links = (_blocks(sets, members, percent, block_docs).repartition("place")
-             .sortWithinPartitions("place").mapInArrow(_link(percent), "a long, b long"))
-    linked = connected_components(links).toDF("first", "component")
-    first = first.join(linked, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
-    return profile.drop("keys").join(first, same, "left").select(
+    texts = docs.join(members.hint("shuffle_hash"), "doc_id").select("root", "doc_id", "text")
+    links = (_blocks(texts, members, size, percent, block_docs).repartition("place")
+             .sortWithinPartitions("place").mapInArrow(_link(size, percent), "a long, b long"))
+    linked = connected_components(links).toDF("doc_id", "component")
+    # Equal sets are one class, which has the component that any of its documents has.
+    same = ["n_shingles", "sum_a", "sum_b"]
+    classes = (profile.where("doc_id is not null and n_shingles > 0").join(linked, "doc_id", "left")
+               .groupBy(*same).agg(F.min(F.least("component", "doc_id")).alias("component")))
+    # A class's smallest id may be one that was in no comparison; it counts for all linked classes.
+    named = (profile.join(linked, "doc_id").join(classes.withColumnRenamed("component", "least"), same)
+             .groupBy("component").agg(F.min("least").alias("least")))
+    classes = (profile.join(linked, "doc_id").groupBy(*same).agg(F.min("component").alias("component"))
+               .join(named, "component").select(*same, F.col("least").alias("linked"))
+               .join(classes, same, "right").select(*same, F.coalesce("linked", "component").alias("component")))
+    return profile.join(classes, same, "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
