@@ -11,15 +11,14 @@ stay in Spark, and the list is applied as one conditional expression.
 from __future__ import annotations
 
 import math
-import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.session import cut_lineage
 
-SPACES = " \t\n\v\f\r"
-SYMBOLS = "#*$%&|<>"
+SPACES = r"[\x20\x09-\x0D]"
+SYMBOLS = r"[#*$%&|<>]"
 #: Statistics that rules may use, from the counts of ``text_statistics``.
 RATIOS = {
     "symbols_per_char": ("n_symbols", "word_chars"),
@@ -41,13 +40,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
 
-    def without(chars):
-        return F.length(text) - F.length(F.translate(text, chars, ""))
+    def count(characters):      # several times faster than translate() without them
+        return F.regexp_count(text, F.lit(characters))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     df = docs.select(
-        "doc_id", F.length(F.translate(text, SPACES, "")).alias("word_chars"),
-        without(SYMBOLS).alias("n_symbols"), without(string.ascii_uppercase).alias("n_capitals"),
-        without("!?").alias("n_marks"), lines.alias("lines"),
+        "doc_id", (F.length(text) - count(SPACES)).alias("word_chars"),
+        count(SYMBOLS).alias("n_symbols"), count("[A-Z]").alias("n_capitals"),
+        count("[!?]").alias("n_marks"), lines.alias("lines"),
         F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words"))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_capitals", "n_marks", "n_dup_lines"]
     df = df.select(*(c for c in counts if c not in ("n_words", "n_dup_lines")), F.size("words").alias("n_words"),
