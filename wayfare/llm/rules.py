@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from wayfare.session import cut_lineage
 
-SPACES = r"[\x20\x09-\x0D]"
-SYMBOLS = r"[#*$%&|<>]"
+#: Characters that are counted, as parts of a pattern's set.
+SYMBOLS, CAPITALS, MARKS = "#*$%&|<>", "A-Z", "!?"
 #: Statistics that rules may use, from the counts of ``text_statistics``.
 RATIOS = {
     "symbols_per_char": ("n_symbols", "word_chars"),
@@ -40,16 +40,16 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
 
-    def count(characters):      # several times faster than translate() without them
-        return F.regexp_count(text, F.lit(characters))
+    def only(column, characters):
+        return F.regexp_replace(column, f"[^{characters}]+", "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    df = docs.select(
-        "doc_id", (F.length(text) - count(SPACES)).alias("word_chars"),
-        count(SYMBOLS).alias("n_symbols"), count("[A-Z]").alias("n_capitals"),
-        count("[!?]").alias("n_marks"), lines.alias("lines"),
-        F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words"))
+    # The characters to count are few, so one pass over the text finds them all.
+    df = docs.select("doc_id", only(text, CAPITALS + MARKS + SYMBOLS).alias("rare"), lines.alias("lines"),
+                     F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words"))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_capitals", "n_marks", "n_dup_lines"]
-    df = df.select(*(c for c in counts if c not in ("n_words", "n_dup_lines")), F.size("words").alias("n_words"),
+    df = df.select("doc_id", F.size("words").alias("n_words"), F.length(F.array_join("words", "")).alias("word_chars"),
+                   *(F.length(only("rare", c)).alias(n) for n, c in
+                     (("n_symbols", SYMBOLS), ("n_capitals", CAPITALS), ("n_marks", MARKS))),
                    (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
                    F.transform("words", lambda w: F.xxhash64(w)).alias("h"))
     df = df.select(*counts, F.slice(F.transform("h", lambda h, i: F.xxhash64(
