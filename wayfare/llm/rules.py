@@ -55,16 +55,19 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     df = df.select(*counts, F.slice(F.transform("h", lambda h, i: F.xxhash64(
         h, F.get("h", i + 1), F.get("h", i + 2))), 1, F.greatest(F.col("n_words") - 2, F.lit(0))).alias("g"))
     # Windows in the order of their hashes, each with its place in the low bits.
+    # Most differ from both neighbours in the high bits; the rest are compared whole.
     low = (1 << POSITION_BITS) - 1
     keyed = F.transform("g", lambda g, i: g.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long")))
-    df = df.select(*counts, "g", F.when(F.size(F.array_distinct("g")) < F.size("g"), F.transform(
-        F.sort_array(keyed), lambda k: k.bitwiseAND(F.lit(low)).cast("int"))).alias("by_hash"))
-
-    def same(i, j):
-        return F.coalesce(F.get("g", F.get("by_hash", i)) == F.get("g", F.get("by_hash", j)), F.lit(False))
-    df = df.select(*counts, F.sort_array(F.filter(
-        "by_hash", lambda p, i: same(i, i + 1) | (F.when(i > 0, same(i, F.greatest(i - 1, F.lit(0))))
-                                                  .otherwise(False)))).alias("at"))
+    df = df.select(*counts, "g", F.sort_array(keyed).alias("keys"))
+    df = df.select(*counts, "g", F.filter("keys", lambda k, i: (F.get("keys", i + 1) <= k.bitwiseOR(F.lit(low)))
+                                          | (F.get("keys", i - 1) >= k.bitwiseAND(F.lit(~low)))).alias("near"))
+    df = df.select(*counts, F.transform("near", lambda k: F.struct(
+        F.get("g", k.bitwiseAND(F.lit(low)).cast("int")).alias("g"),
+        k.bitwiseAND(F.lit(low)).cast("int").alias("at"))).alias("near"))
+    df = df.select(*counts, F.sort_array("near").alias("near"))
+    df = df.select(*counts, F.sort_array(F.transform(F.filter(
+        "near", lambda w, i: (F.get("near", i + 1)["g"] == w["g"]) | (F.get("near", i - 1)["g"] == w["g"])),
+        lambda w: w["at"])).alias("at"))
     covered = F.aggregate(F.transform("at", lambda p, i: F.least(F.lit(3), F.coalesce(
         F.get("at", i + 1) - p, F.lit(3)))), F.lit(0), lambda a, b: a + b)
     return df.select("doc_id", *(F.col(c).cast("long").alias(c) for c in counts[1:]),
