@@ -62,7 +62,8 @@ def _tree(digests: DataFrame) -> list[DataFrame]:
         below = below.groupBy("archive", node.alias("node")).agg(
             F.min("offset").alias("offset"),
             F.array_sort(F.collect_list(F.struct("offset", "digest"))).alias("parts"))
-        below = below.select("archive", "node", "offset", F.sha2(F.to_json("parts"), 256).alias("digest"))
+        # Kept, since the next level and the comparison both read it.
+        below = cut_lineage(below.select("archive", "node", "offset", F.sha2(F.to_json("parts"), 256).alias("digest")))
         levels.append(below)
     return levels
 
