@@ -43,16 +43,15 @@ def test_gbk_encoded_export(spark):
     assert df.columns == ["卡号", "站点"] and df.first()[1] == "地铁站"
 
 
-def test_per_key_files_are_sorted(spark):
+def test_each_key_has_one_sorted_file(spark):
     folder = tempfile.mkdtemp(prefix="wayfare-io-")
     rows = [("s1" if i % 3 else "s2", 100 - i, i) for i in range(60)]
     df = spark.createDataFrame(rows, "station string, t int, n int")
     write_per_key(df, "station", ["t"], f"{folder}/out", partitions=4)
     for key in ("s1", "s2"):
-        values = []
-        for f in sorted(glob.glob(f"{folder}/out/station={key}/*.csv")):
-            with open(f) as fh:
-                values += [int(line.split(",")[0]) for line in fh.read().splitlines()[1:]]
+        [file] = glob.glob(f"{folder}/out/station={key}/*.csv")
+        with open(file) as fh:
+            values = [int(line.split(",")[0]) for line in fh.read().splitlines()[1:]]
         assert values == sorted(t for s, t, _ in rows if s == key)
 
 

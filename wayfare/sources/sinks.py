@@ -36,14 +36,13 @@ def write_delimited(df: DataFrame, path: str, partition_by: Sequence[str] | None
 
 def write_per_key(df: DataFrame, key: str, order: Sequence[str], path: str,
                   partitions: int | None = None, header: bool = True) -> None:
-    """One folder per key, time-sorted within it.
+    """One folder per key with one sorted file.
 
-    Rows are range-partitioned on (key, order), so a key with many rows is
-    spread over several tasks; the files of a key folder, taken in part-file
-    order, are each sorted and together form the key's sorted series.
+    Each key's rows go to one task, so this is for results that are small per
+    key, such as a station's slots, not for raw records.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    sorted_df = (_as_text(df.repartitionByRange(n, key, *order)
+    sorted_df = (_as_text(df.repartition(n, key)
                           .sortWithinPartitions(key, *order)))
     (sorted_df.write.mode("overwrite").option("header", header)
      .partitionBy(key).csv(path))
