@@ -9,6 +9,8 @@ directory above it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,14 +62,13 @@ def scan_licences(files: DataFrame, similarity: float = 0.8, statements: list |
     spread = {r.term: r["count"] for r in spread.collect()}
     total = sum(spread.values()) + 1
 
-    counts = F.create_map(*(F.lit(x) for t, n in spread.items() if t is not None for x in (t, float(n)))) \
-        if any(t is not None for t in spread) else F.lit(None).cast("map<string,double>")
+    rare = (1 + math.log(total)) ** 2
+    weights = {t: (1 + math.log(total / (1 + n))) ** 2 for t, n in spread.items() if t is not None}
+    squared = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)) \
+        if weights else F.lit(None).cast("map<string,double>")
 
     def squares(terms):
-        return F.aggregate(F.transform(terms, lambda t: F.pow(F.lit(1.0) + F.log(
-            F.lit(float(total)) / (1 + F.coalesce(F.try_element_at(counts, t), F.lit(0.0)))), F.lit(2))),
-            F.lit(0.0), lambda a, b: a + b)
-    rare = (1 + F.log(F.lit(float(total)))) ** 2
+        return F.aggregate(terms, F.lit(0.0), lambda a, t: a + F.coalesce(F.try_element_at(squared, t), F.lit(rare)))
     known = [(r.licence, r.terms, r.norm) for r in templates.select(
         "licence", "terms", F.sqrt(squares("terms")).alias("norm")).orderBy("licence", "statement").collect()]
     # A line within reach has most words of a statement; short overlaps are not weighed.
