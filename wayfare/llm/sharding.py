@@ -53,8 +53,8 @@ def assign_shards(docs: DataFrame, shards: int, bundles: int = BUNDLES) -> DataF
     ``size`` is the text's UTF-8 bytes plus a fixed row overhead and ``slot``
     the row's place in its shard, gapless from 0. NULL and empty texts are
     one group; repeated rows are placed like any others. Rows without an id
-    come first in their bundle. The driver gets one row for each bundle and
-    large group, at most ``(bundles + 2 / part) * shards``, where a group is
+    come first in their bundle. The driver gets one row for each bundle and piece
+    of a large group, at most ``(bundles + 2 / part) * shards``, where a group is
     large from ``part`` = 1 / 200 of a shard.
     """
     body = F.coalesce(F.col("text"), F.lit(""))
@@ -69,23 +69,30 @@ def assign_shards(docs: DataFrame, shards: int, bundles: int = BUNDLES) -> DataF
              .select("group", F.ceil(F.col("bytes") / piece).alias("pieces")))
     # At most 200 groups for each shard are above the limit.
     rows = rows.join(F.broadcast(large), "group", "left")
-    # A group stays whole up to half a shard; pieces beyond that are salted.
-    salt = F.when(F.col("pieces") > 100, F.pmod(F.xxhash64("doc_id"), F.col("pieces"))).otherwise(0)
-    rows = rows.select(
-        "doc_id", "size", "text_crc32", "tokens",
+    # Large groups are numbered in pieces; those above half a shard are also packed in pieces.
+    piece = F.when(F.col("pieces").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.col("pieces")))
+    rows = rows.withColumn("piece", piece).select(
+        "doc_id", "size", "text_crc32", "tokens", "piece",
         F.when(F.col("pieces").isNull(), F.pmod("group", F.lit(bundles * shards)))
-        .otherwise(F.xxhash64("group", salt)).alias("bundle"),
+        .otherwise(F.xxhash64("group", F.when(F.col("pieces") > 100, F.col("piece")).otherwise(0))).alias("bundle"),
         F.col("pieces").isNotNull().alias("large"))
-    key = ["large", "bundle"]
+    key = ["large", "bundle", "piece"]
     stats = rows.groupBy(*key).agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"),
                                    F.count("*").alias("rows")).orderBy(*key).collect()
-    where = pack(np.array([[s.size, s.tokens, s.rows] for s in stats]).reshape(-1, 3), shards)
+    bundle_of, sums = {}, []
+    for s in stats:
+        at = bundle_of.setdefault((s.large, s.bundle), len(sums))
+        if at == len(sums):
+            sums.append([0, 0, 0])
+        sums[at] = [x + y for x, y in zip(sums[at], (s.size, s.tokens, s.rows))]
+    where = pack(np.array(sums).reshape(-1, 3), shards).tolist()
     filled, plan = [0] * shards, []
-    for s, shard in zip(stats, where.tolist()):
-        plan.append((s.large, s.bundle, shard, filled[shard]))
+    for s in stats:
+        shard = where[bundle_of[s.large, s.bundle]]
+        plan.append((s.large, s.bundle, s.piece, shard, filled[shard]))
         filled[shard] += s.rows
     plan = docs.sparkSession.createDataFrame(
-        plan, "large boolean, bundle long, shard int, before long")
+        plan, "large boolean, bundle long, piece long, shard int, before long")
     place = F.row_number().over(Window.partitionBy(*key).orderBy("doc_id", "text_crc32"))
     return (rows.withColumn("place", place).join(F.broadcast(plan), key)
             .select("doc_id", "size", "text_crc32", "shard",
