@@ -42,12 +42,12 @@ def build_session(master: str | None = None, app_name: str = "wayfare",
 _LOCAL_ROOT: list[str] = []
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
+def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     When it is unset and the session runs in local mode (one machine, whose
     disk is the shared storage), a temporary folder made once per process is
-    used instead; on a cluster without the setting there is none.
+    used instead; a cluster without the setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -56,30 +56,23 @@ def checkpoint_root(spark: SparkSession) -> str | None:
         if not _LOCAL_ROOT:
             _LOCAL_ROOT.append(tempfile.mkdtemp(prefix="wayfare-"))
         return _LOCAL_ROOT[0]
-    return None
+    raise RuntimeError("spark.checkpoint.dir is not set; jobs that write intermediate "
+                       "tables need a shared folder")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the shared checkpoint folder for one run."""
-    root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write intermediate "
-            "tables need a shared folder")
-    return f"{root}/wayfare/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/wayfare/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 
     Long multi-stage jobs call this between stages so that a lost executor
-    recomputes from the checkpoint rather than from the raw feeds. Without a
-    configured checkpoint folder the frame is returned unchanged.
+    recomputes from the checkpoint rather than from the raw feeds.
     """
     spark = df.sparkSession
     root = checkpoint_root(spark)
-    if root is None:
-        return df
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
