@@ -53,10 +53,11 @@ def scan_licences(files: DataFrame, similarity: float = 0.8, statements: list |
     templates = cut_lineage(spark.createDataFrame(statements or STATEMENTS, "licence string, statement string")
                             .select("licence", "statement", _terms(F.col("statement")).alias("terms")))
     vocabulary = F.array(*(F.lit(r[0]) for r in templates.select(F.explode_outer("terms")).distinct().collect()))
-    lines = files.select("path", F.explode_outer(F.split("text", "\n")).alias("line"))
     # Words no statement has only count by their number, so lines shrink to a few words here.
-    lines = lines.select("path", _terms(F.col("line")).alias("terms"))
-    lines = lines.select("path", F.array_intersect("terms", vocabulary).alias("known"), F.size("terms").alias("n"))
+    lines = files.select("path", F.explode_outer(F.transform(
+        F.transform(F.split("text", "\n"), _terms),
+        lambda terms: F.struct(F.array_intersect(terms, vocabulary).alias("known"), F.size(terms).alias("n"))))
+        .alias("line")).select("path", "line.known", "line.n")
     spread = lines.select(F.explode_outer("known").alias("term")).groupBy("term").count()
     # One row for each word of the statements and one for lines without any.
     spread = {r.term: r["count"] for r in spread.collect()}
@@ -71,8 +72,9 @@ def scan_licences(files: DataFrame, similarity: float = 0.8, statements: list |
         return F.aggregate(terms, F.lit(0.0), lambda a, t: a + F.coalesce(F.try_element_at(squared, t), F.lit(rare)))
     known = [(r.licence, r.terms, r.norm) for r in templates.select(
         "licence", "terms", F.sqrt(squares("terms")).alias("norm")).orderBy("licence", "statement").collect()]
-    # A line within reach has most words of a statement; short overlaps are not weighed.
-    scored = lines.where(F.size("known") >= 2).select(
+    # No word weighs more than an unknown one, so a line within reach has at least this share of known words.
+    near = (F.size("known") >= 2) & (F.size("known") >= similarity ** 2 * F.col("n") - 1e-6)
+    scored = lines.where(near).select(
         "path", "known", F.sqrt(squares("known") + (F.col("n") - F.size("known")) * rare).alias("norm"))
     options = F.array(*(F.struct((squares(F.array_intersect("known", F.array(*(F.lit(t) for t in terms))))
                                   / (F.col("norm") * norm)).alias("similarity"), F.lit(-i).alias("order"),
