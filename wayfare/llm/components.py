@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.session import cut_lineage
+from wayfare.session import scratch_path
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a compressed table in the shared checkpoint folder, read again.
+
+    Spark knows the size of the table, so it broadcasts it only if it is small.
+    """
+    path = scratch_path(df.sparkSession, "links")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     chains halve with each round. Each round is written to the shared
     checkpoint folder. Nodes without a link to another are left out.
     """
-    links = cut_lineage(links.where("a != b").select(
+    links = stored(links.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
@@ -33,4 +43,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))
         )).alias("l")).select("l.*")
-        links = cut_lineage(small.where("a != b").distinct())
+        links = stored(small.where("a != b").distinct())

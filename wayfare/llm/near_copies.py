@@ -26,9 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.llm.batches import mixed, ranges, text_slices, word_hashes
-from wayfare.llm.components import connected_components
+from wayfare.llm.components import connected_components, stored
 from wayfare.llm.repeats import whole_groups
-from wayfare.session import cut_lineage
 
 #: Sets below this size meet by their smallest shingles.
 SMALL_SET = 40
@@ -256,7 +255,8 @@ def _link(size, percent):
     return run
 
 
-def _blocks(texts: DataFrame, members: DataFrame, size: int, percent: int, block_docs: int) -> DataFrame:
+def _blocks(docs: DataFrame, texts: DataFrame, members: DataFrame, size: int, percent: int,
+            block_docs: int) -> DataFrame:
     """Give every text the ``place`` (group and block) where it is compared.
 
     In a group of several blocks, the documents that link with the group's
@@ -264,15 +264,18 @@ def _blocks(texts: DataFrame, members: DataFrame, size: int, percent: int, block
     that any two documents that are not linked already still meet.
     """
     counts = members.groupBy("root").agg(F.ceil(F.count("*") / block_docs).cast("int").alias("blocks"))
-    large = cut_lineage(counts.where("blocks > 1"))
+    large = stored(counts.where("blocks > 1"))
     whole = texts.select("doc_id", "text", F.col("root").alias("place"))
     if large.isEmpty():
         return whole
     whole = texts.join(large, "root", "left_anti").select("doc_id", "text", F.col("root").alias("place"))
     sets = (texts.join(large, "root").mapInArrow(
         _sets(size), "root long, doc_id long, text string, blocks int, tokens array<long>"))
-    pivots = sets.where("doc_id = root").select("root", F.col("tokens").alias("pivot"))
-    sets = sets.join(pivots.dropDuplicates(["root"]), "root")
+    pivots = docs.join(large.select(F.col("root").alias("doc_id")), "doc_id").mapInArrow(
+        _sets(size), "doc_id long, text string, tokens array<long>")
+    pivots = stored(pivots.dropDuplicates(["doc_id"]).select(
+        F.col("doc_id").alias("root"), F.col("tokens").alias("pivot")))
+    sets = sets.join(pivots, "root")
     shared = F.size(F.array_intersect("tokens", "pivot"))
     linked = 100 * shared >= percent * (F.size("tokens") + F.size("pivot") - shared)
     block = (F.when(linked & (F.col("doc_id") != F.col("root")),
@@ -293,12 +296,12 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80,
     columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profile = cut_lineage(docs.mapInArrow(_profile(size), "doc_id long, n_shingles long, sum_a long, sum_b long"))
+    profile = stored(docs.mapInArrow(_profile(size), "doc_id long, n_shingles long, sum_a long, sum_b long"))
     met = (docs.where("doc_id is not null").mapInArrow(_keys(size, percent), "key long, doc_id long")
            .repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_meet, "a long, b long"))
-    members = cut_lineage(connected_components(met).toDF("doc_id", "root"))
+    members = stored(connected_components(met).toDF("doc_id", "root"))
     texts = docs.join(members.hint("shuffle_hash"), "doc_id").select("root", "doc_id", "text")
-    links = (_blocks(texts, members, size, percent, block_docs).repartition("place")
+    links = (_blocks(docs, texts, members, size, percent, block_docs).repartition("place")
              .sortWithinPartitions("place").mapInArrow(_link(size, percent), "a long, b long"))
     linked = connected_components(links).toDF("doc_id", "component")
     # Equal sets are one class, which has the component that any of its documents has.
