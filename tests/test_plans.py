@@ -9,6 +9,8 @@ import io
 import pytest
 
 from tests.conftest import data_dir
+from wayfare.__main__ import main
+from wayfare.operators.flows import station_slot_flow
 from wayfare.plans import alerts, ridership
 
 JOBS = {**{n: getattr(alerts, n) for n in dir(alerts) if not n.startswith("_")
@@ -51,3 +53,23 @@ def test_day_bounded_jobs_push_text_ranges_to_the_scan(spark):
     assert "PushedFilters:" in text and "GreaterThanOrEqual(tap_time,20261204)" in text
     text = plan_text(alerts.channel_entity_counts(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(alert_time,2027-01-03)" in text
+    text = plan_text(ridership.day_group_intensity(spark, data_dir("sf0.001")))
+    assert "GreaterThanOrEqual(tap_time,20261214)" in text
+
+
+@pytest.mark.parametrize("bounds,pushed", [({"begin": "2026-12-20"}, "GreaterThanOrEqual(tap_time,20261220)"),
+                                           ({"end": "2026-12-20"}, "LessThan(tap_time,20261221)")])
+def test_a_single_bound_reaches_the_scan(spark, bounds, pushed):
+    taps, codes = (spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet") for t in ("fare_taps", "station_codes"))
+    assert pushed in plan_text(station_slot_flow(taps, codes, **bounds))
+
+
+def test_holiday_dates_come_from_the_command_line(spark, tmp_path):
+    out = str(tmp_path / "out")
+    assert main(["run", "holiday_station_comparison", data_dir("sf0.01"), out,
+                 "--set", "holiday=2027-01-01", "--set", "baseline=2026-12-11,2026-12-18"]) == 0
+    got = spark.read.parquet(out)
+    want = ridership.holiday_station_comparison(spark, data_dir("sf0.01"), holiday="2027-01-01",
+                                                baseline=["2026-12-11", "2026-12-18"])
+    assert got.count() > 0 and got.exceptAll(want).isEmpty()
+    assert got.agg({"baseline_days": "max"}).first()[0] == 2

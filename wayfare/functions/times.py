@@ -106,9 +106,10 @@ def date_lit(day: str) -> Column:
 TEXT_DATE_LAYOUTS = {"compact": "%Y%m%d", "dashed": "%Y-%m-%d", "slashed": "%Y/%m/%d"}
 
 
-def text_day_range(c, begin: str, end: str, layouts=("dashed", "slashed")) -> Column:
+def text_day_range(c, begin: str | None, end: str | None, layouts=("dashed", "slashed")) -> Column:
     """Superset filter on a text time column for local dates ``begin``
-    through ``end`` (inclusive), one lexicographic range per date layout.
+    through ``end`` (inclusive), one lexicographic range per date layout. A
+    bound that is None is open.
 
     Text times in these layouts sort chronologically, so the ranges are
     exact for well-formed values; they are plain string comparisons that
@@ -117,12 +118,14 @@ def text_day_range(c, begin: str, end: str, layouts=("dashed", "slashed")) -> Co
     """
     import datetime as dt
     c = _col(c)
-    lo = dt.date.fromisoformat(begin)
-    hi = dt.date.fromisoformat(end) + dt.timedelta(days=1)
     cond = None
     for layout in layouts:
         fmt = TEXT_DATE_LAYOUTS[layout]
-        part = (c >= F.lit(lo.strftime(fmt))) & (c < F.lit(hi.strftime(fmt)))
+        part = F.lit(True)
+        if begin is not None:
+            part &= c >= F.lit(dt.date.fromisoformat(begin).strftime(fmt))
+        if end is not None:
+            part &= c < F.lit((dt.date.fromisoformat(end) + dt.timedelta(days=1)).strftime(fmt))
         cond = part if cond is None else cond | part
     return cond
 

@@ -84,7 +84,9 @@ def _on_tap_days(fare_taps: DataFrame, days=None, begin=None, end=None) -> DataF
     if _is_ingested(fare_taps):
         if days is not None:
             return fare_taps.where(F.col("day").isin([date_lit(d) for d in days]))
-        return fare_taps.where(F.col("day").between(date_lit(begin), date_lit(end)))
+        if begin is not None:
+            fare_taps = fare_taps.where(F.col("day") >= date_lit(begin))
+        return fare_taps if end is None else fare_taps.where(F.col("day") <= date_lit(end))
     if days is not None:
         return fare_taps.where(text_days("tap_time", days))
     return fare_taps.where(text_day_range("tap_time", begin, end, ("compact",)))
@@ -126,7 +128,7 @@ def station_slot_flow(fare_taps: DataFrame, station_codes: DataFrame,
                       stations: Iterable[str] | None = None, width: int = 5) -> DataFrame:
     """Entries and exits per (station, direction, slot) for an inclusive
     date range, optionally for chosen stations."""
-    if begin is not None and end is not None:
+    if begin is not None or end is not None:
         fare_taps = _on_tap_days(fare_taps, begin=begin, end=end)
     taps = metro_taps(fare_taps, station_codes)
     day = F.to_date("tap_time")
@@ -167,6 +169,7 @@ def day_group_intensity(fare_taps: DataFrame,
     """Mean daily metro entries per group of days. The group calendar is a
     parameter-sized table and is broadcast against the daily counts."""
     groups = groups or DEFAULT_DAY_GROUPS
+    fare_taps = _on_tap_days(fare_taps, sorted({d for days in groups.values() for d in days}))
     daily = (metro_taps(fare_taps, None, ENTRY_KINDS)
              .groupBy(F.to_date("tap_time").alias("day")).agg(F.count(F.lit(1)).alias("n")))
     cal = F.broadcast(_day_map(fare_taps.sparkSession, groups))

@@ -100,39 +100,39 @@ def flow_series_export(spark, root, dates=None, holidays=flows.HOLIDAYS) -> Data
                              dates, holidays)
 
 
-def holiday_station_comparison(spark, root, direction="out") -> DataFrame:
-    """Per station: holiday exits against the mean of baseline days."""
+def holiday_station_comparison(spark, root, direction="out", **days) -> DataFrame:
+    """Per station: holiday exits against the mean of baseline days; ``days`` replaces the default dates."""
     return flows.holiday_station_comparison(_t(spark, root, "fare_taps"),
-                                            _t(spark, root, "station_codes"), direction=direction)
+                                            _t(spark, root, "station_codes"), direction=direction, **days)
 
 
-def holiday_slot_comparison(spark, root, direction="out") -> DataFrame:
-    """Per station and 5-minute slot: holiday exits against baseline mean."""
+def holiday_slot_comparison(spark, root, direction="out", **days) -> DataFrame:
+    """Per station and 5-minute slot: holiday exits against baseline mean; ``days`` replaces the default dates."""
     return flows.holiday_slot_comparison(_t(spark, root, "fare_taps"),
-                                         _t(spark, root, "station_codes"), direction=direction)
+                                         _t(spark, root, "station_codes"), direction=direction, **days)
 
 
-def holiday_forecast(spark, root, direction="out", width=5, network=False) -> DataFrame:
-    """Holiday forecast per station and slot from last holiday and level change."""
+def holiday_forecast(spark, root, direction="out", width=5, network=False, **days) -> DataFrame:
+    """Holiday forecast per station and slot from last holiday and level change; ``days`` replaces the default dates."""
     return flows.holiday_forecast(_t(spark, root, "fare_taps"), _t(spark, root, "station_codes"),
-                                  direction=direction, width=width, network=network)
+                                  direction=direction, width=width, network=network, **days)
 
 
-def holiday_forecast_pooled(spark, root) -> DataFrame:
-    """Pooled-baseline holiday forecast per station and slot."""
+def holiday_forecast_pooled(spark, root, **days) -> DataFrame:
+    """Pooled-baseline holiday forecast per station and slot; ``days`` replaces the default dates."""
     return flows.holiday_forecast_pooled(_t(spark, root, "fare_taps"),
-                                         _t(spark, root, "station_codes"))
+                                         _t(spark, root, "station_codes"), **days)
 
 
-def holiday_forecast_uplift(spark, root) -> DataFrame:
-    """Uplift-first holiday forecast per station and slot."""
+def holiday_forecast_uplift(spark, root, **days) -> DataFrame:
+    """Uplift-first holiday forecast per station and slot; ``days`` replaces the default dates."""
     return flows.holiday_forecast_uplift(_t(spark, root, "fare_taps"),
-                                         _t(spark, root, "station_codes"))
+                                         _t(spark, root, "station_codes"), **days)
 
 
-def forecast_sheet(spark, root) -> DataFrame:
-    """Holiday counts, baselines and forecasts for entries and exits per slot."""
-    return flows.forecast_sheet(_t(spark, root, "fare_taps"), _t(spark, root, "station_codes"))
+def forecast_sheet(spark, root, **days) -> DataFrame:
+    """Holiday counts, baselines and forecasts for entries and exits per slot; ``days`` replaces the default dates."""
+    return flows.forecast_sheet(_t(spark, root, "fare_taps"), _t(spark, root, "station_codes"), **days)
 
 
 def station_entry_peak_hours(spark, root, dates=None) -> DataFrame:
