@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import as_multiset, data_dir
 from wayfare.operators import anchors
 from wayfare.plans import exports, ridership
+from wayfare.streaming.counts import compact_upsert_log
 
 
 def test_daily_boardings_match_across_midnight(spark):
@@ -84,3 +85,11 @@ def test_entries_and_exits_as_two_outputs_and_series_per_day_type(spark):
             with open(f) as fh:
                 stamps += [line.split(",")[1] for line in fh.read().splitlines()[1:]]
         assert stamps == sorted(stamps)
+
+
+def test_compacted_log_has_the_newest_row_of_each_key(spark, tmp_path):
+    log, table = str(tmp_path / "log"), str(tmp_path / "table")
+    for batch, rows in enumerate([[("a", 1), ("b", 5)], [("a", 3)], [("c", None)]]):
+        spark.createDataFrame(rows, "station string, n long").write.parquet(f"{log}/batch={batch}")
+    compact_upsert_log(spark, log, table, ["station"], ["n"])
+    assert sorted(map(tuple, spark.read.parquet(table).collect())) == [("a", 3), ("b", 5), ("c", None)]

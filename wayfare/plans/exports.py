@@ -207,10 +207,10 @@ def transfer_matrix(spark, root, out: str) -> None:
 def feed_line_checks(spark, root, out: str) -> None:
     """Accepted lines per feed, and rejected lines with their reason."""
     checked = cleaning.validate_feed_lines(read_table(spark, root, "feed_lines"))
-    (checked.where("ok").select("feed", "file_name", "line_no", "line").write.mode("overwrite")
+    (checked.where("ok").select("feed", "file_name", "line_no", "line").write
      .partitionBy("feed").parquet(f"{out}/accepted"))
     (checked.where(~F.col("ok")).select("feed", "file_name", "line_no", "line", "n_fields", "reason")
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+     .write.parquet(f"{out}/quarantine"))
 
 
 def mileage(spark, root, out: str, vehicles=None, days=None) -> None:

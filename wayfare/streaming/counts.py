@@ -120,6 +120,6 @@ def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str],
 
 def compact_upsert_log(spark: SparkSession, table_path: str, compacted_path: str,
                        keys: Sequence[str], values: Sequence[str]) -> None:
-    """Write the current result of an upsert log as a plain table; a
+    """Write the current result of an upsert log as a new plain table; a
     scheduler can then point readers at it and retire old batch folders."""
-    read_latest(spark, table_path, keys, values).write.mode("overwrite").parquet(compacted_path)
+    read_latest(spark, table_path, keys, values).write.parquet(compacted_path)
