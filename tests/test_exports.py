@@ -15,7 +15,7 @@ from wayfare.streaming.counts import compact_upsert_log
 
 def test_daily_boardings_match_across_midnight(spark):
     root = data_dir("sf0.01")
-    out = tempfile.mkdtemp(prefix="wayfare-exp-")
+    out = tempfile.mkdtemp(prefix="wayfare-exp-") + "/out"
     days = ["2026-12-10", "2026-12-11"]
     for d in days:
         exports.daily_bus_boardings(spark, root, f"{out}/boardings", [d])
@@ -28,7 +28,7 @@ def test_daily_boardings_match_across_midnight(spark):
 
 def test_monthly_anchors_from_daily_folders(spark):
     root = data_dir("sf0.01")
-    out = tempfile.mkdtemp(prefix="wayfare-exp-")
+    out = tempfile.mkdtemp(prefix="wayfare-exp-") + "/out"
     days = [f"2026-12-{d:02d}" for d in range(1, 32)] + [f"2027-01-0{d}" for d in range(1, 5)]
     exports.daily_bus_boardings(spark, root, f"{out}/boardings", days)
     exports.daily_anchor_candidates(spark, root, f"{out}/boardings", f"{out}/candidates", days)
@@ -43,7 +43,7 @@ def test_monthly_anchors_from_daily_folders(spark):
 
 def test_per_station_files_and_quarantine(spark):
     root = data_dir("sf0.01")
-    out = tempfile.mkdtemp(prefix="wayfare-exp-")
+    out = tempfile.mkdtemp(prefix="wayfare-exp-") + "/out"
     exports.gate_reconciliation(spark, root, f"{out}/gates")
     assert glob.glob(f"{out}/gates/station_code=*/part-*")
     exports.feed_line_checks(spark, root, f"{out}/lines")
@@ -58,7 +58,7 @@ def test_per_station_files_and_quarantine(spark):
 
 def test_theft_extract_outputs(spark):
     root = data_dir("sf0.01")
-    out = tempfile.mkdtemp(prefix="wayfare-exp-")
+    out = tempfile.mkdtemp(prefix="wayfare-exp-") + "/out"
     alerts = spark.read.parquet(f"{root}/alerts.parquet")
     alerts.select("alert_id", "entity_id", "category", "station_name", "alert_time") \
         .write.option("header", True).csv(f"{out}/extract")
@@ -73,7 +73,7 @@ def test_theft_extract_outputs(spark):
 
 def test_entries_and_exits_as_two_outputs_and_series_per_day_type(spark):
     root = data_dir("sf0.01")
-    out = tempfile.mkdtemp(prefix="wayfare-exp-")
+    out = tempfile.mkdtemp(prefix="wayfare-exp-") + "/out"
     exports.station_slot_flows(spark, root, f"{out}/slots", "2026-12-10", "2026-12-12")
     assert sorted(p.split("=")[-1] for p in glob.glob(f"{out}/slots/direction=*")) == ["in", "out"]
     exports.flow_series(spark, root, f"{out}/series")

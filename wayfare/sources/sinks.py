@@ -21,7 +21,7 @@ def _as_text(df: DataFrame) -> DataFrame:
 
 def write_delimited(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                     header: bool = False, sep: str = ",", single_file: bool = False,
-                    mode: str = "overwrite") -> None:
+                    mode: str = "errorifexists") -> None:
     """Headerless (or headed) delimited text, optionally one folder per value
     of ``partition_by``. ``single_file`` funnels the rows through one task
     and is meant for small results such as reports."""
@@ -44,7 +44,7 @@ def write_per_key(df: DataFrame, key: str, order: Sequence[str], path: str,
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sorted_df = (_as_text(df.repartition(n, key)
                           .sortWithinPartitions(key, *order)))
-    (sorted_df.write.mode("overwrite").option("header", header)
+    (sorted_df.write.option("header", header)
      .partitionBy(key).csv(path))
 
 
@@ -85,4 +85,4 @@ def write_report(report: DataFrame, path: str) -> None:
     """Write the report's lines in order; part files taken in name order
     give the whole report (a small report is a single part file)."""
     (report.orderBy("section_no", "line_no").select("line")
-     .write.mode("overwrite").text(path))
+     .write.text(path))
