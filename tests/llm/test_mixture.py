@@ -60,6 +60,12 @@ def test_each_leaf_reads_whole_passes_and_a_prefix(spark):
     assert sorted((r.epoch, r.row.doc_id) for r in again) == sorted((r.epoch, r.row.doc_id) for r in got)
 
 
+def test_sources_at_their_target_weights_keep_every_document(spark):
+    rows = [(i, "w " * (1 + i // 4 % 9), "en", f"src{i % 4}") for i in range(720)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r.row.doc_id for r in mix(docs, source_domain(2)).collect()) == list(range(720))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, None, None), (1, "", "en", "s"), (1, "", "en", "s")],
                                  "doc_id long, text string, lang string, source string")

@@ -82,7 +82,7 @@ def leaf_budgets(leaves: DataFrame, share: float, max_epochs: float, even: float
     return budgets.select(*LEVELS, "tokens", "budget")
 
 
-def mix(docs: DataFrame, domain: Column, share: float = 0.8, max_epochs: float = 2.0, even: float = 0.7,
+def mix(docs: DataFrame, domain: Column, share: float = 1.0, max_epochs: float = 2.0, even: float = 0.7,
         weights: dict | None = None, seed: int = 1, tokens: Column | None = None) -> DataFrame:
     """The mixture: one struct ``row`` with the columns of ``docs`` for each
     time a document is read, with ``domain``, ``tokens`` and ``epoch`` from 0.
