@@ -60,6 +60,15 @@ def test_equals_all_pairs(spark, size, percent, block):
     assert got == direct(rows, size, percent)
 
 
+@pytest.mark.parametrize("size,percent,words", [(3, 90, 11), (5, 80, 8)])
+def test_short_text_meets_the_same_text_with_one_more_word(spark, size, percent, words):
+    text = " ".join(f"w{i}" for i in range(words))
+    rows = [(1, text), (2, text + " end"), (3, "other words"), (4, "start " + text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_near_copies(docs, size, percent).collect()}
+    assert got == direct(rows, size, percent) and got[2][1] == got[4][1] == 1
+
+
 def test_one_of_each_stays(spark):
     rows = sample()
     want = sorted(i for i, (_, c) in direct(rows, 5, 80).items() if i == c)

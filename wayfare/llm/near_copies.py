@@ -91,7 +91,8 @@ def meeting_keys(h, count, percent):
     first = np.cumsum(count) - count
     rows, keys = [], []
     least = -(-count * percent // 100)                       # smallest similar set
-    small = np.flatnonzero((least < SMALL_SET) & (count > least))
+    # A set meets one that is smaller, or larger by a shingle at least.
+    small = np.flatnonzero((least < SMALL_SET) & (100 * count >= percent * (count + 1)))
     prefix = (count - least + 1)[small]
     rows.append(np.repeat(small, prefix))
     keys.append(h[ranges(first[small], prefix)])
