@@ -62,6 +62,14 @@ def test_clean_documents_stay(spark):
     assert sorted(r.doc_id for r in left) == sorted(2 * [d for d, f in found.items() if not f[1]])
 
 
+def test_rows_without_an_id_are_searched(spark):
+    items = spark.createDataFrame([(1, "a b c d e f g h i j")], "item_id long, text string")
+    docs = spark.createDataFrame([(None, "so a b c d e f g h i j."), (1, "clean")], "doc_id long, text string")
+    got = {r.doc_id: ([tuple(s) for s in r.spans], r["items"]) for r in find_passages(docs, items).collect()}
+    assert got == {None: ([(1, 11)], ["1"]), 1: ([], [])}
+    assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [1]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some words")], "item_id long, text string")

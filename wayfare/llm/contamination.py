@@ -101,8 +101,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         F.max("n_words").alias("n_words"), F.coalesce(F.max("found"), F.lit(False)).alias("found")))
 
     sizes = [*short, window]
+    found = status.where("found").select(F.col("doc_id").alias("found_id"))
     hit = (docs.select("doc_id", "text")
-           .join(status.where("found").select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+           .join(found.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("found_id")), "left_semi")
            .select("doc_id", words().alias("words")))
     # explode() would also filter by the array's size, and the optimizer would
     # then split the text again for every window; explode_outer() does not.
@@ -111,10 +112,10 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
                    .select("item_id", "w.window").distinct())
     hits = (hit.select("doc_id", "w.*").join(known, "window")
             .groupBy("doc_id", "begin", "end").agg(F.collect_set("item_id").alias("items"))
-            .groupBy("doc_id").agg(
+            .groupBy(F.col("doc_id").alias("hit_id")).agg(
                 F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("places"),
                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
-    return status.join(hits, "doc_id", "left").select(
+    return status.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"),
         F.coalesce(_merged("places"), _merged(F.array())).alias("spans"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
