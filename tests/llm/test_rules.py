@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from wayfare.llm import rules
 from wayfare.llm.rules import learn_rules, rule_decisions, text_statistics
 from tests.conftest import data_dir
 
@@ -19,7 +22,9 @@ def direct(text):
             len(lines) - len(set(lines)), len(hit))
 
 
-def test_statistics(spark):
+@pytest.mark.parametrize("bits", [rules.POSITION_BITS, 3])
+def test_statistics(spark, monkeypatch, bits):
+    monkeypatch.setattr(rules, "POSITION_BITS", bits)
     rng = random.Random(1)
     texts = [None, "", " ", "a", "a b", "a a a a", "é#|<\n\n \nx\nx\r\nx", "a b c a b c a"]
     texts += ["".join(rng.choice(["a", "b", "ü", "#"]) + rng.choice([" ", "\n", "\t\v"])

@@ -61,9 +61,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     df = df.select(*counts, "g", F.sort_array(keyed).alias("keys"))
     df = df.select(*counts, "g", F.filter("keys", lambda k, i: (F.get("keys", i + 1) <= k.bitwiseOR(F.lit(low)))
                                           | (F.get("keys", i - 1) >= k.bitwiseAND(F.lit(~low)))).alias("near"))
-    df = df.select(*counts, F.transform("near", lambda k: F.struct(
+    # The low bits cannot number the windows of a longer text, so all of those are compared whole.
+    df = df.select(*counts, F.when(F.size("g") <= low + 1, F.transform("near", lambda k: F.struct(
         F.get("g", k.bitwiseAND(F.lit(low)).cast("int")).alias("g"),
-        k.bitwiseAND(F.lit(low)).cast("int").alias("at"))).alias("near"))
+        k.bitwiseAND(F.lit(low)).cast("int").alias("at")))).otherwise(
+        F.transform("g", lambda g, i: F.struct(g.alias("g"), i.alias("at")))).alias("near"))
     df = df.select(*counts, F.sort_array("near").alias("near"))
     df = df.select(*counts, F.sort_array(F.transform(F.filter(
         "near", lambda w, i: (F.get("near", i + 1)["g"] == w["g"]) | (F.get("near", i - 1)["g"] == w["g"])),
