@@ -33,7 +33,7 @@ def test_plate_normalisation(spark):
     rows = [("B 12345",), ("BS12345D",), ("1234D",), ("123",), (None,), ("null",), ("QX-B10231",)]
     df = spark.createDataFrame(rows, "p string")
     got = [r[0] for r in df.select(normalize_plate("p")).collect()]
-    assert got == ["粤B12345", "粤B12345D", "粤B1234D", "123", None, None, "粤B10231"]
+    assert got == ["粤B12345", "粤B12345D", "1234D", "123", None, None, "粤B10231"]
 
 
 def test_parsing_ignores_session_time_zone(spark):

@@ -56,6 +56,19 @@ def test_per_station_files_and_quarantine(spark):
     assert pairs.count() > 0
 
 
+def test_one_day_of_transfers_has_taps_without_an_export_day(spark, tmp_path):
+    root, day = data_dir("sf0.01"), "2026-12-21"
+    for table in ("fare_taps", "feed_lines", "station_codes"):
+        rows = spark.read.parquet(f"{root}/{table}.parquet")
+        if table == "fare_taps":
+            rows = rows.withColumn("export_day", F.lit(None).cast("string"))
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    exports.transfers(spark, str(tmp_path), f"{tmp_path}/out", day)
+    got = spark.read.option("header", True).csv(f"{tmp_path}/out/pairs")
+    want = ridership.transfer_flows(spark, root).where(F.to_date("from_time") == day)
+    assert got.count() == want.count() > 0
+
+
 def test_theft_extract_outputs(spark):
     root = data_dir("sf0.01")
     out = tempfile.mkdtemp(prefix="wayfare-exp-") + "/out"

@@ -66,6 +66,15 @@ def test_entry_stream_counts_each_tap_once(spark):
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
 
 
+def test_feeds_stream_from_a_file_and_from_a_folder_of_part_files(spark):
+    root = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="wayfare-stream-")
+    for table in ("alerts", "telemetry"):
+        read_table(spark, root, table).repartition(3).write.parquet(f"{work}/{table}.parquet")
+    for job in (streams.alert_count_stream, streams.device_latency_stream):
+        assert as_multiset(job(spark, work).collect()) == as_multiset(job(spark, root).collect())
+
+
 def test_latency_stream_matches_batch(spark):
     root = data_dir("sf0.01")
     work = tempfile.mkdtemp(prefix="wayfare-stream-")

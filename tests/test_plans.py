@@ -9,17 +9,15 @@ import io
 import pytest
 
 from tests.conftest import data_dir
+from wayfare import jobs
 from wayfare.__main__ import main
 from wayfare.operators.flows import station_slot_flow
 from wayfare.plans import alerts, ridership
 
-JOBS = {**{n: getattr(alerts, n) for n in dir(alerts) if not n.startswith("_")
-           and callable(getattr(alerts, n)) and getattr(getattr(alerts, n), "__module__", "")
-           == alerts.__name__ and n != "registry_entries"},
-        **{n: getattr(ridership, n) for n in dir(ridership) if not n.startswith("_")
-           and callable(getattr(ridership, n)) and getattr(getattr(ridership, n), "__module__", "")
-           == ridership.__name__ and n not in ("boardings", "monthly_home_work_anchors",
-                                                 "daily_anchor_candidates", "long_gap_links")}}
+# These plan their later steps from a written table.
+WRITING = {"first_boardings", "monthly_home_work_anchors", "daily_anchor_candidates", "long_gap_links"}
+JOBS = {name: job for name, job in jobs.catalogue().items()
+        if name in {*vars(alerts), *vars(ridership)} - WRITING}
 
 
 def plan_text(df) -> str:
@@ -43,6 +41,11 @@ def test_scan_reads_only_needed_columns_with_pushed_filter(spark):
     assert "PushedFilters: [In(kind," in text
 
 
+@pytest.mark.parametrize("name", ["vehicle_mileage", "drop_repeated_readings", "metro_trips"])
+def test_neighbour_lookups_read_their_feed_once(spark, name):
+    assert plan_text(JOBS[name](spark, data_dir("sf0.001"))).count(") Scan parquet") == 1
+
+
 def test_alert_scan_is_pruned(spark):
     text = plan_text(alerts.alerts_by_category_day(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<alert_id:bigint,category:string,alert_time:string>" in text

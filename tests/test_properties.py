@@ -121,8 +121,8 @@ def test_bounded_next_equals_brute_force(spark):
     from wayfare.functions.sequence import attach_next_within
     rows = _random_events(13, n=500)
     df = spark.createDataFrame(rows, "k string, t timestamp_ntz, id bigint, v int")
-    for gap in (600, 1800):
-        got = attach_next_within(df, ["k"], ["t", "id"], ["v"], "n", "t", gap, bucket_gaps=2)
+    for gap, width in ((600, 60), (1800, 60), (1800, 7200)):
+        got = attach_next_within(df, ["k"], ["t", "id"], ["v"], "n", "t", gap, bucket_seconds=width)
         got = {r.id: (r.n.id if r.n else None) for r in got.collect()}
         expected = {}
         by_key = {}

@@ -6,7 +6,8 @@ large share of all rows, so here each group is split into time buckets: the
 window runs per (group, bucket), and the first (or last) row of a bucket
 takes its neighbour from the edge row of the nearest non-empty bucket before
 (or after) it. The edge rows are one per bucket, so their own window over a
-group's buckets stays small.
+group's buckets stays small. Both windows pass over the same rows, so the
+input is read once.
 """
 
 from __future__ import annotations
@@ -49,55 +50,33 @@ def attach_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         w = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumn(name, shift(row).over(w))
 
-    b = "__bucket"
-    w = Window.partitionBy(*keys, b).orderBy(*order)
-    other = F.lead if side == "prev" else F.lag
-    # One window pass gives the in-bucket neighbour and marks the bucket's
-    # last (for prev) or first (for next) row. The edge rows feed a window
-    # over buckets; both branches start from the same shuffle, which Spark
-    # reuses, so the input is computed once.
-    win = (df.withColumn(b, bucket)
-           .withColumn(name, shift(row).over(w))
-           .withColumn("__edge", other(F.lit(1)).over(w).isNull()))
-    edges = win.where("__edge").select(*keys, b, row.alias("__row"))
-    across = edges.select(
-        *keys, b,
-        shift("__row").over(Window.partitionBy(*keys).orderBy(b)).alias("__fallback"))
-    return (win.join(across, on=keys + [b], how="left")
-            .withColumn(name, F.coalesce(F.col(name), F.col("__fallback")))
-            .drop(b, "__edge", "__fallback"))
+    inside = Window.partitionBy(*keys, "__bucket").orderBy(*order)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    far_end = (F.last if side == "prev" else F.first)(row).over(whole)
+    # A bucket's outermost row has no neighbour inside. These rows meet in a
+    # window of their own, where each brings the far end of its bucket along.
+    outermost = F.col(name).isNull()
+    across = Window.partitionBy(*keys, "__inner").orderBy("__bucket")
+    return (df.withColumn("__bucket", bucket)
+            .withColumn(name, shift(row).over(inside)).withColumn("__end", far_end)
+            .withColumn("__inner", F.when(~outermost, F.col("__bucket")))
+            .withColumn("__end", F.when(outermost, F.col("__end")))
+            .withColumn("__end", shift("__end").over(across))
+            .withColumn(name, F.coalesce(F.col(name), F.col("__end")))
+            .drop("__bucket", "__end", "__inner"))
 
 
 def attach_next_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                        payload: Sequence[str], name: str, ts: str, max_gap_seconds: int,
-                       bucket_gaps: int = 2) -> DataFrame:
+                       bucket_seconds: int = 60) -> DataFrame:
     """Add column ``name``: the next row of the same ``keys`` group (struct of
     ``order`` + ``payload``) when it lies at most ``max_gap_seconds`` after
     this row's ``ts``; NULL when the next row is farther or absent.
 
-    Rows are cut into time buckets ``bucket_gaps`` gaps wide. A row within
-    one gap of its bucket's start is also copied into the previous bucket,
-    so every partition holds each row's possible successors; one window pass
-    finds them and the copies are then dropped. One shuffle, no joins, and
-    a hot group is split into many buckets.
+    ``order`` starts with ``ts``. What one task holds of a group is set by
+    ``bucket_seconds``, not by the gap, so a card that is used all the time
+    is spread over many tasks.
     """
-    keys, order, payload = list(keys), list(order), list(payload)
-    width = bucket_gaps * max_gap_seconds
-    secs = F.timestamp_diff("SECOND", ntz_epoch(), F.col(ts))
-    home = F.floor(secs / F.lit(width)).cast("long")
-    offset = secs - home * F.lit(width)
-    b, own = "__bucket", "__own"
-    copies = F.when(offset < max_gap_seconds,
-                    F.array(F.struct(home.alias("b"), F.lit(True).alias("own")),
-                            F.struct((home - 1).alias("b"), F.lit(False).alias("own")))) \
-        .otherwise(F.array(F.struct(home.alias("b"), F.lit(True).alias("own"))))
-    placed = (df.withColumn("__copy", F.explode(copies))
-              .withColumn(b, F.col("__copy.b")).withColumn(own, F.col("__copy.own"))
-              .drop("__copy"))
-    row = F.struct(*[F.col(c) for c in order + payload])
-    w = Window.partitionBy(*keys, b).orderBy(*order)
+    found = attach_neighbour(df, keys, order, payload, name, "next", time_bucket(ts, bucket_seconds))
     gap = F.timestamp_diff("SECOND", F.col(ts), F.col(name).getField(ts))
-    return (placed.withColumn(name, F.lead(row).over(w))
-            .where(F.col(own))
-            .withColumn(name, F.when(gap <= max_gap_seconds, F.col(name)))
-            .drop(b, own))
+    return found.withColumn(name, F.when(gap <= max_gap_seconds, F.col(name)))

@@ -32,7 +32,7 @@ def normalize_plate(c) -> Column:
     """Vehicle plate as a join key.
 
     Spaces are removed. A plate ending in ``D`` with at least 6 characters
-    keeps its last 6, otherwise a plate with at least 5 characters keeps its
+    keeps its last 6, one with another ending and at least 5 characters its
     last 5, each behind the region prefix; shorter plates stay as they are.
     The text ``null`` is missing.
     """
@@ -40,7 +40,7 @@ def normalize_plate(c) -> Column:
     p = F.regexp_replace(raw, " ", "")
     n = F.length(p)
     return (F.when(p.endswith("D") & (n >= 6), F.concat(F.lit(PLATE_PREFIX), F.right(p, F.lit(6))))
-             .when(n >= 5, F.concat(F.lit(PLATE_PREFIX), F.right(p, F.lit(5))))
+             .when(~p.endswith("D") & (n >= 5), F.concat(F.lit(PLATE_PREFIX), F.right(p, F.lit(5))))
              .otherwise(p))
 
 

@@ -352,9 +352,3 @@ def validate_records(lines: DataFrame, sep: str = ",", exact: tuple[int, ...] |
 
 # Time format of the second city's gate feed, e.g. ``DEC 11 2018 12:12:21:000AM``.
 GATE_FEED_TIME_FORMAT = "MMM d yyyy h:mm:ss:SSSa"
-
-
-def normalize_vehicle_ids(df: DataFrame, column: str) -> DataFrame:
-    """Replace a raw plate column by the normalised vehicle id (join key)."""
-    from wayfare.functions.text import normalize_plate
-    return df.withColumn(column, normalize_plate(column))

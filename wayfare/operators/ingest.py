@@ -121,5 +121,7 @@ def ingest_fare_taps(fare_taps: DataFrame, station_codes: DataFrame, table_path:
 def _read_if_present(spark, path: str):
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

@@ -16,6 +16,9 @@ from wayfare.operators.flows import hhmm, metro_taps, peak_hours
 
 # ---------------------------------------------------------------- sections
 
+#: Station names that the operations feed misspells, with the listed name.
+NAME_ALIASES = {"Fåvnen Terrace": "Fånven Terrace"}
+
 
 def typed_section_readings(section_readings: DataFrame) -> DataFrame:
     return (section_readings
@@ -66,13 +69,12 @@ def settlement_sections(settlement_lines: DataFrame, station_codes: DataFrame) -
 
 
 def ops_sections(section_readings: DataFrame, station_codes: DataFrame,
-                 aliases: Mapping[str, str] | None = None) -> DataFrame:
+                 aliases: Mapping[str, str] = NAME_ALIASES) -> DataFrame:
     """Operations-feed readings reduced to changes, with names corrected by
     ``aliases`` and mapped to station codes by exact current name."""
     readings = drop_repeated_readings(typed_section_readings(section_readings))
     if aliases:
-        for col in ("from_name", "to_name"):
-            readings = readings.replace(dict(aliases), subset=[col])
+        readings = readings.replace(dict(aliases), subset=["from_name", "to_name"])
     names = current_stations(station_codes).select("station_code", "station_name")
     a = F.broadcast(names.select(F.col("station_name").alias("from_name"),
                                  F.col("station_code").alias("from_code")))
@@ -195,24 +197,6 @@ def vehicle_mileage(fixes: DataFrame) -> DataFrame:
             .agg(F.sum(leg.cast("decimal(18,3)")).cast("decimal(18,3)").alias("km")))
 
 
-def decode_settlement_slots(settlement_lines: DataFrame, station_codes: DataFrame) -> DataFrame:
-    """Settlement lines as (from_code, to_code, ts, flow); see
-    :func:`settlement_sections`."""
-    return settlement_sections(settlement_lines, station_codes)
-
-
-def resolve_section_ids(section_readings: DataFrame, station_codes: DataFrame,
-                        aliases: Mapping[str, str] | None = None) -> DataFrame:
-    """Section readings with both ends mapped to station codes; see
-    :func:`ops_sections`."""
-    return ops_sections(section_readings, station_codes, aliases)
-
-
-def reconcile_gate_counts(fare_taps: DataFrame, gate_counts: DataFrame,
-                          station_codes: DataFrame) -> DataFrame:
-    return gate_count_reconciliation(fare_taps, gate_counts, station_codes)
-
-
 def gate_fault_summary(gate_counts: DataFrame) -> DataFrame:
     """Faulty gate-device reports per station and day: device-slots
     reported, those with status 'fault', devices reporting, devices with at

@@ -1,12 +1,9 @@
 """Per-card tap sequences: trips, legs, transfers and anchor candidates.
 
-Neighbour lookups never partition by card alone, so a test card or heavy
-commuter holding a large share of all taps is split into many window
-partitions. Pairs with a bounded gap (trips, legs, transfers) use
-:func:`wayfare.functions.sequence.attach_next_within` (time buckets with a
-one-gap halo, one shuffle); lookups without a bound (the previous boarding
-of the day) use :func:`wayfare.functions.sequence.attach_neighbour` (hourly
-buckets linked by their edge rows).
+Neighbour lookups never partition by card alone: they run in short time
+buckets that are linked by their outermost rows
+(:mod:`wayfare.functions.sequence`), so a test card that holds a large share
+of all taps is split into many window partitions.
 """
 
 from __future__ import annotations
@@ -256,25 +253,12 @@ def first_boardings(boardings: DataFrame) -> DataFrame:
             .agg(first.alias("f")).select("card_id", "day", "f.*"))
 
 
-def clean_bus_trips(trip_lines: DataFrame) -> DataFrame:
-    """Bus trips from validated export lines; see :func:`bus_trip_events`."""
-    return bus_trip_events(trip_lines)
-
-
 def long_gap_boardings(boardings: DataFrame, min_gap: int = THREE_HOURS) -> DataFrame:
     """Work candidates only: boardings at least ``min_gap`` after the
     previous boarding of the same card-day, with the gap."""
     return anchor_candidates(boardings, min_gap).where(F.col("role") == "work")
 
 
-def metro_to_bus_transfers(metro: DataFrame, trips: DataFrame) -> DataFrame:
-    return transfer_pairs(metro, trips).where(F.col("direction") == "metro_to_bus")
-
-
-def bus_to_metro_transfers(metro: DataFrame, trips: DataFrame) -> DataFrame:
-    return transfer_pairs(metro, trips).where(F.col("direction") == "bus_to_metro")
-
-
 def od_matrix(trips: DataFrame) -> DataFrame:
     """Metro origin-destination matrix: trips and distinct cards per entry
     date and (entry station, exit station), with the mean trip time."""

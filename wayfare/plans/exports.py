@@ -2,8 +2,8 @@
 
 Each function takes the input folder, an output folder and the job's
 parameters, writes with the sinks in :mod:`wayfare.sources.sinks`, and
-returns nothing. Per-key files are range-partitioned on (key, order), so a
-busy station is written by several tasks rather than one.
+returns nothing. Per-key files hold a key's rows in order and are written by
+one task for each key.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.times import date_lit, parse_tap_time
 from wayfare.operators import alerts as A
 from wayfare.operators import anchors, boarding, cleaning, flows, network, sequences
+from wayfare.operators.ingest import rows_of_exports
 from wayfare.plans import alerts as alert_jobs
 from wayfare.plans import ridership
 from wayfare.sources.sinks import write_delimited, write_per_key
@@ -83,7 +84,7 @@ def transfers(spark, root, out: str, day: str | None = None) -> None:
     and counts per metro station, per hour and per station pair."""
     taps = read_table(spark, root, "fare_taps")
     if day is not None:
-        taps = taps.where(F.col("export_day") == day.replace("-", ""))
+        taps = rows_of_exports(taps, [day.replace("-", "")])
     lines = cleaning.validate_feed_lines(
         read_table(spark, root, "feed_lines").where(F.col("feed") == "bus_trips"))
     if day is not None:
@@ -149,7 +150,8 @@ def gate_reconciliation(spark, root, out: str) -> None:
                   ["slot_start"], out)
 
 
-def section_profiles(spark, root, out: str, begin: str, end: str, aliases=None) -> None:
+def section_profiles(spark, root, out: str, begin: str, end: str,
+                     aliases=network.NAME_ALIASES) -> None:
     """Both section feeds for one date range, each profile as delimited text."""
     codes = read_table(spark, root, "station_codes")
     readings = read_table(spark, root, "section_readings")

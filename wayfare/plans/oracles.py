@@ -717,7 +717,7 @@ def _plate(col: str) -> str:
     p = f"replace(CASE WHEN {col} IN ('', 'null') THEN NULL ELSE {col} END, ' ', '')"
     return (f"CASE WHEN {p} IS NULL THEN NULL "
             f"WHEN suffix({p}, 'D') AND length({p}) >= 6 THEN '粤B' || right({p}, 6) "
-            f"WHEN length({p}) >= 5 THEN '粤B' || right({p}, 5) ELSE {p} END")
+            f"WHEN NOT suffix({p}, 'D') AND length({p}) >= 5 THEN '粤B' || right({p}, 5) ELSE {p} END")
 
 
 def _blank(col: str) -> str:
@@ -1040,8 +1040,9 @@ kept AS (
 ),
 ops AS (
   SELECT a.station_code AS from_code, b.station_code AS to_code, k.ts, k.flow
-  FROM kept k JOIN stations a ON a.station_name = k.from_name
-  JOIN stations b ON b.station_name = k.to_name
+  FROM kept k
+  JOIN stations a ON a.station_name = replace(k.from_name, 'Fåvnen Terrace', 'Fånven Terrace')
+  JOIN stations b ON b.station_name = replace(k.to_name, 'Fåvnen Terrace', 'Fånven Terrace')
 ),
 pos AS (SELECT station_code, row_number() OVER (ORDER BY station_code) - 1 AS p FROM stations),
 sl AS (

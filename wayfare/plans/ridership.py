@@ -100,39 +100,47 @@ def flow_series_export(spark, root, dates=None, holidays=flows.HOLIDAYS) -> Data
                              dates, holidays)
 
 
-def holiday_station_comparison(spark, root, direction="out", **days) -> DataFrame:
-    """Per station: holiday exits against the mean of baseline days; ``days`` replaces the default dates."""
-    return flows.holiday_station_comparison(_t(spark, root, "fare_taps"),
-                                            _t(spark, root, "station_codes"), direction=direction, **days)
+def holiday_station_comparison(spark, root, direction="out", holiday=flows.FORECAST_DAYS["holiday"],
+                               baseline=flows.FORECAST_DAYS["old"]) -> DataFrame:
+    """Per station: holiday exits against the mean of baseline days."""
+    return flows.holiday_station_comparison(_t(spark, root, "fare_taps"), _t(spark, root, "station_codes"),
+                                            holiday, baseline, direction)
 
 
-def holiday_slot_comparison(spark, root, direction="out", **days) -> DataFrame:
-    """Per station and 5-minute slot: holiday exits against baseline mean; ``days`` replaces the default dates."""
-    return flows.holiday_slot_comparison(_t(spark, root, "fare_taps"),
-                                         _t(spark, root, "station_codes"), direction=direction, **days)
+def holiday_slot_comparison(spark, root, direction="out", holiday=flows.FORECAST_DAYS["holiday"],
+                            baseline=flows.FORECAST_DAYS["old"]) -> DataFrame:
+    """Per station and 5-minute slot: holiday exits against baseline mean."""
+    return flows.holiday_slot_comparison(_t(spark, root, "fare_taps"), _t(spark, root, "station_codes"),
+                                         holiday, baseline, direction)
 
 
-def holiday_forecast(spark, root, direction="out", width=5, network=False, **days) -> DataFrame:
-    """Holiday forecast per station and slot from last holiday and level change; ``days`` replaces the default dates."""
+def holiday_forecast(spark, root, direction="out", width=5, network=False,
+                     holiday=flows.FORECAST_DAYS["holiday"], old=flows.FORECAST_DAYS["old"],
+                     new=flows.FORECAST_DAYS["new"]) -> DataFrame:
+    """Holiday forecast per station and slot from last holiday and level change."""
     return flows.holiday_forecast(_t(spark, root, "fare_taps"), _t(spark, root, "station_codes"),
-                                  direction=direction, width=width, network=network, **days)
+                                  holiday, old, new, direction, width, network)
 
 
-def holiday_forecast_pooled(spark, root, **days) -> DataFrame:
-    """Pooled-baseline holiday forecast per station and slot; ``days`` replaces the default dates."""
-    return flows.holiday_forecast_pooled(_t(spark, root, "fare_taps"),
-                                         _t(spark, root, "station_codes"), **days)
+def holiday_forecast_pooled(spark, root, o1="2026-12-04", o2="2026-12-18",
+                            holiday=flows.FORECAST_DAYS["holiday"], new="2026-12-28") -> DataFrame:
+    """Pooled-baseline holiday forecast per station and slot."""
+    return flows.holiday_forecast_pooled(_t(spark, root, "fare_taps"), _t(spark, root, "station_codes"),
+                                         o1, o2, holiday, new)
 
 
-def holiday_forecast_uplift(spark, root, **days) -> DataFrame:
-    """Uplift-first holiday forecast per station and slot; ``days`` replaces the default dates."""
-    return flows.holiday_forecast_uplift(_t(spark, root, "fare_taps"),
-                                         _t(spark, root, "station_codes"), **days)
+def holiday_forecast_uplift(spark, root, holiday=flows.FORECAST_DAYS["holiday"],
+                            old=flows.FORECAST_DAYS["old"], new=flows.FORECAST_DAYS["new"]) -> DataFrame:
+    """Uplift-first holiday forecast per station and slot."""
+    return flows.holiday_forecast_uplift(_t(spark, root, "fare_taps"), _t(spark, root, "station_codes"),
+                                         holiday, old, new)
 
 
-def forecast_sheet(spark, root, **days) -> DataFrame:
-    """Holiday counts, baselines and forecasts for entries and exits per slot; ``days`` replaces the default dates."""
-    return flows.forecast_sheet(_t(spark, root, "fare_taps"), _t(spark, root, "station_codes"), **days)
+def forecast_sheet(spark, root, holiday=flows.FORECAST_DAYS["holiday"], old=flows.FORECAST_DAYS["old"],
+                   new=flows.FORECAST_DAYS["new"]) -> DataFrame:
+    """Holiday counts, baselines and forecasts for entries and exits per slot."""
+    return flows.forecast_sheet(_t(spark, root, "fare_taps"), _t(spark, root, "station_codes"),
+                                holiday, old, new)
 
 
 def station_entry_peak_hours(spark, root, dates=None) -> DataFrame:
@@ -262,7 +270,7 @@ def drop_repeated_readings(spark, root) -> DataFrame:
         network.typed_section_readings(_t(spark, root, "section_readings")))
 
 
-def section_flow_profiles(spark, root, aliases=None) -> DataFrame:
+def section_flow_profiles(spark, root, aliases=network.NAME_ALIASES) -> DataFrame:
     """Typical-day 15-minute section loads from both feeds, side by side."""
     codes = _t(spark, root, "station_codes")
     ops = network.ops_sections(_t(spark, root, "section_readings"), codes, aliases)

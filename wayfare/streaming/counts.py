@@ -16,7 +16,6 @@ newest row per key, which is the current result.
 
 from __future__ import annotations
 
-import os
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,20 +31,15 @@ from wayfare.sources.schemas import TABLES
 
 
 def read_feed_stream(spark: SparkSession, folder: str, table: str,
-                     files_per_batch: int | None = None,
-                     table_directory: bool | None = None) -> DataFrame:
-    """Stream the Parquet files of one feed in ``folder`` with its fixed
-    schema: either ``<table>.parquet`` files directly in ``folder`` or any
-    files of a ``<folder>/<table>`` directory. ``table_directory`` chooses
-    the layout; by default it is detected for local folders."""
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Stream one feed in ``folder`` with its fixed schema.
+
+    The pattern fits ``<table>.parquet`` as one file or as a folder of part
+    files, and a folder ``<table>``, in any store that Spark reads."""
     reader = spark.readStream.schema(TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if table_directory is None:
-        table_directory = os.path.isdir(os.path.join(folder, table))
-    if table_directory:
-        return reader.parquet(os.path.join(folder, table))
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{{,.parquet}}")
 
 
 def alert_counts(alerts: DataFrame) -> DataFrame:
