@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -90,3 +91,16 @@ def word_hashes(data: np.ndarray, begin: np.ndarray):
     h = mixed((total[stop] - total[start]) * power[n - 1 - start] * undo
               + (stop - start).astype(np.uint64))
     return np.searchsorted(begin, start, "right") - 1, start, h
+
+
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def pieces(text: bytes, size: int = 1 << 21) -> Iterator[bytes]:
+    """A text in parts of about ``size`` bytes, cut at white space only."""
+    at = 0
+    while at < len(text):
+        blank = _BLANK.search(text, at + size)
+        stop = blank.start() if blank else len(text)
+        yield text[at:stop]
+        at = stop

@@ -44,3 +44,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))
         )).alias("l")).select("l.*")
         links = stored(small.where("a != b").distinct())
+
+
+def looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``table``, which has a row for each ``key`` and
+    their number ``n``.
+
+    Keys that hold over a thousandth of all rows, at most a thousand of them,
+    are broadcast, so that their rows stay where they are.
+    """
+    often = F.col("n") * 1000 > (table.agg(F.sum("n")).first()[0] or 0)
+    hot, others = F.broadcast(table.where(often)), table.where(~often)
+    return rows.join(hot, key).union(rows.join(hot, key, "left_anti").join(others, key)).drop("n")
