@@ -30,51 +30,55 @@ HELD_TERMS = 500_000
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
-def _count_terms(sources: list[str]):
-    """Rows (lang, source, term, count, docs), partly summed, from (lang, text, copies)."""
-    names = ["lang", "source", "term", "count", "docs"]
+def _count_terms(batches):
+    """Rows (lang, term, place of the source, count, docs), partly summed, from (lang, text, copies)."""
+    names = ["lang", "term", "place", "count", "docs"]
 
     def rows(totals):
-        found = [(lang, source, term.decode("utf-8", "replace"), n, docs[term])
-                 for (lang, source), (counts, docs) in totals.items() for term, n in counts.items()]
+        found = [(lang, term.decode("utf-8", "replace"), place, n, docs[term])
+                 for (lang, place), (counts, docs) in totals.items() for term, n in counts.items()]
         columns = [list(c) for c in zip(*found)] or [[] for _ in names]
-        kinds = [pa.string()] * 3 + [pa.int64()] * 2
+        kinds = [pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-    def run(batches):
-        totals, held = defaultdict(lambda: (Counter(), Counter())), 0
-        for batch in batches:
-            for lang, text, copies in zip(*(c.to_pylist() for c in batch.columns)):
-                has = [(totals[lang, s], n) for s, n in zip(sources, copies) if n]
-                seen: set = set()
-                for piece in pieces(text.encode().translate(_TERM_BYTES)):
-                    terms = piece.split()
-                    seen.update(terms)
-                    if len(has) == 1 and has[0][1] == 1:
-                        has[0][0][0].update(terms)
-                    else:
-                        some = Counter(terms)
-                        for (counts, _), n in has:
-                            counts.update({t: n * k for t, k in some.items()})
-                for (_, docs), n in has:
-                    docs.update(seen if n == 1 else dict.fromkeys(seen, n))
-                held += len(seen)
-            if held > HELD_TERMS:
-                yield rows(totals)
-                totals.clear()
-                held = 0
-        yield rows(totals)
-    return run
-
-
-def term_counts(docs: DataFrame, sources: list[str]) -> DataFrame:
-    """``lang``, ``source``, ``term``, ``count`` (occurrences) and ``docs``
-    (documents with the term). There is a column of copies for each source."""
+    totals = defaultdict(lambda: (Counter(), Counter()))
+    for batch in batches:
+        for lang, text, copies in zip(*(c.to_pylist() for c in batch.columns)):
+            has = [(totals[lang, place], n) for place, n in enumerate(copies) if n]
+            seen: set = set()
+            for piece in pieces(text.encode().translate(_TERM_BYTES)):
+                terms = piece.split()
+                seen.update(terms)
+                if len(has) == 1 and has[0][1] == 1:
+                    has[0][0][0].update(terms)
+                else:
+                    some = Counter(terms)
+                    for (counts, _), n in has:
+                        counts.update({t: n * k for t, k in some.items()})
+            for (_, docs), n in has:
+                docs.update(seen if n == 1 else dict.fromkeys(seen, n))
+        if sum(len(counts) for counts, _ in totals.values()) > HELD_TERMS:
+            yield rows(totals)
+            totals.clear()
+    yield rows(totals)
+
+
+def term_counts(docs: DataFrame, sources: list[str], least_docs: int) -> DataFrame:
+    """``lang`` and ``term`` of terms in ``least_docs`` documents, ``all``
+    occurrences, and ``has``: the ``source``s with the term and their ``count``s.
+
+    There is a column of copies for each source, and terms are shuffled once.
+    """
     copies = docs.groupBy("lang", "text").agg(*(F.count_if(F.col("source") == s).alias(f"n{i}")
                                                 for i, s in enumerate(sources)))
     counts = copies.select("lang", "text", F.array(*(f"n{i}" for i in range(len(sources)))).alias("copies"))
-    return (counts.mapInArrow(_count_terms(sources), "lang string, source string, term string, count long, docs long")
-            .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
+    name = F.get(F.array(*map(F.lit, sources)), F.col("place")).alias("source")
+    return (counts.mapInArrow(_count_terms, "lang string, term string, place int, count long, docs long")
+            .repartition("lang", "term").groupBy("lang", "term", "place")
+            .agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+            .groupBy("lang", "term").agg(F.sum("count").alias("all"), F.sum("docs").alias("docs"),
+                                         F.collect_list(F.struct(name, "count")).alias("has"))
+            .where(F.col("docs") >= least_docs).drop("docs"))
 
 
 def _share(count: str, size: str) -> Column:
@@ -105,19 +109,16 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> D
     groups = stored(docs.select("lang", "source").distinct())
     # The result has a row for each pair of sources, so their names are few.
     sources = sorted(r[0] for r in groups.select("source").distinct().collect()) or [""]
-    terms = stored(term_counts(docs, sources))
-    kept = terms.groupBy("lang", "term").agg(F.sum("count").alias("all"), F.sum("docs").alias("docs")).where(
-        F.col("docs") >= least_docs).drop("docs")
-    terms = stored(terms.drop("docs").join(kept, ["lang", "term"]))
+    terms = stored(term_counts(docs, sources, least_docs))
 
-    langs = kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("all").alias("lang_n"))
-    sizes = (groups.join(terms.groupBy("lang", "source").agg(F.sum("count").alias("n")), ["lang", "source"], "left")
+    langs = terms.groupBy("lang").agg(F.count("*").alias("v"), F.sum("all").alias("lang_n"))
+    found = terms.select("lang", "term", "all", F.inline("has"))
+    sizes = (groups.join(found.groupBy("lang", "source").agg(F.sum("count").alias("n")), ["lang", "source"], "left")
              .join(langs, "lang", "left").na.fill(0, ["n", "v", "lang_n"]))
     sizes = stored(sizes.withColumn("size", F.col("n") + F.col("v"))
                    .withColumn("none", F.when(F.col("v") > 0, _share("0", "size"))))
-    shares = (terms.join(sizes, ["lang", "source"])
-              .select("lang", "source", "term", "none", _share("count", "size").alias("p"),
-                      _share("all", "lang_n + v").alias("q")))
+    shares = found.join(sizes, ["lang", "source"]).select(
+        "lang", "source", "term", "none", _share("count", "size").alias("p"), _share("all", "lang_n + v").alias("q"))
 
     marking = shares.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                                            _gap("p", "q").alias("value"))
