@@ -70,6 +70,11 @@ def station_code_of(terminal_id) -> Column:
     return F.substring(_col(terminal_id), 1, 6)
 
 
+def money(c) -> Column:
+    """An amount written as decimal text; NULL when it can't be read."""
+    return F.trim(_col(c)).try_cast("decimal(12,2)")
+
+
 def split_fields(line, sep: str = ",") -> Column:
     """Fields of a delimited line (no quoting)."""
     return F.split(_col(line), _regex_literal(sep), -1)

@@ -6,7 +6,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.plans import alerts, ingest, reports, ridership, streams
+from wayfare.plans import alerts, ingest, planning, reports, ridership, streams
 
 JOBS = [
     alerts.alert_entity_days, alerts.alert_totals, alerts.alerts_by_category_day,
@@ -37,10 +37,14 @@ JOBS = [
     ridership.transfer_counts_by_line, ridership.transfer_flows, ridership.transfer_matrix,
     ridership.transfers_by_hour, ridership.transfers_by_station, ridership.valid_reads_per_device,
     ridership.validate_feed_lines, ridership.vehicle_mileage,
+    planning.bus_headways, planning.bus_route_loads, planning.bus_segment_speeds, planning.fare_clearing,
+    planning.fare_revenue, planning.hourly_od_matrix, planning.metro_section_loads,
+    planning.section_closure_impact, planning.station_flow_forecast, planning.station_types,
     reports.alert_trend_export, reports.daily_alert_report, reports.daily_warning_tables,
     reports.monthly_alert_report, reports.theft_alert_report,
     ingest.fare_tap_ingest,
-    streams.alert_count_stream, streams.device_latency_stream, streams.station_entry_stream,
+    streams.alert_count_stream, streams.device_latency_stream, streams.live_vehicle_positions,
+    streams.station_entry_stream,
 ]
 
 

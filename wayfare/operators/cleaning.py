@@ -244,7 +244,13 @@ def normalize_event_times(telemetry: DataFrame, formats=None) -> DataFrame:
 
 
 def gps_fixes_from_cells(cells: DataFrame) -> DataFrame:
-    """Pivot wide-column GPS cells into one typed fix per row key.
+    """Pivot wide-column GPS cells into one typed fix per row key; rows
+    without a readable time are no fixes."""
+    return latest_cells(cells).where(F.col("fix_time").isNotNull())
+
+
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """One typed row per row key from its current cells, complete or not.
 
     For each qualifier the latest version (largest cell_ts) wins. A single
     aggregation by row key does the pivot, so cells shuffle once. Bytes that
@@ -265,8 +271,7 @@ def gps_fixes_from_cells(cells: DataFrame) -> DataFrame:
         parse_local("t", "yyyy-MM-dd HH:mm:ss").alias("fix_time"),
         (F.trim("lat_text")).try_cast("double").alias("lat"),
         (F.trim("lon_text")).try_cast("double").alias("lon"),
-        (F.trim("spd_text")).try_cast("int").alias("speed"))
-        .where(F.col("fix_time").isNotNull()))
+        (F.trim("spd_text")).try_cast("int").alias("speed")))
 
 
 # ---------------------------------------------------------------- selections

@@ -76,7 +76,7 @@ def _is_ingested(fare_taps: DataFrame) -> bool:
     return dict(fare_taps.dtypes).get("tap_time") == "timestamp_ntz"
 
 
-def _on_tap_days(fare_taps: DataFrame, days=None, begin=None, end=None) -> DataFrame:
+def on_tap_days(fare_taps: DataFrame, days=None, begin=None, end=None) -> DataFrame:
     """Keep taps of the given local dates (a list, or begin..end) before any
     parsing: by the ``day`` partition column of the ingested table, or by
     string ranges on the raw text time that Parquet can push down. A superset
@@ -129,7 +129,7 @@ def station_slot_flow(fare_taps: DataFrame, station_codes: DataFrame,
     """Entries and exits per (station, direction, slot) for an inclusive
     date range, optionally for chosen stations."""
     if begin is not None or end is not None:
-        fare_taps = _on_tap_days(fare_taps, begin=begin, end=end)
+        fare_taps = on_tap_days(fare_taps, begin=begin, end=end)
     taps = metro_taps(fare_taps, station_codes)
     day = F.to_date("tap_time")
     if begin is not None:
@@ -169,7 +169,7 @@ def day_group_intensity(fare_taps: DataFrame,
     """Mean daily metro entries per group of days. The group calendar is a
     parameter-sized table and is broadcast against the daily counts."""
     groups = groups or DEFAULT_DAY_GROUPS
-    fare_taps = _on_tap_days(fare_taps, sorted({d for days in groups.values() for d in days}))
+    fare_taps = on_tap_days(fare_taps, sorted({d for days in groups.values() for d in days}))
     daily = (metro_taps(fare_taps, None, ENTRY_KINDS)
              .groupBy(F.to_date("tap_time").alias("day")).agg(F.count(F.lit(1)).alias("n")))
     cal = F.broadcast(_day_map(fare_taps.sparkSession, groups))
@@ -180,7 +180,7 @@ def day_group_intensity(fare_taps: DataFrame,
 def hourly_profile(fare_taps: DataFrame, dates: Sequence[str] | None = None) -> DataFrame:
     """Mean metro entries per hour of day over the days with taps in it."""
     if dates is not None:
-        fare_taps = _on_tap_days(fare_taps, dates)
+        fare_taps = on_tap_days(fare_taps, dates)
     taps = metro_taps(fare_taps, None, ENTRY_KINDS)
     if dates is not None:
         taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in dates]))
@@ -194,7 +194,7 @@ def slot_profile(fare_taps: DataFrame, station_codes: DataFrame,
     """Typical-day entries per (station, time of day): sum of daily counts
     integer-divided by the number of days with a count."""
     if dates is not None:
-        fare_taps = _on_tap_days(fare_taps, dates)
+        fare_taps = on_tap_days(fare_taps, dates)
     taps = metro_taps(fare_taps, station_codes, ENTRY_KINDS)
     if dates is not None:
         taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in dates]))
@@ -220,7 +220,7 @@ def flow_series(fare_taps: DataFrame, station_codes: DataFrame,
     """Entries per station and 15-minute slot within service hours
     (after ``start``, at most ``end``), tagged with day type."""
     if dates is not None:
-        fare_taps = _on_tap_days(fare_taps, dates)
+        fare_taps = on_tap_days(fare_taps, dates)
     taps = metro_taps(fare_taps, station_codes, ENTRY_KINDS)
     if dates is not None:
         taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in dates]))
@@ -245,7 +245,7 @@ def _daily_counts(fare_taps, station_codes, direction, days, min_hour, width=Non
                   network=False):
     """Counts per (station_code, day[, slot]) on the given days only; the
     days are also filtered on the raw text so the scan skips the rest."""
-    fare_taps = _on_tap_days(fare_taps, days)
+    fare_taps = on_tap_days(fare_taps, days)
     taps = metro_taps(fare_taps, station_codes, DIRECTION_KINDS[direction], min_hour=min_hour)
     taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in days]))
     keys = [F.lit(None).cast("string").alias("station_code") if network else F.col("station_code"),
@@ -351,7 +351,7 @@ def forecast_sheet(fare_taps, station_codes, holiday=FORECAST_DAYS["holiday"],
     baseline day have a count and all six forecast days have a count.
     """
     days = {"o1": old[0], "o2": old[1], "o3": old[2], "h": holiday, "n1": new[0], "n2": new[1]}
-    fare_taps = _on_tap_days(fare_taps, list(days.values()))
+    fare_taps = on_tap_days(fare_taps, list(days.values()))
     taps = metro_taps(fare_taps, station_codes, METRO_KINDS, min_hour=min_hour)
     taps = taps.where(F.to_date("tap_time").isin([date_lit(d) for d in days.values()]))
     counts = taps.groupBy("station_code", F.to_date("tap_time").alias("day"),

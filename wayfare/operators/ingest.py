@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.text import drop_copies, is_metro, normalize_kind, station_code_of
+from wayfare.functions.text import drop_copies, is_metro, money, normalize_kind, station_code_of
 from wayfare.functions.times import parse_tap_time
 from wayfare.operators.cleaning import current_stations
 from wayfare.session import cut_lineage
@@ -27,10 +27,6 @@ TAP_TABLE_COLUMNS = ["tap_id", "card_id", "tap_time", "kind", "amount", "balance
                      "station_code", "line", "device", "day"]
 
 
-def _money(c: str):
-    return F.trim(c).try_cast("decimal(12,2)")
-
-
 def classify_taps(fare_taps: DataFrame, station_codes: DataFrame) -> DataFrame:
     """Typed taps with a ``reason`` column: NULL for accepted rows, else why
     the row is rejected."""
@@ -47,7 +43,7 @@ def classify_taps(fare_taps: DataFrame, station_codes: DataFrame) -> DataFrame:
     return joined.select(
         "tap_id", F.col("__card").alias("card_id"), F.col("__ts").alias("tap_time_ts"),
         "tap_time", "kind", normalize_kind("kind").alias("kind_norm"),
-        _money("amount").alias("amount_dec"), _money("balance").alias("balance_dec"),
+        money("amount").alias("amount_dec"), money("balance").alias("balance_dec"),
         "amount", "balance",
         F.when(is_metro("kind") & F.col("__c").isNotNull(), F.col("__code")).alias("station_code"),
         "terminal_id", "line", "station_name", "device", "export_day", "reason")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.sequence import attach_neighbour, attach_next_within, time_bucket
-from wayfare.functions.text import (drop_copies, METRO_IN, METRO_OUT, blank_to_null, field,
+from wayfare.functions.text import (drop_copies, METRO_IN, METRO_OUT, blank_to_null, field, money,
                                     normalize_kind, station_code_of)
 from wayfare.functions.times import (minutes_between, parse_local,
                                      parse_tap_time, seconds_between)
@@ -28,16 +28,18 @@ def _taps(fare_taps: DataFrame, kinds=None) -> DataFrame:
                       parse_tap_time("tap_time").alias("ts"),
                       F.col("kind").alias("kind_raw"), normalize_kind("kind").alias("kind"),
                       station_code_of("terminal_id").alias("place"), "line", "terminal_id",
-                      "station_name")
+                      "station_name", "amount")
             .where(F.col("ts").isNotNull())
             .transform(lambda d: drop_copies(d, ["tap_id"])))
 
 
-def metro_trips(fare_taps: DataFrame, max_seconds: int = THREE_HOURS) -> DataFrame:
+def metro_trips(fare_taps: DataFrame, max_seconds: int = THREE_HOURS, with_fare: bool = False) -> DataFrame:
     """An entry directly followed by an exit of the same card within
-    ``max_seconds`` (inclusive) forms a trip; no day boundary."""
+    ``max_seconds`` (inclusive) forms a trip; no day boundary. ``with_fare``
+    adds the amount of the exit as ``fare``, 0 if it has none."""
     taps = _taps(fare_taps, METRO_KINDS)
-    seq = attach_next_within(taps, ["card_id"], ["ts", "tap_id"], ["kind", "place"],
+    fare = [F.coalesce(money("nxt.amount"), F.lit(0).cast("decimal(12, 2)")).alias("fare")] if with_fare else []
+    seq = attach_next_within(taps, ["card_id"], ["ts", "tap_id"], ["kind", "place"] + ["amount"] * with_fare,
                              "nxt", "ts", max_seconds)
     secs = seconds_between(F.col("ts"), F.col("nxt.ts"))
     return (seq.where((F.col("kind") == METRO_IN) & (F.col("nxt.kind") == METRO_OUT)
@@ -45,7 +47,7 @@ def metro_trips(fare_taps: DataFrame, max_seconds: int = THREE_HOURS) -> DataFra
             .select(F.col("tap_id").alias("in_tap_id"), "card_id", F.col("ts").alias("in_time"),
                     F.col("line").alias("in_line"), F.col("place").alias("in_station"),
                     F.col("nxt.ts").alias("out_time"), F.col("nxt.place").alias("out_station"),
-                    secs.alias("seconds")))
+                    secs.alias("seconds"), *fare))
 
 
 def trip_signature_counts(trips: DataFrame) -> DataFrame:

@@ -172,27 +172,21 @@ def merge_feeds(feeds) -> DataFrame:
     return out
 
 
-def second_city_report(merged: DataFrame, fare_taps: DataFrame,
-                       station_codes: DataFrame) -> DataFrame:
-    """Second city's ridership report: flows per day and per 15-minute slot
-    from the merged feed, the holiday comparison over all metro taps, and
-    the pooled and uplift forecasts."""
-    merged = merged.where(F.col("tap_time").isNotNull())
-    per_slot = (merged.groupBy(F.to_date("tap_time").alias("day"),
-                               F.date_format(floor_to_slot("tap_time", 15), "HH:mm").alias("slot"),
-                               "kind")
-                .agg(F.count(F.lit(1)).alias("n")))
-    per_day = merged.groupBy(F.to_date("tap_time").alias("day"), "kind").agg(
-        F.count(F.lit(1)).alias("n"))
+def second_city_report(taps: DataFrame) -> DataFrame:
+    """Second city's ridership report from its merged gate taps, in the layout
+    of the ingested tap table: flows per day and per 15-minute slot, the
+    holiday comparison, and the pooled and uplift forecasts. Every section
+    comes from these taps."""
+    taps = cut_lineage(taps)
+    slot = F.date_format(floor_to_slot("tap_time", 15), "HH:mm").alias("slot")
+    per_slot = taps.groupBy("day", slot, "kind").agg(F.count(F.lit(1)).alias("n"))
+    per_day = taps.groupBy("day", "kind").agg(F.count(F.lit(1)).alias("n"))
     sections = [
         report_section(per_day, "daily", ["day", "kind"]),
         report_section(per_slot, "slots", ["day", "slot", "kind"]),
-        report_section(flows.holiday_station_comparison(fare_taps, station_codes, direction="all",
-                                                        min_hour=0),
+        report_section(flows.holiday_station_comparison(taps, None, direction="all", min_hour=0),
                        "holiday_vs_baseline", [F.col("holiday_count").desc(), "station_code"]),
-        report_section(flows.holiday_forecast_pooled(fare_taps, station_codes), "forecast_pooled",
-                       ["station_code", "slot"]),
-        report_section(flows.holiday_forecast_uplift(fare_taps, station_codes), "forecast_uplift",
-                       ["station_code", "slot"]),
+        report_section(flows.holiday_forecast_pooled(taps, None), "forecast_pooled", ["station_code", "slot"]),
+        report_section(flows.holiday_forecast_uplift(taps, None), "forecast_uplift", ["station_code", "slot"]),
     ]
     return render_report(sections)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.operators.cleaning import latest_cells
 from wayfare.session import scratch_path
 from wayfare.sources.tables import read_table
 from wayfare.streaming import counts
@@ -42,6 +43,21 @@ def alert_count_stream(spark, root, table_path=None, checkpoint_path=None,
                 ["station_name", "day"], ["alerts", "entities"], table_path, checkpoint_path)
 
 
+def live_vehicle_positions(spark, root, table_path=None, checkpoint_path=None, files_per_batch=None) -> DataFrame:
+    """Latest known position of every vehicle, maintained from GPS cells.
+
+    The stream keeps the newest version of every cell by fix and logs each
+    fix that changes, so cells may come in any order and over any number of
+    batches, and a vehicle falls back to an earlier fix if its last one turns
+    out to be unusable. The positions are written to a table of their own."""
+    cells = counts.read_feed_stream(spark, root, "gps_cells", files_per_batch)
+    fixes = _run(spark, "live_vehicle_positions", latest_cells(cells), ["row_key"], counts.FIX_COLUMNS,
+                 table_path, checkpoint_path)
+    positions = scratch_path(spark, "vehicle_positions")
+    counts.latest_positions(fixes).write.parquet(positions)
+    return spark.read.parquet(positions)
+
+
 def device_latency_stream(spark, root, table_path=None, checkpoint_path=None,
                           files_per_batch=None) -> DataFrame:
     """Per-device, per-folder delivery delay, maintained incrementally."""

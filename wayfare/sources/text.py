@@ -22,6 +22,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str] | str,
     files are decoded by the CSV reader, which supports Java charsets."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     if encoding:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
         # One column, a separator that never occurs, no quoting.
         schema = StructType([StructField("line", StringType())])
         df = (spark.read.schema(schema).option("sep", "\u0001").option("quote", "\u0000")
@@ -108,11 +109,8 @@ def read_encoded(spark: SparkSession, paths: Sequence[str] | str, charset: str =
     return read_csv_table(spark, paths, header=header, sep=sep, encoding=charset)
 
 
-def read_dates(spark: SparkSession, root: str, days: Iterable[str], fmt: str = "text",
-               pattern: str = "{root}/{day}") -> DataFrame:
-    """Chosen days of a feed stored one folder per day (``text`` lines or
-    ``parquet``); only those folders are listed and read."""
-    paths = day_paths(root, days, pattern)
-    if fmt == "parquet":
-        return spark.read.parquet(*paths)
-    return read_lines(spark, paths)
+def read_dates(spark: SparkSession, root: str, days: Iterable[str], pattern: str = "{root}/{day}",
+               encoding: str | None = None) -> DataFrame:
+    """Lines of chosen days of a feed stored one folder per day; only those
+    folders are listed and read."""
+    return read_lines(spark, day_paths(root, days, pattern), encoding)

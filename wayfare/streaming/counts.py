@@ -81,6 +81,18 @@ def device_latency_counts(telemetry: DataFrame) -> DataFrame:
         F.avg(minutes_between("event_ts", "received_ts")).alias("mean_minutes"))
 
 
+FIX_COLUMNS = ["vehicle_id", "fix_time", "lat", "lon", "speed"]
+
+
+def latest_positions(fixes: DataFrame) -> DataFrame:
+    """Each vehicle's usable fix with the latest time, highest row key on ties.
+
+    A fix is usable if neither coordinate is missing or 0."""
+    usable = fixes.where(F.col("fix_time").isNotNull() & (F.col("lat") != 0) & (F.col("lon") != 0))
+    return (usable.groupBy("vehicle_id").agg(F.max(F.struct("fix_time", "row_key", "lat", "lon", "speed")).alias("f"))
+            .select("vehicle_id", "f.fix_time", "f.lat", "f.lon", "f.speed"))
+
+
 def _upsert_log(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
@@ -105,15 +117,27 @@ def run_to_table(counts: DataFrame, table_path: str, checkpoint_path: str,
 
 
 def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str],
-                values: Sequence[str]) -> DataFrame:
-    """Current result of an upsert log: the newest row per key."""
-    log = spark.read.parquet(table_path)
-    newest = F.max_by(F.struct(*values), F.col("batch"))
-    return log.groupBy(*keys).agg(newest.alias("v")).select(*keys, *[f"v.{c}" for c in values])
+                values: Sequence[str], compacted_path: str | None = None) -> DataFrame:
+    """Current result of an upsert log: the newest row per key.
+
+    With ``compacted_path`` only the batches after that compaction are read
+    from the log."""
+    return _newest(spark, table_path, keys, values, compacted_path).drop("batch")
 
 
 def compact_upsert_log(spark: SparkSession, table_path: str, compacted_path: str,
-                       keys: Sequence[str], values: Sequence[str]) -> None:
-    """Write the current result of an upsert log as a new plain table; a
-    scheduler can then point readers at it and retire old batch folders."""
-    read_latest(spark, table_path, keys, values).write.parquet(compacted_path)
+                       keys: Sequence[str], values: Sequence[str], earlier_path: str | None = None) -> None:
+    """Write the current result of an upsert log as a new table, for
+    :func:`read_latest` to start from; ``earlier_path`` is the compaction
+    before. Batch folders up to then can be retired."""
+    _newest(spark, table_path, keys, values, earlier_path).write.parquet(compacted_path)
+
+
+def _newest(spark, table_path, keys, values, compacted_path) -> DataFrame:
+    log = spark.read.parquet(table_path).select(*keys, *values, "batch")
+    if compacted_path is not None:
+        compacted = spark.read.parquet(compacted_path)
+        upto = compacted.agg(F.max("batch")).first()[0]
+        log = compacted.unionByName(log.where(F.col("batch") > (-1 if upto is None else upto)))
+    newest = F.max_by(F.struct(*values, "batch"), F.col("batch"))
+    return log.groupBy(*keys).agg(newest.alias("v")).select(*keys, "v.*")
