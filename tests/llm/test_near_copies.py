@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from wayfare.llm.near_copies import keep_one_of_each, link_near_copies
+from wayfare.llm.near_copies import _places, keep_one_of_each, link_near_copies
 
 
 def shingle_set(text, size):
@@ -51,7 +51,7 @@ def sample():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("size,percent,block", [(3, 90, 5000), (5, 80, 5000), (5, 80, 3)])
+@pytest.mark.parametrize("size,percent,block", [(3, 90, 10 ** 6), (5, 80, 10 ** 6), (5, 80, 1500)])
 def test_equals_all_pairs(spark, size, percent, block):
     rows = sample()
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, root string, keys int")
@@ -60,6 +60,20 @@ def test_equals_all_pairs(spark, size, percent, block):
     assert got == direct(rows, size, percent)
 
 
+def test_a_large_group_is_divided_without_many_copies(spark):
+    sizes = [4 + int(1.02 ** i) for i in range(300)]
+    members = spark.createDataFrame([(i, 0) for i in range(300)] + [(300, 300), (301, 300)], "doc_id long, root long")
+    profile = spark.createDataFrame([*enumerate(sizes), (300, 9), (301, 9)], "doc_id long, n_shingles long")
+    places = {}
+    for r in _places(members, profile, 80, 12_000).collect():
+        places.setdefault(r.place, []).append(r.doc_id)
+    assert sorted(places[300]) == [300, 301] and len(places) > 10
+    assert max(sum(sizes[i] for i in p) for p in places.values() if 300 not in p) <= 12_000
+    assert sum(map(len, places.values())) == 2 * 300 + 2
+    meet = {(a, b) for p in places.values() for a in p for b in p}
+    assert all((a, b) in meet for a in range(300) for b in range(a, 300) if 100 * sizes[a] >= 80 * sizes[b])
+
+
 @pytest.mark.parametrize("size,percent,words", [(3, 90, 11), (5, 80, 8)])
 def test_short_text_meets_the_same_text_with_one_more_word(spark, size, percent, words):
     text = " ".join(f"w{i}" for i in range(words))

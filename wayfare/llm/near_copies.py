@@ -32,8 +32,8 @@ from wayfare.llm.repeats import whole_groups
 #: Sets below this size meet by their smallest shingles.
 SMALL_SET = 40
 CLASS_RATIO = 1.3
-#: Groups above this size are compared in blocks.
-BLOCK_DOCS = 5_000
+#: Shingles that are compared in one task; larger groups are divided.
+BLOCK_SHINGLES = 8_000_000
 FAMILY = 32
 _READ_BYTES = 1 << 19
 
@@ -176,17 +176,6 @@ def _meet(batches):
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b"])
 
 
-def _sets(size):
-    """Add the shingles of every text as ``tokens``."""
-    def run(batches):
-        for part, data, begin, end in text_slices(batches, slice_bytes=_READ_BYTES):
-            row, h = shingles(data, begin, end, size)
-            at = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(begin)))])
-            yield part.append_column("tokens", pa.ListArray.from_arrays(
-                pa.array(at, pa.int32()), pa.array(h.view(np.int64))))
-    return run
-
-
 def link_group(doc: np.ndarray, tokens: np.ndarray, at: np.ndarray, percent: int) -> np.ndarray:
     """The smallest linked document of each, by a token-group matrix.
 
@@ -256,38 +245,31 @@ def _link(size, percent):
     return run
 
 
-def _blocks(docs: DataFrame, texts: DataFrame, members: DataFrame, size: int, percent: int,
-            block_docs: int) -> DataFrame:
-    """Give every text the ``place`` (group and block) where it is compared.
+def _places(members: DataFrame, profile: DataFrame, percent: int, block: int) -> DataFrame:
+    """``doc_id`` and every ``place`` where it is compared, from ids and set sizes only.
 
-    In a group of several blocks, the documents that link with the group's
-    first one are spread over the blocks and all others go to each block, so
-    that any two documents that are not linked already still meet.
+    A group is one place unless its sets have more than ``block`` shingles
+    together. Such a group is divided by set size: similar sets differ by a
+    bounded ratio, so they meet if each goes to its own size class and the one
+    below. Where a class is too large as well, it is dealt into parts, and each
+    two parts meet.
     """
-    counts = members.groupBy("root").agg(F.ceil(F.count("*") / block_docs).cast("int").alias("blocks"))
-    large = stored(counts.where("blocks > 1"))
-    whole = texts.select("doc_id", "text", F.col("root").alias("place"))
-    if large.isEmpty():
-        return whole
-    whole = texts.join(large, "root", "left_anti").select("doc_id", "text", F.col("root").alias("place"))
-    sets = (texts.join(large, "root").mapInArrow(
-        _sets(size), "root long, doc_id long, text string, blocks int, tokens array<long>"))
-    pivots = docs.join(large.select(F.col("root").alias("doc_id")), "doc_id").mapInArrow(
-        _sets(size), "doc_id long, text string, tokens array<long>")
-    pivots = stored(pivots.dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("root"), F.col("tokens").alias("pivot")))
-    sets = sets.join(pivots, "root")
-    shared = F.size(F.array_intersect("tokens", "pivot"))
-    linked = 100 * shared >= percent * (F.size("tokens") + F.size("pivot") - shared)
-    block = (F.when(linked & (F.col("doc_id") != F.col("root")),
-                    F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
-             .otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return whole.union(sets.select("doc_id", "text", "root", F.explode_outer(block).alias("block"))
-                       .select("doc_id", "text", F.xxhash64("root", "block").alias("place")))
+    sized = stored(members.join(profile.select("doc_id", "n_shingles"), "doc_id").distinct())
+    total = F.sum("n_shingles")
+    large = stored(sized.groupBy("root").agg(total.alias("all")).where(F.col("all") > block).select("root"))
+    # A little more than the ratio, so that rounding parts no similar sets.
+    level = F.floor(F.log("n_shingles") / float(np.log(100.1 / percent)))
+    classes = stored(sized.join(large, "root").withColumn("level", F.explode(F.array(level, level - 1))))
+    parts = classes.groupBy("root", "level").agg(F.ceil(total / block).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.xxhash64(
+        "root", "level", F.least(own, other), F.greatest(own, other)))
+    return sized.join(large, "root", "left_anti").select("doc_id", F.col("root").alias("place")).union(
+        classes.join(parts, ["root", "level"]).select("doc_id", F.explode(meets)))
 
 
 def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80,
-                     block_docs: int = BLOCK_DOCS) -> DataFrame:
+                     block: int = BLOCK_SHINGLES) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
 
     Documents link when their sets of ``size``-word shingles have a Jaccard
@@ -301,8 +283,9 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80,
     met = (docs.where("doc_id is not null").mapInArrow(_keys(size, percent), "key long, doc_id long")
            .repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_meet, "a long, b long"))
     members = stored(connected_components(met).toDF("doc_id", "root"))
-    texts = docs.join(members.hint("shuffle_hash"), "doc_id").select("root", "doc_id", "text")
-    links = (_blocks(docs, texts, members, size, percent, block_docs).repartition("place")
+    places = _places(members, profile, percent, block).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    links = (docs.join(stored(places).hint("shuffle_hash"), "doc_id")
+             .select("doc_id", "text", F.explode("places").alias("place")).repartition("place")
              .sortWithinPartitions("place").mapInArrow(_link(size, percent), "a long, b long"))
     linked = connected_components(links).toDF("doc_id", "component")
     # Equal sets are one class, which has the component that any of its documents has.
