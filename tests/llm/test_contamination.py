@@ -67,7 +67,9 @@ def test_rows_without_an_id_are_searched(spark):
     docs = spark.createDataFrame([(None, "so a b c d e f g h i j."), (1, "clean")], "doc_id long, text string")
     got = {r.doc_id: ([tuple(s) for s in r.spans], r["items"]) for r in find_passages(docs, items).collect()}
     assert got == {None: ([(1, 11)], ["1"]), 1: ([], [])}
-    assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [1]
+    more = docs.union(spark.createDataFrame([(None, "clean as well"), (None, "clean as well"), (None, None)], docs.schema))
+    left = [tuple(r) for r in drop_contaminated(more, items).collect()]
+    assert sorted(left, key=str) == sorted([(1, "clean"), (None, None), *[(None, "clean as well")] * 2], key=str)
 
 
 def test_empty_tables(spark):

@@ -51,9 +51,16 @@ def test_empty_table(spark):
 
 
 def test_written_shards_hold_every_row(spark, tmp_path):
-    docs = spark.createDataFrame([(i, f"text {i % 7}", "x", 1) for i in range(50)], SCHEMA)
-    write_shards(docs.drop("shard"), 3, str(tmp_path / "out"))
-    assert sorted(r.doc_id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(50))
+    rows = [(i if i % 5 else None, f"text {i % 7}" if i % 11 else None, "x", 1) for i in range(50)]
+    docs = spark.createDataFrame(rows + rows[:9], SCHEMA).drop("shard")
+    write_shards(docs, 3, str(tmp_path / "out"))
+    got = spark.read.parquet(str(tmp_path / "out")).select(docs.columns)
+    assert got.count() == 59 and got.exceptAll(docs).isEmpty()
+
+
+def test_a_group_that_fits_in_a_shard_is_not_split(spark):
+    rows = [(i, "same text") for i in range(800)] + [(i, f"other {i}") for i in range(1000, 3400)]
+    assert len({r.shard for r in placed(spark, rows) if r.doc_id < 1000}) == 1
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -140,11 +140,12 @@ def _merged(places) -> Column:
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The documents that share no ``window`` words with an item, unchanged.
 
-    Rows without an id are kept only if none of them shares a passage.
+    Rows that share an id go together; each row without one is judged by its own text.
     """
-    found = (find_passages(docs, items, window).where(F.size("spans") > 0)
+    own = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text"))
+    found = (find_passages(docs.select(own.alias("doc_id"), "text"), items, window).where(F.size("spans") > 0)
              .select(F.col("doc_id").alias("found_id")))
-    return docs.join(found.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(F.col("found_id")), "left_anti")
+    return docs.join(found.hint("shuffle_hash"), own == F.col("found_id"), "left_anti")
 
 
 def benchmark_passages(spark, root) -> DataFrame:

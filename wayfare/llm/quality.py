@@ -24,6 +24,8 @@ from wayfare.llm.batches import text_slices, word_hashes
 
 #: Most labelled documents of each class that the fit uses.
 SAMPLE_PER_CLASS = 2_000
+#: Documents of more lines are not in the fit, whose features the driver holds.
+SAMPLE_LINES = 250
 #: Documents are rejected below this score.
 THRESHOLD = 0.3
 _READ_BYTES = 1 << 20
@@ -143,21 +145,25 @@ def fit(row, length, features, label, prior: float, steps: int = 150) -> Quality
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document is kept out of every fit, a fifth of them by id."""
-    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+    """Whether a document is kept out of every fit, a fifth of them by id.
+    One without an id has no label and so is in no fit either, but not held out."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
     """Fit on at most ``per_class`` documents of each ``quality`` label, chosen
-    by a hash of their id. Labels other than 0 and 1 and held-out documents
-    are not used; without labels of both kinds all documents score alike."""
+    by a hash of their id. Labels other than 0 and 1, held-out documents and
+    those of more than ``SAMPLE_LINES`` lines are not used, and of rows that
+    share an id one is; without labels of both kinds all documents score alike."""
     known = (labels.where(F.col("quality").isin(0, 1) & ~held_out())
              .groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality")))
     sizes = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
     parts = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
              for q in (0, 1)]
     chosen = parts[0].union(parts[1])        # bounded by the two limits
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+             .where(F.coalesce(F.regexp_count("text", F.lit("\n")), F.lit(0)) < SAMPLE_LINES)
+             .groupBy("doc_id").agg(F.min("text").alias("text"), F.min("quality").alias("quality")))
 
     def run(batches):
         for part, data, begin, end in text_slices(batches, slice_bytes=_READ_BYTES):

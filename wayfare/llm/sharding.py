@@ -4,7 +4,7 @@ Documents with equal texts form a group that stays in one shard. Small
 groups are gathered into many bundles by the hash of their text, so that the
 number of things to pack is bounded however large the corpus is. The few
 groups that alone hold a noticeable part of a shard are packed on their own,
-and a group that would unbalance a shard is split by the hash of its ids.
+and a group that is larger than a shard is split by the hash of its ids.
 Packing places the largest item first, each into the shard where the dot
 product of its (bytes, tokens, rows) with the shard's residual capacity is
 highest among the shards with room for it.
@@ -69,12 +69,12 @@ def assign_shards(docs: DataFrame, shards: int, bundles: int = BUNDLES) -> DataF
              .select("group", F.ceil(F.col("bytes") / piece).alias("pieces")))
     # At most 200 groups for each shard are above the limit.
     rows = rows.join(F.broadcast(large), "group", "left")
-    # Large groups are numbered in pieces; those above half a shard are also packed in pieces.
+    # Large groups are numbered in pieces; those that no shard can hold are also packed in pieces.
     piece = F.when(F.col("pieces").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.col("pieces")))
     rows = rows.withColumn("piece", piece).select(
         "doc_id", "size", "text_crc32", "tokens", "piece",
         F.when(F.col("pieces").isNull(), F.pmod("group", F.lit(bundles * shards)))
-        .otherwise(F.xxhash64("group", F.when(F.col("pieces") > 100, F.col("piece")).otherwise(0))).alias("bundle"),
+        .otherwise(F.xxhash64("group", F.when(F.col("pieces") > 200, F.col("piece")).otherwise(0))).alias("bundle"),
         F.col("pieces").isNotNull().alias("large"))
     key = ["large", "bundle", "piece"]
     stats = rows.groupBy(*key).agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"),
@@ -100,12 +100,16 @@ def assign_shards(docs: DataFrame, shards: int, bundles: int = BUNDLES) -> DataF
 
 
 def write_shards(docs: DataFrame, shards: int, path: str) -> None:
-    """Write the documents as one folder for each shard."""
-    placed = assign_shards(docs, shards).groupBy("doc_id", "text_crc32").agg(
-        F.min("shard").alias("shard"))
+    """Write all rows of the documents, as one folder for each shard.
+
+    Rows with the same id and text, or without an id and with the same text, stay together."""
+    # Fields of a struct are equal if both are NULL.
+    def row(crc):
+        return F.struct(F.col("doc_id").cast("long").alias("doc_id"), crc.alias("crc"))
+    placed = (assign_shards(docs, shards).groupBy(row(F.col("text_crc32")).alias("row")).agg(F.min("shard").alias("shard")))
     crc = F.crc32(F.coalesce(F.col("text"), F.lit("")))
-    (docs.withColumn("text_crc32", crc).drop("shard")
-     .join(placed, ["doc_id", "text_crc32"]).drop("text_crc32").write.partitionBy("shard").parquet(path))
+    (docs.drop("shard").withColumn("row", row(crc)).join(placed, "row").drop("row")
+     .write.partitionBy("shard").parquet(path))
 
 
 def balanced_shards(spark, root, shards: int = 40) -> DataFrame:
