@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import as_multiset, data_dir
 from wayfare.operators import anchors
 from wayfare.plans import exports, ridership
-from wayfare.streaming.counts import compact_upsert_log
+from wayfare.streaming.counts import compact_upsert_log, read_latest
 
 
 def test_daily_boardings_match_across_midnight(spark):
@@ -105,4 +105,12 @@ def test_compacted_log_has_the_newest_row_of_each_key(spark, tmp_path):
     for batch, rows in enumerate([[("a", 1), ("b", 5)], [("a", 3)], [("c", None)]]):
         spark.createDataFrame(rows, "station string, n long").write.parquet(f"{log}/batch={batch}")
     compact_upsert_log(spark, log, table, ["station"], ["n"])
-    assert sorted(map(tuple, spark.read.parquet(table).collect())) == [("a", 3), ("b", 5), ("c", None)]
+    compacted = spark.read.parquet(table).select("station", "n", "batch")
+    assert sorted(map(tuple, compacted.collect())) == [("a", 3, 1), ("b", 5, 0), ("c", None, 2)]
+    # Later batches replace rows of the compaction, and a second one starts from the first.
+    spark.createDataFrame([("b", 6), ("d", 1)], "station string, n long").write.parquet(f"{log}/batch=3")
+    want = [("a", 3), ("b", 6), ("c", None), ("d", 1)]
+    for start in (None, table):
+        assert sorted(map(tuple, read_latest(spark, log, ["station"], ["n"], start).collect())) == want
+    compact_upsert_log(spark, log, f"{table}-2", ["station"], ["n"], table)
+    assert sorted(map(tuple, spark.read.parquet(f"{table}-2").select("station", "n").collect())) == want
