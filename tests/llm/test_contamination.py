@@ -54,6 +54,19 @@ def test_equals_direct_search(spark):
     assert got == direct(docs, items)
 
 
+def test_other_windows_and_a_very_long_text(spark):
+    docs, items = sample()
+    passage = "q0 q1 q2 q3 q4 q5 q6 q7 q8 q9 q10 q11"
+    docs = docs[:40] + [(200, "filler words here " * 70_000 + passage + " end" * 3)]
+    items = [*items, (30, passage)]
+    frames = [spark.createDataFrame(docs, "doc_id long, text string"),
+              spark.createDataFrame(items, "item_id long, text string")]
+    for size in (5, 7, 12):
+        got = {r.doc_id: (r.n_words, sum(s.end - s.begin for s in r.spans), r["items"])
+               for r in find_passages(*frames, window=size).collect()}
+        assert got == direct(docs, items, size)
+
+
 def test_clean_documents_stay(spark):
     docs, items = sample()
     found = direct(docs, items)
