@@ -180,6 +180,16 @@ def test_headways_of_two_vehicles_at_the_same_second(spark):
     assert got == {8: (2, 300.0, 300.0), 9: (1, 3000.0, 1500.0)}
 
 
+def test_fleet_of_one_vehicle_on_two_lines_and_one_with_a_pause(spark):
+    rows = [("a", "1", "08:00:00"), ("a", "1", "08:30:00"), ("a", "2", "08:40:00"), ("a", "1", "08:30:00"),
+            ("b", "1", "08:30:00"), ("b", "1", "09:00:01")]
+    arrivals = spark.createDataFrame(rows, "vehicle_id string, line_id string, at string").selectExpr(
+        "vehicle_id", "line_id", "cast('2026-12-01 ' || at as timestamp_ntz) as arrival_time")
+    got = {r.line_id: (r.vehicles, r.peak_vehicles, f"{r.peak_time:%H:%M:%S}", r.duty_s)
+           for r in service.fleet_requirement(arrivals).collect()}
+    assert got == {"1": (2, 2, "08:30:00", 1800), "2": (1, 1, "08:40:00", 0), None: (2, 2, "08:30:00", 2400)}
+
+
 def test_a_skipped_stop_is_not_bridged(spark):
     rows = [arrival("1", "s1", "08:00:00"), arrival("1", "s2", "08:02:00"), arrival("1", "s4", "08:05:00"),
             arrival("2", "s1", "08:30:00"), arrival("2", "s2", "08:30:00"), arrival("3", "s2", "08:40:00"), arrival("4", "s3", "08:41:00")]

@@ -38,7 +38,7 @@ JOBS = [
     ridership.transfers_by_hour, ridership.transfers_by_station, ridership.valid_reads_per_device,
     ridership.validate_feed_lines, ridership.vehicle_mileage,
     planning.bus_headways, planning.bus_route_loads, planning.bus_segment_speeds, planning.fare_clearing,
-    planning.fare_revenue, planning.hourly_od_matrix, planning.metro_section_loads,
+    planning.fare_revenue, planning.fleet_requirement, planning.hourly_od_matrix, planning.metro_section_loads,
     planning.section_closure_impact, planning.station_flow_forecast, planning.station_types,
     reports.alert_trend_export, reports.daily_alert_report, reports.daily_warning_tables,
     reports.monthly_alert_report, reports.theft_alert_report,
