@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from wayfare.llm.near_copies import _places, keep_one_of_each, link_near_copies
+from wayfare.llm.near_copies import _meetings, _places, _some_groups, keep_one_of_each, link_near_copies
 
 
 def shingle_set(text, size):
@@ -74,6 +75,35 @@ def test_a_large_group_is_divided_without_many_copies(spark):
     assert all((a, b) in meet for a in range(300) for b in range(a, 300) if 100 * sizes[a] >= 80 * sizes[b])
 
 
+def test_a_large_size_class_is_divided_into_places_of_a_block(spark):
+    members = spark.range(2_000).selectExpr("id as doc_id", "0L as root")
+    profile = spark.range(2_000).selectExpr("id as doc_id", "100L as n_shingles")
+    places = {}
+    for r in _places(members, profile, 80, 50_000).collect():
+        places.setdefault(r.place, set()).add(r.doc_id)
+    assert max(map(len, places.values())) <= 1.2 * 500
+    together = [set().union(*(p for p in places.values() if i in p)) for i in range(0, 2_000, 100)]
+    assert all(len(t) == 2_000 for t in together)
+
+
+@pytest.mark.parametrize("words", [30, 300])
+def test_a_common_passage_brings_no_documents_together(spark, words):
+    passage = " ".join(f"common{i}" for i in range(words // 4))
+    rows = [(i, passage + "".join(f" w{i}x{j}" for j in range(words * 3 // 4))) for i in range(200)]
+    rows += [(1000 + i, rows[i][1] + " end") for i in range(0, 200, 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    met = {tuple(sorted(r)) for r in _meetings(docs, 5, 80).distinct().collect()}
+    assert met == {(i, 1000 + i) for i in range(0, 200, 20)}
+    assert {r.doc_id: r.component_id for r in link_near_copies(docs).collect()} == {i: i % 1000 for i, _ in rows}
+
+
+def test_small_groups_are_compared_in_bounded_parts():
+    place = [1, 1, 2, 3, 3, 3, 4, 5]
+    text = ["aa", None, "bbb", "c" * 9, "c", "c", "d", "e"]
+    parts = list(_some_groups([pa.table({"place": place, "text": text})], 5))
+    assert [p["place"].to_pylist() for p in parts] == [[1, 1, 2], [3, 3, 3], [4, 5]]
+
+
 @pytest.mark.parametrize("size,percent,words", [(3, 90, 11), (5, 80, 8)])
 def test_short_text_meets_the_same_text_with_one_more_word(spark, size, percent, words):
     text = " ".join(f"w{i}" for i in range(words))

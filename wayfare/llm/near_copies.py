@@ -6,7 +6,9 @@ The join is exact, apart from collisions of 64-bit hashes:
 2. Similar documents are brought into groups. If two sets differ in at most
    d shingles and the shingles are dealt by hash into more than d parts, some
    parts are equal; a key for each part makes the two meet. Small sets use
-   the shingles with the smallest hashes instead. Only keys are shuffled.
+   their shingles as keys. As similar sets share many keys, each set gives up
+   its most common ones, so that a passage found in many documents does not
+   bring these together. Only keys are shuffled.
 3. Within a group, documents are sorted into small families by their
    smallest shingle, and a token-group matrix holds the union of each
    family's shingles. The overlap of a document with that union bounds its
@@ -22,19 +24,24 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.llm.batches import mixed, ranges, text_slices, word_hashes
 from wayfare.llm.components import connected_components, stored
 from wayfare.llm.repeats import whole_groups
 
-#: Sets below this size meet by their smallest shingles.
+#: Sets below this size meet by their shingles.
 SMALL_SET = 40
 CLASS_RATIO = 1.3
 #: Shingles that are compared in one task; larger groups are divided.
-BLOCK_SHINGLES = 8_000_000
+BLOCK_SHINGLES = 4_000_000
+#: Text of small groups that are compared at once.
+GROUPS_BYTES = 8 << 20
 FAMILY = 32
+#: Ids that are broadcast at most, at about 60 bytes each.
+BROADCAST_IDS = 2_000_000
 _READ_BYTES = 1 << 19
 
 
@@ -87,15 +94,19 @@ def _classes(percent: int, largest: int):
 
 
 def meeting_keys(h, count, percent):
-    """(row, key) such that any two similar, different sets share a key."""
+    """(row, key, least) with a way to meet for any two similar, different sets.
+
+    A set has some keys for each way. Two similar sets share, in one way at
+    least, as many keys as either set's ``least`` for that way, which is 1 or more.
+    """
     first = np.cumsum(count) - count
-    rows, keys = [], []
+    rows, keys, shared = [], [], []
     least = -(-count * percent // 100)                       # smallest similar set
     # A set meets one that is smaller, or larger by a shingle at least.
     small = np.flatnonzero((least < SMALL_SET) & (100 * count >= percent * (count + 1)))
-    prefix = (count - least + 1)[small]
-    rows.append(np.repeat(small, prefix))
-    keys.append(h[ranges(first[small], prefix)])
+    rows.append(np.repeat(small, count[small]))
+    keys.append(h[ranges(first[small], count[small])])
+    shared.append(least[rows[0]])
     plans = _classes(percent, int(count.max(initial=0)))
     lows = np.array([p[0] for p in plans] + [1 << 62])
     for c, (low, parts, spare) in enumerate(plans):
@@ -112,12 +123,14 @@ def meeting_keys(h, count, percent):
         filled[slot] = True
         filled = filled.reshape(-1, parts)
         # Empty parts count only where all equal parts could be empty ones.
-        used = filled | ((parts - filled.sum(axis=1)) >= spare)[:, None]
+        empty = parts - filled.sum(axis=1)
+        used = filled | (empty >= spare)[:, None]
         r, p = np.nonzero(used)
         rows.append(mine[r])
+        shared.append(np.maximum(spare - empty, 1)[r])
         keys.append(mixed(sums.reshape(-1, parts)[r, p] + mixed(
             np.uint64(c + 1) * np.uint64(1 << 32) + p.astype(np.uint64))))
-    return np.concatenate(rows), np.concatenate(keys)
+    return np.concatenate(rows), np.concatenate(keys), np.concatenate(shared)
 
 
 def _signatures(row, h, rows):
@@ -150,30 +163,26 @@ def _keys(size, percent):
                     seen.add(signature)
                     fresh[i] = True
             h, count = h[fresh[row]], count[fresh]
-            key_row, key = meeting_keys(h, count, percent)
+            key_row, key, least = meeting_keys(h, count, percent)
             doc = part.column(0).to_numpy(zero_copy_only=False)[fresh]
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc[key_row].astype(np.int64))],
-                                             names=["key", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc[key_row].astype(np.int64)),
+                                              pa.array(least)], names=["key", "doc_id", "least"])
     return run
 
 
-def _meet(batches):
-    """Link every document to the first one under each of its keys."""
-    last_key, leader = None, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        key, doc = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(2))
-        head = np.ones(len(key), bool)
-        head[1:] = key[1:] != key[:-1]
-        head[0] = True
-        at = np.maximum.accumulate(np.where(head, np.arange(len(key)), 0))
-        first = doc[at]
-        if last_key == key[0]:
-            first = np.where(at == 0, leader, first)
-        last_key, leader = key[-1], first[-1]
-        pairs = np.unique(np.stack([doc, first])[:, doc != first], axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b"])
+def _meetings(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between documents that lead from each to all similar ones.
+
+    Two similar sets share ``least`` keys or more. Of these, the one that the
+    fewest sets have is still there if each set gives up the ``least`` - 1 keys
+    that most others have. So documents do not meet by a common passage only.
+    """
+    keys = docs.where("doc_id is not null").mapInArrow(_keys(size, percent), "key long, doc_id long, least long")
+    others = Window.partitionBy("key")
+    shared = keys.withColumn("often", F.count("*").over(others)).where("often > 1")
+    common_first = Window.partitionBy("doc_id", "least").orderBy(F.desc("often"), "key")
+    left = shared.withColumn("rank", F.row_number().over(common_first)).where("rank >= least")
+    return left.select(F.col("doc_id").alias("a"), F.min("doc_id").over(others).alias("b")).where("a != b")
 
 
 def link_group(doc: np.ndarray, tokens: np.ndarray, at: np.ndarray, percent: int) -> np.ndarray:
@@ -229,9 +238,23 @@ def link_group(doc: np.ndarray, tokens: np.ndarray, at: np.ndarray, percent: int
     return leader
 
 
+def _some_groups(tables, most: int):
+    """Parts of tables sorted by ``place``: whole places, several of them only
+    if their texts have at most ``most`` bytes together."""
+    for table in tables:
+        place = table["place"].to_numpy()
+        size = np.cumsum(pc.fill_null(pc.binary_length(table["text"]), 0).to_numpy().astype(np.int64))
+        stops = [*(np.flatnonzero(place[1:] != place[:-1]) + 1), len(place)]
+        first, before = 0, 0
+        for stop, following in zip(stops, [*stops[1:], None]):
+            if following is None or size[following - 1] - before > most:
+                yield table.slice(first, stop - first)
+                first, before = stop, size[stop - 1]
+
+
 def _link(size, percent):
     def run(batches):
-        for table in whole_groups(batches, "place", 2_000):
+        for table in _some_groups(whole_groups(batches, "place", 2_000), GROUPS_BYTES):
             docs, counts, hashes = [], [], []
             for part, data, begin, end in text_slices(table.to_batches(), slice_bytes=_READ_BYTES):
                 row, h = shingles(data, begin, end, size)
@@ -251,8 +274,8 @@ def _places(members: DataFrame, profile: DataFrame, percent: int, block: int) ->
     A group is one place unless its sets have more than ``block`` shingles
     together. Such a group is divided by set size: similar sets differ by a
     bounded ratio, so they meet if each goes to its own size class and the one
-    below. Where a class is too large as well, it is dealt into parts, and each
-    two parts meet.
+    below. Where a class is too large as well, it is dealt into parts of half a
+    block, and each two parts meet.
     """
     sized = stored(members.join(profile.select("doc_id", "n_shingles"), "doc_id").distinct())
     total = F.sum("n_shingles")
@@ -260,7 +283,8 @@ def _places(members: DataFrame, profile: DataFrame, percent: int, block: int) ->
     # A little more than the ratio, so that rounding parts no similar sets.
     level = F.floor(F.log("n_shingles") / float(np.log(100.1 / percent)))
     classes = stored(sized.join(large, "root").withColumn("level", F.explode(F.array(level, level - 1))))
-    parts = classes.groupBy("root", "level").agg(F.ceil(total / block).cast("int").alias("parts"))
+    parts = classes.groupBy("root", "level").agg(
+        F.when(total <= block, 1).otherwise(F.ceil(2 * total / block)).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.xxhash64(
         "root", "level", F.least(own, other), F.greatest(own, other)))
@@ -268,6 +292,14 @@ def _places(members: DataFrame, profile: DataFrame, percent: int, block: int) ->
         classes.join(parts, ["root", "level"]).select("doc_id", F.explode(meets)))
 
 
+def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with distinct ids that leaves the texts where they
+    are, unless there are too many ids to broadcast."""
+    ids = stored(ids)
+    few = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids.hint("shuffle_hash"), "doc_id", how)
+
+
 def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80,
                      block: int = BLOCK_SHINGLES) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
@@ -280,11 +312,10 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 80,
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profile = stored(docs.mapInArrow(_profile(size), "doc_id long, n_shingles long, sum_a long, sum_b long"))
-    met = (docs.where("doc_id is not null").mapInArrow(_keys(size, percent), "key long, doc_id long")
-           .repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_meet, "a long, b long"))
-    members = stored(connected_components(met).toDF("doc_id", "root"))
-    places = _places(members, profile, percent, block).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    links = (docs.join(stored(places).hint("shuffle_hash"), "doc_id")
+    members = stored(connected_components(_meetings(docs, size, percent)).toDF("doc_id", "root"))
+    places = stored(_places(members, profile, percent, block).groupBy("doc_id").agg(
+        F.collect_list("place").alias("places")))
+    links = (_by_id(docs, places.select("doc_id"), "left_semi").join(places.hint("shuffle_hash"), "doc_id")
              .select("doc_id", "text", F.explode("places").alias("place")).repartition("place")
              .sortWithinPartitions("place").mapInArrow(_link(size, percent), "a long, b long"))
     linked = connected_components(links).toDF("doc_id", "component")
@@ -310,7 +341,7 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """
     gone = (link_near_copies(docs, size, percent).where("component_id != doc_id")
             .select("doc_id").distinct())
-    return docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    return _by_id(docs, gone, "left_anti").select(*docs.columns)
 
 
 def near_copy_groups(spark, root) -> DataFrame:
